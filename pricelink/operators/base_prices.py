@@ -30,7 +30,7 @@ def nan_double(c) -> Column:
 
 
 def _bound(text: Column, default: dt.date) -> tuple[Column, Column]:
-    parsed = F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     return F.coalesce(parsed, F.lit(default)), text.isNull() | parsed.isNotNull()
 
 

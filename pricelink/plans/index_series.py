@@ -203,3 +203,33 @@ SELECT mnemonic, month, CAST(avg_months AS INT) AS avg_months, CAST(delay_months
          || ' (' || avg_months || '/' || delay_months || ')' AS range_label
 FROM win WHERE greatest(n_rows, 1) = avg_months
 """
+
+CLEAN_BASE_PRICES_SQL = """
+WITH t AS (
+  SELECT nullif(item, 'NaN') AS item, nullif(supplier, 'NaN') AS supplier,
+         nullif(effective_date, 'NaN') AS e, nullif(expires_date, 'NaN') AS x,
+         CASE WHEN lower(CAST(base_price AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE CAST(base_price AS DOUBLE) END AS base_price,
+         nullif(base_price_uom, 'NaN') AS base_price_uom,
+         CASE WHEN lower(CAST(price_q0 AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE CAST(price_q0 AS DOUBLE) END AS price_q0
+  FROM base_prices)
+SELECT DISTINCT item, supplier,
+       coalesce(CAST(try_strptime(substr(e, 1, 10), '%Y-%m-%d') AS DATE), DATE '1900-01-01') AS effective,
+       coalesce(CAST(try_strptime(substr(x, 1, 10), '%Y-%m-%d') AS DATE), DATE '2999-01-01') AS expires,
+       base_price, base_price_uom, price_q0, supplier IS NULL AS is_index
+FROM t
+WHERE item IS NOT NULL
+  AND (e IS NULL OR try_strptime(substr(e, 1, 10), '%Y-%m-%d') IS NOT NULL)
+  AND (x IS NULL OR try_strptime(substr(x, 1, 10), '%Y-%m-%d') IS NOT NULL)
+"""
+
+INDEX_BASE_PRICES_BY_MONTH_SQL = f"""
+WITH ext AS ({EXTEND_INDEX_SERIES_SQL}),
+clean AS ({CLEAN_BASE_PRICES_SQL}),
+cand AS (
+  SELECT e.mnemonic, e.month, c.base_price, c.base_price_uom,
+         row_number() OVER (PARTITION BY e.mnemonic, e.month ORDER BY c.effective DESC NULLS LAST,
+           c.base_price DESC NULLS LAST, c.base_price_uom ASC NULLS LAST) AS rn
+  FROM ext e LEFT JOIN clean c ON c.is_index AND c.item = e.mnemonic
+    AND c.effective <= e.month AND e.month < c.expires)
+SELECT mnemonic, month, base_price, base_price_uom FROM cand WHERE rn = 1
+"""

@@ -21,6 +21,8 @@ CASES = [
     (jobs.expand_quarterly_prices, jobs.EXPAND_QUARTERLY_PRICES_SQL),
     (jobs.extend_index_series, jobs.EXTEND_INDEX_SERIES_SQL),
     (jobs.index_lagged_averages, jobs.INDEX_LAGGED_AVERAGES_SQL),
+    (jobs.clean_base_prices, jobs.CLEAN_BASE_PRICES_SQL),
+    (jobs.index_base_prices_by_month, jobs.INDEX_BASE_PRICES_BY_MONTH_SQL),
 ]
 
 
