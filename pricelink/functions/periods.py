@@ -83,10 +83,10 @@ def month_number(name) -> Column:
     Any other text passes through unchanged.
     """
     c = _col(name)
-    pairs = []
+    names = {}
     for i, (short, full) in enumerate(zip(MONTH_ABBREVIATIONS, MONTH_NAMES), start=1):
-        pairs += [F.lit(short), F.lit(f"{i:02d}"), F.lit(full), F.lit(f"{i:02d}")]
-    lookup = F.create_map(*pairs)
+        names[short] = names[full] = f"{i:02d}"
+    lookup = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
     return F.coalesce(F.try_element_at(lookup, c), c)
 
 
