@@ -165,9 +165,11 @@ def _two_product(a: Column, b: Column) -> tuple[Column, Column]:
 
 
 def _floor(x: Column) -> Column:
-    """``floor`` of a double as a double, exact at any magnitude."""
-    t = x - x % F.lit(1.0)
-    return F.when(x < t, t - 1).otherwise(t)
+    """``floor`` of a double as a double, exact at any magnitude.
+
+    Doubles of magnitude 2**52 or more are already whole.
+    """
+    return F.when(F.abs(x) < F.lit(2.0 ** 52), F.floor(x).cast("double")).otherwise(x)
 
 
 def _odd(k: Column) -> Column:

@@ -67,15 +67,15 @@ def formula_shapes(spark: SparkSession, formulas: DataFrame, column: str = "form
         if key not in shapes:
             shapes[key] = len(trees)
             trees.append(lifted)
-        rows.append((text, shapes[key], params))
-    schema = "formula_text string, shape_id int, params array<double>"
+        rows.append((text, shapes[key], params, list(checked.operands)))
+    schema = "formula_text string, shape_id int, params array<double>, formula_operands array<string>"
     mapping = spark.createDataFrame(rows, schema)
     return mapping, trees
 
 
 def evaluate(df: DataFrame, mapping: DataFrame, trees: list, formula_col: str,
              operands: dict[str, Column]) -> DataFrame:
-    """Adds ``valid`` and ``price`` by evaluating each row's own formula.
+    """Adds ``valid``, ``price`` and ``formula_operands`` by evaluating each row's formula.
 
     ``operands`` maps each lower-case operand name to its Column. Invalid or
     missing formulas, errors Python would raise, and results that are not
@@ -90,12 +90,18 @@ def evaluate(df: DataFrame, mapping: DataFrame, trees: list, formula_col: str,
     def param(i):
         return F.col("params")[i], None
 
-    price = F.lit(None).cast("double")
-    for shape_id in range(len(trees) - 1, -1, -1):
-        value, error = fx.compile_tree(trees[shape_id], operand, param)
-        price = F.when(F.col("shape_id") == shape_id, fx.finite_result(value, error)).otherwise(price)
-    return (joined.withColumn("valid", F.col("shape_id").isNotNull())
-            .withColumn("price", price).drop("shape_id", "params"))
+    # One column per shape keeps each generated method small; only the
+    # row's own shape is evaluated.
+    per_shape = []
+    for shape_id, tree in enumerate(trees):
+        value, error = fx.compile_tree(tree, operand, param)
+        per_shape.append(F.when(F.col("shape_id") == shape_id, fx.finite_result(value, error))
+                         .alias(f"_shape{shape_id}"))
+    names = [f"_shape{i}" for i in range(len(trees))]
+    staged = joined.select("*", *per_shape)
+    price = F.coalesce(*[F.col(n) for n in names]) if names else F.lit(None).cast("double")
+    return (staged.withColumn("valid", F.col("shape_id").isNotNull())
+            .withColumn("price", price).drop("shape_id", "params", *names))
 
 
 def stand_in_operands() -> dict[str, Column]:
