@@ -177,23 +177,26 @@ def _odd(k: Column) -> Column:
 
 
 def _round_half_even(x: Column, digits: int) -> Column:
-    """Python's ``round(x, digits)``: ties to even on the exact binary value."""
+    """Python's ``round(x, digits)``: ties to even on the exact binary value.
+
+    ``x * 10**digits`` is split into its rounded product and exact error
+    (Dekker); the error decides cases that look like ties in floating point.
+    """
     if digits > 22:
         return x
     if digits >= 0:
         scale = F.lit(float(10 ** digits))
         p, e = _two_product(x, scale)
-        k = _floor(p)
-        frac = p - k
-        up = (frac > 0.5) | ((frac == 0.5) & ((e > 0) | ((e == 0) & _odd(k))))
-        rounded = F.when(up, k + 1).otherwise(k) / scale
-        return F.when(F.abs(p) >= F.lit(2.0 ** 52), x).otherwise(rounded)
-    step = F.lit(float(10 ** (-digits)))
-    k = _floor(x / step)
-    mp, me = _two_product(k + 0.5, step)
+        k = F.floor(p).cast("double")
+        side = ((p - k) - F.lit(0.5)) + e
+        step = F.when((side > 0) | ((side == 0) & _odd(k)), F.lit(1.0)).otherwise(F.lit(0.0))
+        return F.when(F.abs(p) >= F.lit(2.0 ** 52), x).otherwise((k + step) / scale)
+    unit = F.lit(float(10 ** (-digits)))
+    k = _floor(x / unit)
+    mp, me = _two_product(k + 0.5, unit)
     side = (x - mp) - me
-    up = (side > 0) | ((side == 0) & _odd(k))
-    return F.when(up, k + 1).otherwise(k) * step
+    step = F.when((side > 0) | ((side == 0) & _odd(k)), F.lit(1.0)).otherwise(F.lit(0.0))
+    return (k + step) * unit
 
 
 def _py_mod(a: Column, b: Column) -> Column:

@@ -88,20 +88,25 @@ def evaluate(df: DataFrame, mapping: DataFrame, trees: list, formula_col: str,
         return operands[name]
 
     def param(i):
-        return F.col("params")[i], None
+        return F.get(F.col("params"), i), None
 
-    # One column per shape keeps each generated method small; only the
-    # row's own shape is evaluated.
-    per_shape = []
+    # Each shape is computed in its own column, unconditionally, so common
+    # subexpressions are shared and each generated method stays small; the
+    # expressions never raise, so a row's other shapes are merely unused.
+    values, errors = [], []
     for shape_id, tree in enumerate(trees):
         value, error = fx.compile_tree(tree, operand, param)
-        per_shape.append(F.when(F.col("shape_id") == shape_id, fx.finite_result(value, error))
-                         .alias(f"_shape{shape_id}"))
-    names = [f"_shape{i}" for i in range(len(trees))]
-    staged = joined.select("*", *per_shape)
-    price = F.coalesce(*[F.col(n) for n in names]) if names else F.lit(None).cast("double")
+        values.append(value.alias(f"_value{shape_id}"))
+        errors.append(F.coalesce(error, F.lit(True)).alias(f"_error{shape_id}"))
+    staged = joined.select("*", *values, *errors)
+    price = F.lit(None).cast("double")
+    for shape_id in range(len(trees) - 1, -1, -1):
+        price = F.when(F.col("shape_id") == shape_id,
+                       fx.finite_result(F.col(f"_value{shape_id}"), F.col(f"_error{shape_id}"))
+                       ).otherwise(price)
+    temp = [f"_value{i}" for i in range(len(trees))] + [f"_error{i}" for i in range(len(trees))]
     return (staged.withColumn("valid", F.col("shape_id").isNotNull())
-            .withColumn("price", price).drop("shape_id", "params", *names))
+            .withColumn("price", price).drop("shape_id", "params", *temp))
 
 
 def stand_in_operands() -> dict[str, Column]:

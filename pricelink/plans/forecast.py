@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,10 @@ REPORT_COLUMNS = [
     "MaterialPriceStandartUOM", "MaterialPrice", "FormulaUOM", "ForecastFlag", "Quarterly", "Formula"]
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 @dataclass
 class Inputs:
     prices: DataFrame
@@ -49,17 +54,19 @@ class Forecast:
                  horizon: int = HORIZON):
         self.spark = spark
         self.inputs = inputs
-        preferred = series.prefer_source(inputs.prices)
+        # Intermediates read by several later steps are kept for the run
+        # (memory, spilling to disk); a lost block is recomputed from lineage.
+        preferred = _keep(series.prefer_source(inputs.prices))
         calendar = series.forecast_calendar(series.latest_period(preferred, as_of, horizon),
                                             as_of, horizon)
         forecast = series.flat_forecast(calendar, series.recent_observations(preferred))
-        self.extended = series.splice_forecast(series.expand_quarters(preferred), forecast)
+        self.extended = _keep(series.splice_forecast(series.expand_quarters(preferred), forecast))
         self.clean_base = bp.clean_base_prices(inputs.base_prices)
         self.clean_fx = lookups.clean_fx_rates(inputs.fx_rates)
         self.clean_uom = lookups.clean_uom_ratios(inputs.uom_ratios)
         slots = contracts.contract_input_slots(inputs.formulas)
         best = proxies.best_proxy_prices(contracts.proxy_slots(inputs.proxies), calendar, preferred)
-        self.averages = proxies.contract_input_averages(slots, self.extended, best)
+        self.averages = _keep(proxies.contract_input_averages(slots, self.extended, best))
         self.contract_rows = pricing.contracts(inputs.formulas)
 
     def formula_inputs(self) -> DataFrame:
@@ -89,7 +96,8 @@ class Forecast:
         evaluated = (evaluated.withColumn("issues", F.array_distinct(issues))
                      .drop("formula_operands")
                      .withColumn("formula_uom_used",
-                                 F.coalesce(F.upper(F.col("op_labels")[0]), F.lit(pricing.DEFAULT_UOM))))
+                                 F.coalesce(F.upper(F.col(pricing.label_col(0))),
+                                            F.lit(pricing.DEFAULT_UOM))))
         return pricing.standardize_monthly(evaluated, "formula_uom_used", "price", self.clean_uom,
                                            self.clean_fx, "price_usd_mt", "issues")
 
@@ -108,21 +116,25 @@ def assemble_formula_inputs(spark: SparkSession, root: str) -> DataFrame:
     """One formula-input row per contract and month, inputs lined up by slot."""
     return _forecast(spark, root).formula_inputs().select(
         "contract_id", "material_nbr", "supplier", "month", "forecast_flag", "inputs",
-        "op_values", "op_labels", "base_price", "base_price_uom", "formula", "formula_uom",
-        "quarterly")
+        pricing.operand_value_array().alias("op_values"),
+        pricing.operand_label_array().alias("op_labels"), "base_price", "base_price_uom",
+        "formula", "formula_uom", "quarterly")
 
 
 def harmonize_units(spark: SparkSession, root: str) -> DataFrame:
     """Formula-input rows with mixed units converted to USD per tonne."""
     return _forecast(spark, root).harmonized().select(
-        "contract_id", "material_nbr", "supplier", "month", "mixed", "op_values", "op_labels",
-        "issues")
+        "contract_id", "material_nbr", "supplier", "month", "mixed",
+        pricing.operand_value_array().alias("op_values"),
+        pricing.operand_label_array().alias("op_labels"), "issues")
 
 
 def hold_quarterly_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Formula inputs with quarterly contracts held at their quarter's first month."""
     return _forecast(spark, root).held().select(
-        "contract_id", "material_nbr", "supplier", "month", "quarterly", "op_values", "op_labels")
+        "contract_id", "material_nbr", "supplier", "month", "quarterly",
+        pricing.operand_value_array().alias("op_values"),
+        pricing.operand_label_array().alias("op_labels"))
 
 
 def material_monthly_prices(spark: SparkSession, root: str) -> DataFrame:
