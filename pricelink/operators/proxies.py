@@ -53,6 +53,24 @@ def slot_series(slots: DataFrame, extended: DataFrame) -> DataFrame:
                                       "forecast_flag"), "mnemonic")
 
 
+def _priced_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    use_source = F.col("source_price").isNotNull()
+    use_proxy = ~use_source & F.col("proxy_price").isNotNull()
+    return rows.select(
+        *keys, "avg_months", "delay_months", "month", "forecast_flag",
+        F.when(use_source, F.col("source_price").cast(SUM_TYPE))
+         .when(use_proxy, F.col("proxy_price").cast(SUM_TYPE))
+         .otherwise(F.col("calc_price").cast(SUM_TYPE)).alias("price"),
+        F.when(use_proxy, F.col("proxy_uom")).alias("proxy_uom"),
+        F.when(use_source, F.lit(SOURCE_LABEL))
+         .when(use_proxy, F.concat(F.lit(PROXY_LABEL_PREFIX), F.col("proxy_mnemonic")))
+         .otherwise(F.lit(CALCULATED_LABEL)).alias("label"))
+
+
+OUTPUT = ["avg_months", "delay_months", "month", "proxy_uom", "avg_price", "n_months",
+          "first_month", "last_month", "forecast_flag", "provenance"]
+
+
 def contract_input_averages(slots: DataFrame, extended: DataFrame,
                             best_proxy: DataFrame) -> DataFrame:
     """Complete lagged averages of every contract slot per month.
@@ -60,25 +78,33 @@ def contract_input_averages(slots: DataFrame, extended: DataFrame,
     A window row's price is the source price, else the best proxy price,
     else the calculated forecast; rows priced by a proxy are averaged
     separately per proxy unit, and each such group must be complete.
+
+    A slot's windows only differ from its index's windows when one of its
+    window months has a proxy price. So windows are computed once per
+    distinct (index, length, delay) and copied to the slots, and only the
+    slots with proxy prices get windows of their own.
     """
     keys = ["material_nbr", "supplier", "slot", "mnemonic"]
+    proxied_inputs = best_proxy.select("material_nbr", "supplier", "mnemonic").distinct()
+    proxied = slots.join(proxied_inputs, ["material_nbr", "supplier", "mnemonic"], "left_semi")
+    plain = slots.join(proxied_inputs, ["material_nbr", "supplier", "mnemonic"], "left_anti")
+
+    series_rows = extended.select("mnemonic", "month", "source_price", "calc_price", "forecast_flag")
+    configs = slots.select("mnemonic", "avg_months", "delay_months").distinct()
+    index_rows = (configs.join(series_rows, "mnemonic")
+                  .withColumn("proxy_price", F.lit(None).cast(SUM_TYPE))
+                  .withColumn("proxy_uom", F.lit(None).cast("string"))
+                  .withColumn("proxy_mnemonic", F.lit(None).cast("string")))
+    index_windows = complete_windows(
+        lagged_window_average(_priced_rows(index_rows, ["mnemonic"]), ["mnemonic"]))
+    copied = plain.select(*keys, "avg_months", "delay_months").join(
+        index_windows, ["mnemonic", "avg_months", "delay_months"])
+
     proxy = best_proxy.select("material_nbr", "supplier", "mnemonic", "month",
                               F.col("price").alias("proxy_price"), "proxy_uom",
                               "proxy_mnemonic")
-    rows = (slot_series(slots, extended)
-            .join(proxy, ["material_nbr", "supplier", "mnemonic", "month"], "left"))
-    use_source = F.col("source_price").isNotNull()
-    use_proxy = ~use_source & F.col("proxy_price").isNotNull()
-    priced = rows.select(
-        *keys, "avg_months", "delay_months", "month", "forecast_flag",
-        F.when(use_source, F.col("source_price").cast(SUM_TYPE))
-         .when(use_proxy, F.col("proxy_price").cast(SUM_TYPE))
-         .otherwise(F.col("calc_price").cast(SUM_TYPE)).alias("price"),
-        F.when(use_proxy, F.col("proxy_uom")).alias("proxy_uom"),
-        F.when(use_source, F.lit(SOURCE_LABEL))
-         .when(use_proxy, F.concat(F.lit(PROXY_LABEL_PREFIX), F.col("proxy_mnemonic")))
-         .otherwise(F.lit(CALCULATED_LABEL)).alias("label"))
-    averages = complete_windows(lagged_window_average(priced, keys))
-    return averages.select(*keys, "avg_months", "delay_months", "month", "proxy_uom",
-                           "avg_price", "n_months", "first_month", "last_month",
-                           "forecast_flag", "provenance")
+    own_rows = (slot_series(proxied.select(*keys, "avg_months", "delay_months"), extended)
+                .join(proxy, ["material_nbr", "supplier", "mnemonic", "month"], "left"))
+    own = complete_windows(lagged_window_average(_priced_rows(own_rows, keys), keys))
+    return (copied.select(*keys, *OUTPUT)
+            .unionByName(own.select(*keys, *OUTPUT)))

@@ -62,8 +62,8 @@ class Forecast:
         forecast = series.flat_forecast(calendar, series.recent_observations(preferred))
         self.extended = _keep(series.splice_forecast(series.expand_quarters(preferred), forecast))
         self.clean_base = bp.clean_base_prices(inputs.base_prices)
-        self.clean_fx = lookups.clean_fx_rates(inputs.fx_rates)
-        self.clean_uom = lookups.clean_uom_ratios(inputs.uom_ratios)
+        self.clean_fx = _keep(lookups.clean_fx_rates(inputs.fx_rates))
+        self.clean_uom = _keep(lookups.clean_uom_ratios(inputs.uom_ratios))
         slots = contracts.contract_input_slots(inputs.formulas)
         best = proxies.best_proxy_prices(contracts.proxy_slots(inputs.proxies), calendar, preferred)
         self.averages = _keep(proxies.contract_input_averages(slots, self.extended, best))
