@@ -161,3 +161,13 @@ SELECT p.entity, p.business_unit, p.id,
 FROM pending p
 WHERE NOT EXISTS (SELECT 1 FROM entity_records r WHERE r.entity = p.entity AND r.id = p.id)
 """
+
+
+def quarantine_change_messages(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the messages that cannot drive an extract to the quarantine table at ``path``."""
+    from pyspark.sql import functions as F
+
+    from pricelink.sources.sinks import write_quarantine
+    invalid = _parsed(spark, root).filter(~F.col("valid"))
+    write_quarantine(invalid.select("msg_seq", "enqueued_at", "body", "reason"), path)
+    return spark.read.parquet(path)

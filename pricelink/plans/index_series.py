@@ -233,3 +233,31 @@ cand AS (
     AND c.effective <= e.month AND e.month < c.expires)
 SELECT mnemonic, month, base_price, base_price_uom FROM cand WHERE rn = 1
 """
+
+VALIDATE_INDEX_PRICES_SQL = f"""
+WITH flagged AS (
+  SELECT *,
+    count(*) OVER (PARTITION BY mnemonic, period, source, price, forecast_flag, part) AS repeats,
+    coalesce(min(price) OVER w <> max(price) OVER w, false)
+      OR (count(price) OVER w > 0 AND count(price) OVER w < count(*) OVER w) AS conflict
+  FROM index_prices
+  WINDOW w AS (PARTITION BY mnemonic, period, source)),
+issues AS (
+  SELECT mnemonic, period, price, forecast_flag, source, list_sort(list_filter([
+    CASE WHEN forecast_flag IS NULL OR forecast_flag NOT IN ('Y', 'N') THEN 'bad_flag' END,
+    CASE WHEN NOT coalesce({VALID_LABEL_SQL.format(c='period')}, false) THEN 'bad_period' END,
+    CASE WHEN conflict THEN 'conflicting_price' END,
+    CASE WHEN price IS NULL THEN 'null_price' END,
+    CASE WHEN part IS DISTINCT FROM source THEN 'part_mismatch' END,
+    CASE WHEN repeats > 1 THEN 'repeated_row' END], lambda x: x IS NOT NULL)) AS issues
+  FROM flagged)
+SELECT * FROM issues WHERE len(issues) > 0
+"""
+
+
+def quarantine_index_prices(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the rule-breaking price rows to the quarantine table at ``path``."""
+    from pricelink.sources.sinks import write_quarantine
+    rejected = validate_index_prices(spark, root)
+    write_quarantine(rejected, path)
+    return spark.read.parquet(path)

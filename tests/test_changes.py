@@ -84,3 +84,11 @@ def test_plan_extract_both_ways(spark, root):
     full = jobs.plan_extract(spark, root, full_load=True).collect()
     pairs = {(r["entity"], r["business_unit"]) for r in full}
     assert len(full) == len(pairs) and all(r["ids"] is None and r["chunk_no"] == 0 for r in full)
+
+
+def test_quarantine_messages(spark, root):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="quarantine-") + "/messages"
+    stored = jobs.quarantine_change_messages(spark, root, path)
+    reasons = {r["reason"] for r in stored.select("reason").distinct().collect()}
+    assert stored.count() > 0 and None not in reasons

@@ -126,3 +126,10 @@ def test_standardize_material_prices(spark, root):
     for r in rows:
         if r["formula_uom"] == "USD/MT":
             assert r["price_usd_mt"] == r["price"]
+
+
+def test_quarantine_contracts(spark, root):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="quarantine-") + "/contracts"
+    assert jobs.quarantine_contract_config(spark, root, path).count() == \
+        jobs.validate_contract_config(spark, root).count()

@@ -23,6 +23,7 @@ CASES = [
     (jobs.index_lagged_averages, jobs.INDEX_LAGGED_AVERAGES_SQL),
     (jobs.clean_base_prices, jobs.CLEAN_BASE_PRICES_SQL),
     (jobs.index_base_prices_by_month, jobs.INDEX_BASE_PRICES_BY_MONTH_SQL),
+    (jobs.validate_index_prices, jobs.VALIDATE_INDEX_PRICES_SQL),
 ]
 
 
@@ -86,3 +87,10 @@ def test_range_label(spark):
     got = {r["month"]: r["range_label"]
            for r in averaging.index_lagged_averages(ext, [(2, 1)]).collect()}
     assert got[dt.date(2020, 3, 1)] == "2020-01-01 : 2020-02-29 (2/1)"
+
+
+def test_quarantine_round_trip(spark, root):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="quarantine-") + "/index_prices"
+    stored = jobs.quarantine_index_prices(spark, root, path)
+    assert stored.count() == jobs.validate_index_prices(spark, root).count() > 0
