@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricelink.functions import formula as fx
 from pricelink.operators import formulas as fo
 from pricelink.plans import formulas as jobs
+from pricelink.plans.index_series import CLEAN_BASE_PRICES_SQL
 from pricelink.sources.tables import table_path
 
 ALLOWED = {"min": min, "max": max, "abs": abs, "round": round, "pow": pow}
@@ -133,3 +134,85 @@ def test_quarantine_contracts(spark, root):
     path = tempfile.mkdtemp(prefix="quarantine-") + "/contracts"
     assert jobs.quarantine_contract_config(spark, root, path).count() == \
         jobs.validate_contract_config(spark, root).count()
+
+
+def _formula_rows(root):
+    con = duckdb.connect()
+    cur = con.execute(f"SELECT * FROM read_parquet('{table_path(root, 'formulas')}')")
+    names = [d[0] for d in cur.description]
+    return [dict(zip(names, r)) for r in cur.fetchall()]
+
+
+def _nan(v):
+    return v is None or v == "NaN"
+
+
+def _window_ok(text, default):
+    import re
+    if _nan(text):
+        value = default
+    else:
+        t = text.strip()
+        if not re.fullmatch(r"[+-]?[0-9]{1,9}(\.0)?", t):
+            return False
+        value = int(t.split(".")[0])
+    return value >= (1 if default == 1 else 0)
+
+
+def test_validate_contract_config_brute_force(spark, root):
+    rows = _formula_rows(root)
+    pairs = {}
+    for r in rows:
+        if r["material_nbr"] is not None and r["supplier"] is not None:
+            pairs[(r["material_nbr"], r["supplier"])] = pairs.get((r["material_nbr"], r["supplier"]), 0) + 1
+    want = []
+    for r in rows:
+        issues = []
+        if r["formula"] is None or not fx.check(r["formula"]).valid:
+            issues.append("bad_formula")
+        if r["quarterly"] not in ("Y", "N"):
+            issues.append("bad_quarterly")
+        if any(not _nan(r[f"input{n}"]) and not (_window_ok(r[f"input{n}_avg_months"], 1)
+                                                 and _window_ok(r[f"input{n}_delay_months"], 0))
+               for n in range(1, 6)):
+            issues.append("bad_window")
+        if pairs.get((r["material_nbr"], r["supplier"]), 0) > 1:
+            issues.append("duplicate_contract")
+        if _nan(r["material_nbr"]):
+            issues.append("missing_material")
+        if _nan(r["supplier"]):
+            issues.append("missing_supplier")
+        if _nan(r["input1"]):
+            issues.append("no_input1")
+        if issues:
+            want.append((r["material_nbr"], r["supplier"], r["formula"], r["quarterly"], tuple(sorted(issues))))
+    got = [(r["material_nbr"], r["supplier"], r["formula"], r["quarterly"], tuple(r["issues"]))
+           for r in jobs.validate_contract_config(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_missing_operands_brute_force(spark, root):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW base_prices AS SELECT * FROM read_parquet('{table_path(root, 'base_prices')}')")
+    own = {(i, s) for i, s in con.execute(
+        f"SELECT item, supplier FROM ({CLEAN_BASE_PRICES_SQL}) WHERE NOT is_index").fetchall()}
+    want = []
+    for r in _formula_rows(root):
+        if r["material_nbr"] is None or r["formula"] is None:
+            continue
+        checked = fx.check(r["formula"])
+        if not checked.valid:
+            continue
+        for op in checked.operands:
+            if op.startswith("input"):
+                n = op[5]
+                missing = _nan(r[f"input{n}"])
+            elif op.startswith("constant"):
+                v = r[op]
+                missing = v is None or math.isnan(v)
+            else:
+                missing = r["supplier"] is None or (r["material_nbr"], r["supplier"]) not in own
+            if missing:
+                want.append((r["material_nbr"], r["supplier"], r["formula"], op, "missing_operand"))
+    got = [tuple(r) for r in jobs.missing_operand_issues(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
