@@ -146,35 +146,47 @@ def extend_series(prices: DataFrame, as_of: dt.date, horizon: int = 3) -> DataFr
     return splice_forecast(expand_quarters(preferred), forecast)
 
 
-def validate_prices(prices: DataFrame) -> DataFrame:
+# Copies of one row are re-expanded in blocks of at most this many rows, so a
+# heavily repeated row is spread over tasks instead of landing in one.
+REPEAT_BLOCK = 100_000
+
+
+def validate_prices(prices: DataFrame, block: int = REPEAT_BLOCK) -> DataFrame:
     """Raw price rows that break a rule, with every rule they break, sorted.
 
     Rules: ``bad_period``, ``null_price``, ``bad_flag``, ``part_mismatch``,
     ``repeated_row`` (an identical row exists) and ``conflicting_price``
     (same mnemonic, period and source with another price, null counting as a
-    value). Both windows share one shuffle: the key of the second contains
-    the key of the first.
+    value). Identical rows are counted with a map-side-combined aggregate and
+    the per-source statistics come from a second one; both are keyed by
+    distinct values, so no task sees a hot group whole. Each offending row
+    is then given back as many times as it occurs.
     """
-    by_source = Window.partitionBy("mnemonic", "period", "source")
-    by_row = Window.partitionBy("mnemonic", "period", "source", "price", "forecast_flag", "part")
-    n_priced = F.count("price").over(by_source)
-    n_all = F.count(F.lit(1)).over(by_source)
-    conflict = ((F.min("price").over(by_source) != F.max("price").over(by_source))
-                | ((n_priced > 0) & (n_priced < n_all)))
-    flagged = (prices
-               .withColumn("_conflict", F.coalesce(conflict, F.lit(False)))
-               .withColumn("_repeats", F.count(F.lit(1)).over(by_row)))
+    cols = ["mnemonic", "period", "source", "price", "forecast_flag", "part"]
+    copies = prices.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    stats = (prices.groupBy("mnemonic", "period", "source")
+             .agg(F.min("price").alias("lo"), F.max("price").alias("hi"),
+                  F.count("price").alias("n_priced"), F.count(F.lit(1)).alias("n_all")))
+    conflict = F.coalesce(F.col("lo") != F.col("hi"), F.lit(False)) | (
+        (F.col("n_priced") > 0) & (F.col("n_priced") < F.col("n_all")))
+    keyed = copies.join(stats, ["mnemonic", "period", "source"], "left")
     issues = F.array_compact(F.array(
         F.when(~F.col("forecast_flag").isin("Y", "N") | F.col("forecast_flag").isNull(),
                F.lit("bad_flag")),
         F.when(~is_period_label("period"), F.lit("bad_period")),
-        F.when(F.col("_conflict"), F.lit("conflicting_price")),
+        F.when(F.coalesce(conflict, F.lit(False)), F.lit("conflicting_price")),
         F.when(F.col("price").isNull(), F.lit("null_price")),
         F.when(~F.col("part").eqNullSafe(F.col("source")), F.lit("part_mismatch")),
-        F.when(F.col("_repeats") > 1, F.lit("repeated_row"))))
-    return (flagged.select("mnemonic", "period", "price", "forecast_flag", "source",
-                           F.array_sort(issues).alias("issues"))
-            .filter(F.size("issues") > 0))
+        F.when(F.col("copies") > 1, F.lit("repeated_row"))))
+    rejected = (keyed.select(*cols, "copies", F.array_sort(issues).alias("issues"))
+                .filter(F.size("issues") > 0))
+    blocks = rejected.select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / block).cast("int")))
+        .alias("b"))
+    spread = blocks.repartition("mnemonic", "period", "source", "b")
+    size = F.least(F.lit(block), F.col("copies") - F.col("b") * block)
+    return spread.select("mnemonic", "period", "price", "forecast_flag", "source", "issues",
+                         F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_n")).drop("_n")
 
 
 def calendar_labels(months: DataFrame) -> DataFrame:

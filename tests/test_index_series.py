@@ -94,3 +94,12 @@ def test_quarantine_round_trip(spark, root):
     path = tempfile.mkdtemp(prefix="quarantine-") + "/index_prices"
     stored = jobs.quarantine_index_prices(spark, root, path)
     assert stored.count() == jobs.validate_index_prices(spark, root).count() > 0
+
+
+def test_repeated_rows_come_back_in_blocks(spark):
+    rows = [("A", "2020-01", 1, "N", "F")] * 7 + [("A", "2020-01", None, "N", "F"),
+                                                   ("B", "2020-13", 2, "x", "F")]
+    out = series.validate_prices(_prices(spark, rows), block=3).collect()
+    assert len(out) == 9
+    assert sum(1 for r in out if r["issues"] == ["conflicting_price", "repeated_row"]) == 7
+    assert {tuple(r["issues"]) for r in out if r["mnemonic"] == "B"} == {("bad_period",)}
