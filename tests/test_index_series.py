@@ -102,4 +102,4 @@ def test_repeated_rows_come_back_in_blocks(spark):
     out = series.validate_prices(_prices(spark, rows), block=3).collect()
     assert len(out) == 9
     assert sum(1 for r in out if r["issues"] == ["conflicting_price", "repeated_row"]) == 7
-    assert {tuple(r["issues"]) for r in out if r["mnemonic"] == "B"} == {("bad_period",)}
+    assert {tuple(r["issues"]) for r in out if r["mnemonic"] == "B"} == {("bad_flag", "bad_period")}
