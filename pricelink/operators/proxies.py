@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelink.functions.periods import format_period, is_month_label
-from pricelink.operators.averaging import SUM_TYPE, complete_windows, lagged_window_average
-
-SOURCE_LABEL = "Index Source Data"
-CALCULATED_LABEL = "Calculated"
-PROXY_LABEL_PREFIX = "Based on "
+from pricelink.operators.averaging import (
+    CALCULATED_LABEL, PROXY_LABEL_PREFIX, SOURCE_LABEL, SUM_TYPE, complete_windows,
+    lagged_window_average)
 
 
 def best_proxy_prices(proxy_slots: DataFrame, calendar: DataFrame,
@@ -96,7 +94,8 @@ def contract_input_averages(slots: DataFrame, extended: DataFrame,
                   .withColumn("proxy_uom", F.lit(None).cast("string"))
                   .withColumn("proxy_mnemonic", F.lit(None).cast("string")))
     index_windows = complete_windows(
-        lagged_window_average(_priced_rows(index_rows, ["mnemonic"]), ["mnemonic"]))
+        lagged_window_average(_priced_rows(index_rows, ["mnemonic"]), ["mnemonic"],
+                              proxy_labels=False))
     copied = plain.select(*keys, "avg_months", "delay_months").join(
         index_windows, ["mnemonic", "avg_months", "delay_months"])
 

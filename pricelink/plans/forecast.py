@@ -105,7 +105,7 @@ class Forecast:
         rows = pricing.report_rows(self.priced())
         standard = pricing.standardize_monthly(rows, "IndexUOM", "IndexPrice", self.clean_uom,
                                                self.clean_fx, "IndexPriceStandartUOM")
-        return standard.select(*REPORT_COLUMNS, "issues").dropDuplicates(REPORT_COLUMNS)
+        return standard.select(*REPORT_COLUMNS, "issues").distinct()
 
 
 def _forecast(spark: SparkSession, root: str) -> Forecast:
