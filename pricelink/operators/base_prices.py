@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN_START = dt.date(1900, 1, 1)
@@ -59,25 +59,45 @@ def clean_base_prices(raw: DataFrame) -> DataFrame:
         .distinct())
 
 
+def segments(candidates: DataFrame, key: list[str]) -> DataFrame:
+    """Overlapping intervals resolved into non-overlapping segments per key.
+
+    Every interval bound of a key starts a segment that runs to the next
+    bound; each segment keeps its winning price: the latest effective date,
+    then the larger price (nulls last), then the unit by code point (nulls
+    last). This works on the small base-price table, so the months that are
+    looked up later need no aggregate of their own.
+    """
+    bounds = (candidates.select(*key, F.explode(F.array("effective", "expires")).alias("start"))
+              .distinct())
+    order = Window.partitionBy(*key).orderBy("start")
+    spans = (bounds.withColumn("end", F.lead("start").over(order))
+             .filter(F.col("end").isNotNull()))
+    covering = (spans.join(candidates, key)
+                .filter((F.col("effective") <= F.col("start")) & (F.col("end") <= F.col("expires"))))
+    choice = F.struct(
+        (-F.datediff(F.col("effective"), F.lit(OPEN_START))).alias("neg_effective"),
+        F.col("base_price").isNull().alias("no_price"), (-F.col("base_price")).alias("neg_price"),
+        F.col("base_price_uom").isNull().alias("no_uom"), F.col("base_price_uom").alias("uom"),
+        F.col("base_price").alias("base_price"))
+    best = covering.groupBy(*key, "start", "end").agg(F.min(choice).alias("c"))
+    return best.select(*key, "start", "end", F.col("c.base_price").alias("base_price"),
+                       F.col("c.uom").alias("base_price_uom"))
+
+
 def _attach(rows: DataFrame, keys: list[str], candidates: DataFrame,
             conditions: list[tuple[str, str]]) -> DataFrame:
-    """Left interval join of ``rows`` (``keys`` + ``month``) to candidate prices."""
-    c = candidates.alias("c")
+    """Left interval join of ``rows`` (``keys`` + ``month``) to resolved segments.
+
+    Segments do not overlap, so a month matches at most one of them.
+    """
+    seg = segments(candidates, [b for _, b in conditions]).alias("s")
     r = rows.alias("r")
-    cond = [F.col(f"r.{a}") == F.col(f"c.{b}") for a, b in conditions]
-    cond += [F.col("c.effective") <= F.col("r.month"), F.col("r.month") < F.col("c.expires")]
-    joined = r.join(c, cond, "left").select(
+    cond = [F.col(f"r.{a}") == F.col(f"s.{b}") for a, b in conditions]
+    cond += [F.col("s.start") <= F.col("r.month"), F.col("r.month") < F.col("s.end")]
+    return r.join(seg, cond, "left").select(
         *[F.col(f"r.{k}").alias(k) for k in keys], F.col("r.month").alias("month"),
-        F.when(F.col("c.item").isNotNull(), F.struct(
-            (-F.datediff(F.col("c.effective"), F.lit(OPEN_START))).alias("neg_effective"),
-            F.col("c.base_price").isNull().alias("no_price"),
-            (-F.col("c.base_price")).alias("neg_price"),
-            F.col("c.base_price_uom").isNull().alias("no_uom"),
-            F.col("c.base_price_uom").alias("uom"),
-            F.col("c.base_price").alias("base_price"))).alias("choice"))
-    best = joined.groupBy(*keys, "month").agg(F.min("choice").alias("choice"))
-    return best.select(*keys, "month", F.col("choice.base_price").alias("base_price"),
-                       F.col("choice.uom").alias("base_price_uom"))
+        F.col("s.base_price").alias("base_price"), F.col("s.base_price_uom").alias("base_price_uom"))
 
 
 def index_base_price_by_month(months: DataFrame, clean: DataFrame) -> DataFrame:
