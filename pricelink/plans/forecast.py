@@ -56,7 +56,7 @@ class Forecast:
         self.inputs = inputs
         # Intermediates read by several later steps are kept for the run
         # (memory, spilling to disk); a lost block is recomputed from lineage.
-        preferred = _keep(series.prefer_source(inputs.prices))
+        self.preferred = preferred = _keep(series.prefer_source(inputs.prices))
         calendar = series.forecast_calendar(series.latest_period(preferred, as_of, horizon),
                                             as_of, horizon)
         forecast = series.flat_forecast(calendar, series.recent_observations(preferred))
@@ -69,6 +69,11 @@ class Forecast:
         self.averages = _keep(proxies.contract_input_averages(slots, self.extended, best))
         self.contract_rows = pricing.contracts(inputs.formulas)
 
+    def release(self) -> None:
+        """Drop this run's kept intermediates once its results have been consumed."""
+        for df in (self.preferred, self.extended, self.averages, self.clean_fx, self.clean_uom):
+            df.unpersist()
+
     def formula_inputs(self) -> DataFrame:
         index_base = bp.index_base_price_by_month(self.extended.select("mnemonic", "month"),
                                                   self.clean_base)
