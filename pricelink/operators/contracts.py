@@ -44,7 +44,8 @@ def input_slots(formulas: DataFrame) -> DataFrame:
         F.col(f"input{n}_uom").alias("uom"),
         F.col(f"input{n}_avg_months").alias("avg_text"),
         F.col(f"input{n}_delay_months").alias("delay_text")) for n in range(1, N_INPUTS + 1)])
-    exploded = (formulas.filter(nan_to_null("material_nbr").isNotNull())
+    exploded = (formulas.filter(F.col("material_nbr").isNotNull()
+                                & nan_to_null("material_nbr").isNotNull())
                 .select("material_nbr", nan_to_null("supplier").alias("supplier"),
                         F.inline(slots))
                 .filter(nan_to_null("mnemonic").isNotNull()))
@@ -66,7 +67,8 @@ def proxy_slots(proxies: DataFrame) -> DataFrame:
     slots = F.array(*[F.struct(
         F.lit(n).alias("priority"), F.col(f"proxy{n}").alias("proxy_mnemonic"),
         F.col(f"proxy{n}_uom").alias("proxy_uom")) for n in range(1, N_PROXIES + 1)])
-    return (proxies.filter(nan_to_null("material_nbr").isNotNull())
+    return (proxies.filter(F.col("material_nbr").isNotNull()
+                           & nan_to_null("material_nbr").isNotNull())
             .select("material_nbr", nan_to_null("supplier").alias("supplier"),
                     nan_to_null("mnemonic").alias("mnemonic"), F.inline(slots))
             .filter(nan_to_null("proxy_mnemonic").isNotNull())

@@ -1,6 +1,6 @@
 """FX and unit lookups, and unit-label splitting.
 
-FX and unit tables are reference data: they do not grow with the contracts or
+FX and unit tables are fixed lookup data: they do not grow with the contracts or
 the series. They are still only broadcast behind a row-count check, with an
 ordinary shuffle join beyond it.
 """
