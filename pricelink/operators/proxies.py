@@ -83,6 +83,8 @@ def contract_input_averages(slots: DataFrame, extended: DataFrame,
     slots with proxy prices get windows of their own.
     """
     keys = ["material_nbr", "supplier", "slot", "mnemonic"]
+    # The unit plays no part in an average: slots that differ only in it are one.
+    slots = slots.select(*keys, "avg_months", "delay_months").distinct()
     proxied_inputs = best_proxy.select("material_nbr", "supplier", "mnemonic").distinct()
     proxied = slots.join(proxied_inputs, ["material_nbr", "supplier", "mnemonic"], "left_semi")
     plain = slots.join(proxied_inputs, ["material_nbr", "supplier", "mnemonic"], "left_anti")

@@ -233,7 +233,8 @@ WHERE rn = 1
 
 CONTRACT_INPUT_AVERAGES_SQL = f"""
 WITH ext AS ({EXTEND_INDEX_SERIES_SQL}),
-slots AS ({CONTRACT_INPUT_SLOTS_SQL}),
+slots AS (SELECT DISTINCT material_nbr, supplier, slot, mnemonic, avg_months, delay_months
+          FROM ({CONTRACT_INPUT_SLOTS_SQL})),
 bp AS ({BEST_PROXY_PRICES_SQL}),
 rows AS (
   SELECT s.material_nbr, s.supplier, s.slot, s.mnemonic, s.avg_months, s.delay_months,
