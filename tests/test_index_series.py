@@ -103,3 +103,37 @@ def test_repeated_rows_come_back_in_blocks(spark):
     assert len(out) == 9
     assert sum(1 for r in out if r["issues"] == ["conflicting_price", "repeated_row"]) == 7
     assert {tuple(r["issues"]) for r in out if r["mnemonic"] == "B"} == {("bad_flag", "bad_period")}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_extended_series_laws(spark, scale):
+    from pyspark.sql import functions as F
+
+    from .conftest import data_root
+    ext = jobs.extend_index_series(spark, data_root(scale))
+    assert ext.filter(F.col("source_price").isNotNull() & F.col("calc_price").isNotNull()).count() == 0
+    assert ext.filter(F.col("calc_price").isNotNull() & (F.col("month") > F.lit(dt.date(2027, 2, 1)))).count() == 0
+    assert ext.filter(F.col("calculated") != F.col("calc_price").isNotNull()).count() == 0
+
+
+def test_preference_ignores_row_order(spark, root):
+    from pyspark.sql import functions as F
+
+    from pricelink.sources.tables import read_table
+    prices = read_table(spark, root, "index_prices")
+    shuffled = prices.orderBy(F.rand(7)).repartition(13)
+    a = sorted(tuple(r) for r in series.prefer_source(prices).collect())
+    b = sorted(tuple(r) for r in series.prefer_source(shuffled).collect())
+    assert a == b
+
+
+def test_length_one_window_is_identity(spark, root):
+    from pyspark.sql import functions as F
+    ext = jobs.extend_index_series(spark, root)
+    avg = averaging.index_lagged_averages(ext, [(1, 0)])
+    joined = avg.join(ext, ["mnemonic", "month"])
+    price = F.coalesce(F.col("source_price").cast("double"), F.col("calc_price"))
+    assert joined.count() == ext.count()
+    mismatch = joined.filter(~F.col("avg_price").eqNullSafe(price)
+                             & ~(F.abs(F.col("avg_price") - price) <= 1e-9 * F.abs(price)))
+    assert mismatch.count() == 0
