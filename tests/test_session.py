@@ -10,7 +10,9 @@ from pricelink.session import run_folder, shared_work_dir
 
 def test_work_folder_follows_the_checkpoint_setting(spark):
     folder = shared_work_dir(spark)
-    assert folder == spark.sparkContext.getCheckpointDir().rstrip("/")
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    expected = configured or spark.sparkContext.getCheckpointDir()
+    assert folder == expected.rstrip("/")
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and os.path.dirname(first) == os.path.join(folder, "job")
 
