@@ -159,3 +159,28 @@ def test_export_csv_round_trip(spark):
     assert not sinks.export_csv(df.limit(0), path)
     back = spark.read.option("header", True).csv(path).collect()
     assert [tuple(r) for r in back] == [("M1", "2020-01-01", "62.5")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_failed_fetches_brute_force(spark, scale):
+    from .conftest import data_root
+    root = data_root(scale)
+    rows = duckdb.sql(f"SELECT page_id, mnemonic, fetched_at, status, html FROM read_parquet("
+                      f"'{table_path(root, 'index_pages')}')").fetchall()
+    by_mnemonic = {}
+    for r in rows:
+        by_mnemonic.setdefault(r[1], []).append(r)
+    want = {}
+    for mnemonic, fetches in by_mnemonic.items():
+        last = max(fetches, key=lambda r: (r[2], r[0]))
+        usable = [r for r in fetches if r[3] == 200 and r[4] is not None]
+        if not usable:
+            reason = "fetch_failed"
+        else:
+            latest = max(usable, key=lambda r: (r[2], r[0]))
+            reason = None if _oracle_cells([(latest[0], mnemonic, latest[4])]) else "no_table"
+        if reason:
+            want[mnemonic] = (reason, len(fetches), last[3])
+    got = {r["mnemonic"]: (r["reason"], r["n_fetches"], r["last_status"])
+           for r in feeds.failed_page_fetches(spark, root).collect()}
+    assert got == want
