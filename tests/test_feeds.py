@@ -184,3 +184,35 @@ def test_failed_fetches_brute_force(spark, scale):
     got = {r["mnemonic"]: (r["reason"], r["n_fetches"], r["last_status"])
            for r in feeds.failed_page_fetches(spark, root).collect()}
     assert got == want
+
+
+def _decimal(text):
+    import decimal
+    try:
+        value = Decimal(text)
+    except decimal.InvalidOperation:
+        return None
+    return value if value.is_finite() else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_ingest_pages_brute_force(spark, scale):
+    from .conftest import data_root
+    root = data_root(scale)
+    rows = duckdb.sql(f"SELECT page_id, mnemonic, fetched_at, html FROM read_parquet("
+                      f"'{table_path(root, 'index_pages')}') WHERE status = 200 AND html IS NOT NULL"
+                      ).fetchall()
+    latest = {}
+    for r in rows:
+        if r[1] not in latest or (r[2], r[0]) > (latest[r[1]][2], latest[r[1]][0]):
+            latest[r[1]] = r
+    want = []
+    for page_id, mnemonic, _, page in latest.values():
+        for _, _, year, _, month, cell in _oracle_cells([(page_id, mnemonic, page)]):
+            number = cell.replace("(P)", "").replace("(C)", "").strip()
+            want.append((mnemonic, f"{year}-{month}", _decimal(number) if number else None,
+                         "Y" if "(P)" in cell else "N"))
+    got = [(r["mnemonic"], r["period"], r["price"], r["forecast_flag"])
+           for r in feeds.ingest_index_pages(spark, root).collect()]
+    norm = lambda xs: sorted(((m, p, None if v is None else float(v), f) for m, p, v, f in xs), key=repr)
+    assert norm(got) == norm(want)
