@@ -216,3 +216,34 @@ def test_missing_operands_brute_force(spark, root):
                 want.append((r["material_nbr"], r["supplier"], r["formula"], op, "missing_operand"))
     got = [tuple(r) for r in jobs.missing_operand_issues(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_standardize_material_prices_brute_force(spark, root):
+    con = duckdb.connect()
+    ratios, rates = {}, {}
+    for uom, target, ratio in con.execute(
+            f"SELECT uom, target_uom, ratio FROM read_parquet('{table_path(root, 'uom_ratios')}')").fetchall():
+        if uom is not None and target is not None and target.upper() == "MT" and ratio is not None:
+            ratios.setdefault(uom.upper(), set()).add(ratio)
+    for period, cur, rate in con.execute(
+            f"SELECT period, target_currency, rate FROM read_parquet('{table_path(root, 'fx_rates')}')").fetchall():
+        if period == "2026-06" and cur is not None and rate is not None:
+            rates.setdefault(cur.upper(), set()).add(rate)
+    assert all(len(v) == 1 for v in list(ratios.values()) + list(rates.values()))
+    want = []
+    for row in _formula_rows(root):
+        if row["material_nbr"] is None:
+            continue
+        price = _python_price(row["formula"], _stand_ins([row[f"constant{n}"] for n in range(1, 7)]))
+        if price is None:
+            continue
+        label = (row["input1_uom"] or "USD/MT").upper()
+        cur, unit = (label.split("/", 1) if "/" in label else (None, label))
+        ratio = next(iter(ratios.get(unit, {1.0})))
+        rate = 1.0 if cur in (None, "USD") else next(iter(rates.get(cur, {1.0})))
+        want.append((row["material_nbr"], row["supplier"], label, price, price / ratio * rate))
+    got = [tuple(r) for r in jobs.standardize_material_prices(spark, root).collect()]
+    key = lambda x: (x[0] or "", x[1] or "", x[2], x[3])
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
+        assert g[:3] == w[:3] and math.isclose(g[3], w[3]) and math.isclose(g[4], w[4], rel_tol=1e-9), (g, w)
