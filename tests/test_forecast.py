@@ -114,3 +114,38 @@ def test_plan_has_no_python_rows_or_cartesian(example):
     plan = example.report()._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+HARMONIZE_CASES = [
+    ((2, "EUR/KG"), (3, "EUR/KG"), (2, "EUR/KG"), (3, "EUR/KG"), []),
+    ((2, "EUR/KG"), (100, "USD/MT"), (2500, "USD/MT"), (100, "USD/MT"), []),
+    ((2, "EUR/KG"), (0.5, None), (2500, "USD/MT"), (0.5, "USD/MT"), []),
+    ((2, "EUR/KG"), (0, "USD/MT"), (2, "EUR/KG"), (0, "USD/MT"), []),
+    ((2, "EUR/KG"), (4, "EUR"), (2, "EUR/KG"), (4, "EUR"), []),
+    ((4, "EUR"), (2, "EUR/KG"), (5, "USD"), (2500, "USD/MT"), []),
+    ((3, "USD/MMBtu"), (100, "USD/MT"), (3, "USD/MMBtu"), (100, "USD/MT"), []),
+    ((3, "USD/MMBtu"), (2, "EUR/KG"), (3, "USD/MT"), (2500, "USD/MT"), []),
+    ((2, "XXX/KG"), (100, "USD/MT"), (2000, "XXX/MT"), (100, "USD/MT"), ["missing_fx"]),
+]
+
+
+def test_unit_harmonization_cases(spark):
+    from pyspark.sql import functions as F
+
+    from pricelink.operators import pricing
+    rows = []
+    for i, (a, b, _, _, _) in enumerate(HARMONIZE_CASES):
+        values = [float(a[0]), 0.0, float(b[0])] + [0.0] * 13
+        labels = [a[1], None, b[1]] + [None] * 13
+        rows.append((i, dt.date(2020, 1, 1), *values, *labels))
+    schema = ("case int, month date, " + ", ".join(f"v{i} double" for i in range(16)) + ", "
+              + ", ".join(f"l{i} string" for i in range(16)))
+    df = spark.createDataFrame(rows, schema)
+    fx = spark.createDataFrame([("2020-01", {"EUR": 1.25})], "period string, rates map<string,double>")
+    units = F.create_map(F.lit("KG"), F.lit(0.001), F.lit("MT"), F.lit(1.0))
+    got = {r["case"]: r for r in pricing.harmonize(df, fx, units).collect()}
+    for i, (_, _, want_a, want_b, issues) in enumerate(HARMONIZE_CASES):
+        r = got[i]
+        assert (pytest.approx(r["v0"]), r["l0"]) == (want_a[0], want_a[1]), i
+        assert (pytest.approx(r["v2"]), r["l2"]) == (want_b[0], want_b[1]), i
+        assert list(r["issues"]) == issues, i
