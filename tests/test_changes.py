@@ -92,3 +92,12 @@ def test_quarantine_messages(spark, root):
     stored = jobs.quarantine_change_messages(spark, root, path)
     reasons = {r["reason"] for r in stored.select("reason").distinct().collect()}
     assert stored.count() > 0 and None not in reasons
+
+
+def test_five_ids_in_chunks_of_two(spark):
+    pending = spark.createDataFrame([("Item", "BU", i) for i in "abcde"],
+                                    "entity string, business_unit string, id string")
+    sizes = {}
+    for r in changes.chunk_ids(pending, 2, buckets=1).collect():
+        sizes[r["chunk_no"]] = sizes.get(r["chunk_no"], 0) + 1
+    assert sizes == {0: 2, 1: 2, 2: 1}

@@ -149,3 +149,14 @@ def test_unit_harmonization_cases(spark):
         assert (pytest.approx(r["v0"]), r["l0"]) == (want_a[0], want_a[1]), i
         assert (pytest.approx(r["v2"]), r["l2"]) == (want_b[0], want_b[1]), i
         assert list(r["issues"]) == issues, i
+
+
+def test_quarterly_hold_takes_earliest_available_month(spark):
+    from pricelink.operators import pricing
+    rows = [(1, "Y", dt.date(2020, 2, 1), 7.0, 50.0), (1, "Y", dt.date(2020, 3, 1), 9.0, 60.0),
+            (2, "N", dt.date(2020, 2, 1), 7.0, 50.0), (2, "N", dt.date(2020, 3, 1), 9.0, 60.0),
+            (3, "y", dt.date(2020, 2, 1), 7.0, 50.0)]
+    df = spark.createDataFrame(rows, "contract_id long, quarterly string, month date, v0 double, v1 double")
+    got = {(r["contract_id"], r["month"].month): (r["v0"], r["v1"])
+           for r in pricing.hold_quarterly(df).collect()}
+    assert got == {(1, 2): (7.0, 50.0), (1, 3): (7.0, 60.0), (2, 2): (7.0, 50.0), (2, 3): (9.0, 60.0)}
