@@ -34,8 +34,20 @@ def _formula(material, inputs, constants, formula, quarterly):
     return tuple(row[c] for c in FORMULA_COLS)
 
 
+EXAMPLE_FORMULAS = [
+    ("M1", [("ALPHA", "USD/MT", "2", "1")], [(10.0, "USD/MT")], "Input1*0.5+Constant1", "N"),
+    ("M2", [("ALPHA", "USD/MT", None, None)], [], "BasePrice*Input1/Input1BasePrice", "Y"),
+    ("M3", [("BETA", "EUR/KG", "1", "0")], [], "Input1*2", "N"),
+    ("M4", [("ALPHA", "USD/MT", "1", "0"), ("BETA", "EUR/KG", "1", "0")], [], "Input1+Input2", "N"),
+]
+
+
 @pytest.fixture(scope="module")
 def example(spark):
+    return fc.Forecast(spark, _example_inputs(spark, EXAMPLE_FORMULAS), AS_OF, 3)
+
+
+def _example_inputs(spark, contracts):
     prices = []
     for m, v in zip(range(1, 6), [100, 110, 120, 130, 140]):
         prices.append(("ALPHA", f"2020-0{m}", Decimal(v), "Y" if m == 5 else "N", "FEED", "FEED"))
@@ -50,13 +62,7 @@ def example(spark):
             ("ALPHA", None, "2020-04-01", None, 125.0, "USD/MT", None),
             ("M2", "SUP", None, None, 1000.0, "USD/MT", None)]
     proxies = [("M3", "OWN", "SUP", "BETA", "ABSENT", "EUR/KG", "PROXY", "EUR/KG", None, None)]
-    formulas = [
-        _formula("M1", [("ALPHA", "USD/MT", "2", "1")], [(10.0, "USD/MT")], "Input1*0.5+Constant1", "N"),
-        _formula("M2", [("ALPHA", "USD/MT", None, None)], [], "BasePrice*Input1/Input1BasePrice", "Y"),
-        _formula("M3", [("BETA", "EUR/KG", "1", "0")], [], "Input1*2", "N"),
-        _formula("M4", [("ALPHA", "USD/MT", "1", "0"), ("BETA", "EUR/KG", "1", "0")], [],
-                 "Input1+Input2", "N"),
-    ]
+    formulas = [_formula(*c) for c in contracts]
     formula_schema = ", ".join(f"{c} {'float' if c.startswith('constant') and not c.endswith('uom') else 'string'}"
                                for c in FORMULA_COLS)
     inputs = fc.Inputs(
@@ -72,7 +78,7 @@ def example(spark):
                                                "proxy3 string, proxy3_uom string"),
         fx_rates=spark.createDataFrame(fx, "period string, target_currency string, rate float"),
         uom_ratios=spark.createDataFrame(uom, "uom string, target_uom string, ratio float"))
-    return fc.Forecast(spark, inputs, AS_OF, 3)
+    return inputs
 
 
 EXPECTED = {
@@ -160,3 +166,10 @@ def test_quarterly_hold_takes_earliest_available_month(spark):
     got = {(r["contract_id"], r["month"].month): (r["v0"], r["v1"])
            for r in pricing.hold_quarterly(df).collect()}
     assert got == {(1, 2): (7.0, 50.0), (1, 3): (7.0, 60.0), (2, 2): (7.0, 50.0), (2, 3): (9.0, 60.0)}
+
+
+def test_windows_split_by_proxy_unit(spark):
+    contracts = [("M3", [("BETA", "EUR/KG", "2", "0")], [], "Input1*2", "N")]
+    run = fc.Forecast(spark, _example_inputs(spark, contracts), AS_OF, 3)
+    months = sorted(r["month"].month for r in run.averages.collect())
+    assert months == [2, 3, 4, 6]
