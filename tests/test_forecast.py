@@ -173,3 +173,16 @@ def test_windows_split_by_proxy_unit(spark):
     run = fc.Forecast(spark, _example_inputs(spark, contracts), AS_OF, 3)
     months = sorted(r["month"].month for r in run.averages.collect())
     assert months == [2, 3, 4, 6]
+
+
+def test_same_index_in_two_slots_gives_one_row_per_month(spark):
+    contracts = [("M5", [("ALPHA", "USD/MT", "1", "0"), ("ALPHA", "USD/MT", "3", "1")], [],
+                  "Input1+Input2", "N")]
+    run = fc.Forecast(spark, _example_inputs(spark, contracts), AS_OF, 3)
+    rows = run.priced().collect()
+    months = [r["month"].month for r in rows]
+    assert sorted(months) == list(range(1, 8))
+    by_month = {r["month"].month: r["price"] for r in rows}
+    # Month 05: 140 plus the mean of months 02..04 (110, 120, 130).
+    assert by_month[5] == pytest.approx(140 + 120)
+    assert by_month[1] == pytest.approx(100)
