@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelink.llm import bpe, mixing, quality_rules, secret_scan, token_records
+from pricelink.llm import bpe, importance, jaccard_join, mixing, quality_rules, secret_scan, token_records
 from pricelink.session import run_folder
 from pricelink.sources.tables import read_table
 
@@ -48,3 +48,14 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     mixed = mixing.mix_sources(read_table(spark, root, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "size", "source_size", "target", mixing.words_taken().alias("taken"),
                         F.size(F.array_distinct("pieces.shard")).alias("n_shards"))
+
+
+def classify_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by importance resampling, and whether it is kept."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return importance.Sampler(docs, read_table(spark, root, "labels")).verdicts()
+
+
+def link_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 90 % or more of their three-word runs."""
+    return jaccard_join.link_near_copies(read_table(spark, root, "documents"), words=3, percent=90)
