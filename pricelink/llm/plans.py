@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelink.llm import bpe, importance, jaccard_join, mixing, quality_rules, secret_scan, token_records
+from pricelink.llm import (bpe, importance, jaccard_join, mixing, quality_rules, repeated_passages,
+                           secret_scan, token_records)
 from pricelink.session import run_folder
 from pricelink.sources.tables import read_table
 
@@ -59,3 +60,9 @@ def classify_quality(spark: SparkSession, root: str) -> DataFrame:
 def link_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a similarity of 90 % or more of their three-word runs."""
     return jaccard_join.link_near_copies(read_table(spark, root, "documents"), words=3, percent=90)
+
+
+def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur elsewhere."""
+    docs = read_table(spark, root, "documents")
+    return repeated_passages.remove_repeats(docs, keep_first=False).drop("kept")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelink.llm.texts import by_slice, span_hashes, text_bytes
+from pricelink.llm.texts import by_slice, rolling_hashes, sliding_least, span_hashes, text_bytes
 
 LENGTH, INNER, KEPT = 20, 10, 64
 
@@ -32,14 +32,8 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     short = np.flatnonzero((sizes > 0) & (sizes < LENGTH))
     found = np.zeros(0, np.int64)
     if len(data) >= LENGTH:
-        starts = np.arange(len(data) - INNER + 1)
-        inner = span_hashes(data, starts, starts + INNER)
-        width, span = 1, LENGTH - INNER + 1
-        least = inner
-        while width < span:
-            step = min(width, span - width)
-            least = np.minimum(least[:-step], least[step:])
-            width += step
+        inner, span = rolling_hashes(data, INNER), LENGTH - INNER + 1
+        least = sliding_least(inner, span)
         edge = (inner[:len(least)] == least) | (inner[span - 1:] == least)
         found = np.flatnonzero(edge)
         found = found[found + LENGTH <= offsets[np.searchsorted(offsets, found, "right")]]

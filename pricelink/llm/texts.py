@@ -46,7 +46,8 @@ def by_slice(function: Callable[[pa.RecordBatch], pa.RecordBatch], column: str =
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one byte array, and the offsets of each (null: empty)."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if not pa.types.is_large_binary(texts.type):
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
     if texts.offset:
         texts = pa.concat_arrays([texts])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -88,6 +89,26 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every stretch of ``size`` bytes; the same numbers as ``span_hashes`` gives."""
+    weights, inverse = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * weights[:-1], out=sums[1:])
+    hashes = sums[size:] - sums[:-size]
+    hashes *= inverse[:len(hashes)]
+    return mix(hashes)
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """True for blanks and the control characters from tab to carriage return."""
     return (data == 32) | ((data - np.uint8(9)) < np.uint8(5))
