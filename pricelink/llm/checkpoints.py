@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pricelink.session import shared_work_dir
+from pricelink.session import run_folder, shared_work_dir
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -14,3 +14,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, as a compressed Parquet table: for rows that hold texts."""
+    path = run_folder(rows.sparkSession, "stored")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)

@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelink.llm.checkpoints import checkpointed
-from pricelink.llm.texts import by_slice, rolling_hashes, sliced, sliding_least, text_bytes
+from pricelink.llm.checkpoints import stored
+from pricelink.llm.texts import by_slice, mix, rolling_hashes, sliced, sliding_least, span_hashes, text_bytes
 
 LENGTH, ANCHOR = 200, 32
 #: Bytes that a stretch can have on either side of its anchor's start and end.
@@ -51,56 +51,49 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found - np.repeat(offsets[:-1], np.diff(bounds)), hashes[found], bounds
 
 
-def _text_id(text: str) -> int:
-    return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8], "little", signed=True)
+def find_anchors(texts: DataFrame) -> DataFrame:
+    """The anchors of ``number, text``: ``number, position, key`` and ``around``.
 
-
-def find_anchors(docs: DataFrame) -> DataFrame:
-    """``id, text_id, sha256, n_bytes`` and the anchors of each text as ``positions`` and ``keys``."""
+    ``around`` is the hash of all bytes that a stretch with this anchor can hold.
+    """
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = text_bytes(batch.column(1))
         positions, hashes, bounds = anchors(batch.column(1))
-        digests = [hashlib.sha256((t or "").encode()) for t in batch.column(1).to_pylist()]
-        sizes = np.diff(text_bytes(batch.column(1))[1])
-        offsets = pa.array(bounds, pa.int32())
-        return pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array([int.from_bytes(d.digest()[:8], "little", signed=True) for d in digests]),
-            pa.array([d.hexdigest() for d in digests]), pa.array(sizes, pa.int64()),
-            pa.ListArray.from_arrays(offsets, pa.array(positions, pa.int64())),
-            pa.ListArray.from_arrays(offsets, pa.array(hashes.astype(np.int64)))],
-            names=["id", "text_id", "sha256", "n_bytes", "positions", "keys"])
+        owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+        first = offsets[owner] + np.maximum(positions - REACH, 0)
+        last = np.minimum(offsets[owner] + positions + LENGTH, offsets[owner + 1])
+        around = mix(span_hashes(data, first, last) + np.minimum(positions, REACH).astype(np.uint64))
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(owner)), pa.array(positions, pa.int64()), pa.array(hashes.astype(np.int64)),
+             pa.array(around.astype(np.int64))], names=["number", "position", "key", "around"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(
-        by_slice(find), f"id {kind}, text_id long, sha256 string, n_bytes long, positions array<long>, keys array<long>")
+    return texts.select("number", "text").mapInArrow(
+        by_slice(find), "number long, position long, key long, around long")
 
 
 def _surroundings(rows: DataFrame) -> DataFrame:
-    """``key, text_id, id, position, low, high, piece`` for each anchor in ``at`` of ``id, text_id, text``.
+    """``key, number, position, low, high, piece`` for each anchor in ``compared`` of ``number, text``.
 
     The anchor starts at byte ``REACH`` of its piece; only bytes from ``low`` to
     ``high`` are text.
     """
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         owner, positions, keys, low, high, pieces = [], [], [], [], [], []
-        for row, (text_id, text, at) in enumerate(zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))):
-            if _text_id(text) == text_id:  # not another text with the same id
-                data = bytes(REACH) + text.encode() + bytes(LENGTH)
-                own = [anchor["position"] for anchor in at]
-                owner += [row] * len(own)
-                positions += own
-                keys += [anchor["key"] for anchor in at]
-                low += [max(0, REACH - p) for p in own]
-                high += [min(SPAN, len(data) - LENGTH - p) for p in own]
-                pieces += [data[p:p + SPAN] for p in own]
-        rows = pa.array(owner, pa.int64())
+        for row, (text, at, own_keys) in enumerate(zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))):
+            data = bytes(REACH) + text.encode() + bytes(LENGTH)
+            owner += [row] * len(at)
+            positions += at
+            keys += own_keys
+            low += [max(0, REACH - p) for p in at]
+            high += [min(SPAN, len(data) - LENGTH - p) for p in at]
+            pieces += [data[p:p + SPAN] for p in at]
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), batch.column(1).take(rows), batch.column(0).take(rows),
+            [pa.array(keys, pa.int64()), batch.column(0).take(pa.array(owner, pa.int64())),
              pa.array(positions, pa.int64()), pa.array(low, pa.int32()), pa.array(high, pa.int32()),
-             pa.array(pieces, pa.binary())], names=["key", "text_id", "id", "position", "low", "high", "piece"])
+             pa.array(pieces, pa.binary())], names=["key", "number", "position", "low", "high", "piece"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.select("id", "text_id", "text", "at").mapInArrow(
-        by_slice(cut), f"key long, text_id long, id {kind}, position long, low int, high int, piece binary")
+    return rows.select("number", "text", "compared.position", F.col("compared.key").alias("key")).mapInArrow(
+        by_slice(cut), "key long, number long, position long, low int, high int, piece binary")
 
 
 def _sorted_suffixes(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,19 +132,18 @@ def repeated_starts(pieces: np.ndarray, low: np.ndarray, high: np.ndarray, keep_
 
 
 def _repeats(pieces: DataFrame, keep_first: bool) -> DataFrame:
-    """Byte ranges ``text_id, first, last`` to remove, from the surroundings of anchors."""
+    """Byte ranges ``number, first, last`` to remove, from the surroundings of anchors."""
     def flush(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(batches).sort_by([("id", "ascending"), ("text_id", "ascending"),
-                                                       ("position", "ascending")]).combine_chunks()
-        text_ids, positions, low, high = (rows[c].to_numpy() for c in ("text_id", "position", "low", "high"))
+        rows = pa.Table.from_batches(batches).sort_by([("number", "ascending"), ("position", "ascending")]).combine_chunks()
+        numbers, positions, low, high = (rows[c].to_numpy() for c in ("number", "position", "low", "high"))
         data = text_bytes(rows["piece"].combine_chunks().cast(pa.large_binary()))[0].reshape(-1, SPAN)
         found = repeated_starts(data, low, high, keep_first)
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, first = np.nonzero(edge == 1)
         _, end = np.nonzero(edge == -1)
         start = positions[row] - REACH
-        return pa.RecordBatch.from_arrays([pa.array(text_ids[row]), pa.array(start + first),
-                                           pa.array(start + end - 1 + LENGTH)], names=["text_id", "first", "last"])
+        return pa.RecordBatch.from_arrays([pa.array(numbers[row]), pa.array(start + first),
+                                           pa.array(start + end - 1 + LENGTH)], names=["number", "first", "last"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -170,31 +162,27 @@ def _repeats(pieces: DataFrame, keep_first: bool) -> DataFrame:
             yield flush(waiting)
 
     return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(
-        search, "text_id long, first long, last long")
+        search, "number long, first long, last long")
 
 
 def _without(rows: DataFrame) -> DataFrame:
-    """``text_id, n_removed, n_spans, kept_sha256, kept`` of texts with byte ranges in ``ranges``."""
+    """``number, n_removed, n_spans, kept_sha256, kept`` of ``number, text, firsts, lasts``."""
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out = [], [], [], [], []
-        for text_id, text, ranges in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            if _text_id(text) != text_id:
-                continue
+        out = [], [], [], []
+        for text, firsts, lasts in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
             data = np.frombuffer(text.encode(), np.uint8)
-            change = np.zeros(len(data) + 1, np.int64)
-            np.add.at(change, [r["first"] for r in ranges], 1)
-            np.add.at(change, [r["last"] for r in ranges], -1)
+            change = np.bincount(firsts, minlength=len(data) + 1) - np.bincount(lasts, minlength=len(data) + 1)
             removed = np.cumsum(change[:-1]) > 0
             kept = data[~removed].tobytes()
             spans = int(removed[0]) + int((removed[1:] & ~removed[:-1]).sum())
-            for column, value in zip(out, (text_id, int(removed.sum()), spans, hashlib.sha256(kept).hexdigest(), kept)):
+            for column, value in zip(out, (int(removed.sum()), spans, hashlib.sha256(kept).hexdigest(), kept)):
                 column.append(value)
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)],
-                                          names=["text_id", "n_removed", "n_spans", "kept_sha256", "kept"])
+        kinds = [pa.int64(), pa.int64(), pa.string(), pa.binary()]
+        return pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(out, kinds))],
+                                          names=["number", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return rows.select("text_id", "text", "ranges").mapInArrow(
-        by_slice(cut), "text_id long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return rows.select("number", "text", "firsts", "lasts").mapInArrow(
+        by_slice(cut), "number long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -203,32 +191,35 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     With ``keep_first`` the earliest copy (by id, then position) stays;
     otherwise all copies go. Matches are judged on the input.
-    Columns: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
-    runs), ``kept_sha256``, and ``kept``: the remaining bytes, null where the
-    text is untouched or wholly removed as a copy. Null texts count as empty;
-    equal texts are compared once.
+    Columns: the id (a whole number), ``n_bytes``, ``n_removed``, ``n_spans``
+    (maximal removed runs), ``kept_sha256``, and ``kept``: the remaining bytes,
+    null where nothing was removed. Null texts count as empty. Rows without an
+    id are left as they are; rows with equal id and text count as one.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = checkpointed(find_anchors(rows))
-    texts = found.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-    firsts = found.select("id", "text_id", "positions", "keys").join(
-        texts.select("text_id", F.col("first_id").alias("id")), ["text_id", "id"]).dropDuplicates(["text_id"])
-    each = firsts.select("id", "text_id", F.explode(F.arrays_zip("positions", "keys")).alias("a")).select(
-        "id", "text_id", F.col("a.positions").alias("position"), F.col("a.keys").alias("key"))
-    common = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    wanted = each.join(common, "key").groupBy("id", "text_id").agg(
-        F.collect_list(F.struct("position", "key")).alias("at"))
-    chosen = checkpointed(rows.join(wanted, "id"))
-    ranges = _repeats(_surroundings(chosen), keep_first).groupBy("text_id").agg(
-        F.collect_set(F.struct("first", "last")).alias("ranges"))
-    cut = _without(chosen.select("text_id", "text").join(ranges, "text_id")).dropDuplicates(["text_id"])
-    copy = (F.col("copies") > 1) & (F.col("n_bytes") >= LENGTH)
-    if keep_first:
-        copy = copy & (F.col("id") != F.col("first_id"))
-    whole = found.select("id", "text_id", "sha256", "n_bytes").join(texts, "text_id").join(cut, "text_id", "left")
-    return whole.select(
-        F.col("id").alias(id_column), "n_bytes",
-        F.when(copy, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copy, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
-        F.when(~copy, F.col("kept")).alias("kept"))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    # Numbers texts in the order of their ids, and tells several texts with one id apart.
+    number = F.col(id_column) * 65536 + F.xxhash64(text).bitwiseAND(F.lit(65535))
+    rows = docs.select(F.col(id_column).alias("id"), number.alias("number"), text.alias("text"))
+    found = find_anchors(rows.where("number is not null")).repartition("key")
+    anchor, same = Window.partitionBy("key"), Window.partitionBy("key", "around")
+    found = (found.withColumn("turn", F.dense_rank().over(same.orderBy("number", "position")))
+             .withColumn("last_turn", F.max("turn").over(same))
+             .withColumn("differ", F.min("around").over(anchor) != F.max("around").over(anchor)))
+    # All that surrounds such an anchor occurs elsewhere too, so no text is needed to tell.
+    copied = F.col("turn") > 1 if keep_first else F.col("last_turn") > 1
+    # Of anchors with equal surroundings, one is compared with those that differ.
+    compared = F.col("differ") & (F.col("turn") == 1)
+    wanted = found.where(copied | compared).groupBy("number").agg(
+        F.collect_set(F.when(copied, F.col("position"))).alias("copied"),
+        F.collect_set(F.when(compared, F.struct("position", "key"))).alias("compared"))
+    chosen = stored(rows.drop("id").join(wanted, "number"))
+    size = F.octet_length("text").cast("long")
+    whole = chosen.select("number", F.explode("copied").alias("at"), size.alias("size")).select(
+        "number", F.greatest(F.col("at") - REACH, F.lit(0)).alias("first"), F.least(F.col("at") + LENGTH, "size").alias("last"))
+    ranges = _repeats(_surroundings(chosen), keep_first).union(whole).groupBy("number").agg(
+        F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    cut = _without(chosen.select("number", "text").join(ranges, "number")).dropDuplicates(["number"])
+    return rows.select("id", "number", size.alias("n_bytes"), F.sha2("text", 256).alias("sha256")).join(
+        cut, "number", "left").select(
+        F.col("id").alias(id_column), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept")
