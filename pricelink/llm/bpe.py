@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from pricelink.llm.texts import by_slice
 
 #: Chunks one encoder remembers before it starts afresh.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 400_000
 
 #: The word pattern of the tokenizer, and the line feed that parts chunks here.
 PIECES = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -62,9 +62,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
-        self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.size = len(self.names)
+        self.size = self.tokenizer.get_vocab_size()
         vocabulary, rules = model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" "))
                                              for m in model["merges"]]
         self.letters = {b: c for c, b in _byte_letters().items()}
@@ -195,11 +194,6 @@ class WordEncoder:
         return [self._encode_odd(text) if _SEPARATORS.search(text) else b"".join(map(get, chunks))
                 for text, chunks in zip(texts, split)]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens' own strings joined by blanks: the vocabulary names no decoder."""
-        names = self.names
-        return " ".join([names[i] for i in ids.tolist()])
-
 
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
@@ -210,6 +204,18 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@functools.lru_cache(maxsize=1)
+def token_names(path: str) -> list[str]:
+    """The string of every token, by id."""
+    tokenizer = Tokenizer.from_file(path)
+    return [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+
+
+def decode(ids: np.ndarray, names: list[str]) -> str:
+    """The tokens' own strings joined by blanks: the vocabulary names no decoder."""
+    return " ".join([names[i] for i in ids.tolist()])
+
+
 def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  vocabulary: str | None = None) -> DataFrame:
     """Each row's id and its text's ids (``ids``, packed little-endian 32-bit integers).
@@ -235,15 +241,15 @@ def token_digests(encoded: DataFrame, id_column: str = "doc_id",
     blanks) and ``decoded_sha256`` (of the decoded text in UTF-8).
     """
     def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = encoder(vocabulary_path(vocabulary))
-        decimals = _decimals(words.size)
+        names = token_names(vocabulary_path(vocabulary))
+        decimals = _decimals(len(names))
         counts, ids_hex, text_hex = [], [], []
         for packed in batch.column(1).to_pylist():
             ids = np.frombuffer(packed or b"", "<u4")
             counts.append(len(ids))
             ids_hex.append(hashlib.sha256(
                 " ".join([decimals[i] for i in ids.tolist()]).encode()).hexdigest())
-            text_hex.append(hashlib.sha256(words.decode(ids).encode()).hexdigest())
+            text_hex.append(hashlib.sha256(decode(ids, names).encode()).hexdigest())
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_hex, pa.string()),
              pa.array(text_hex, pa.string())], names=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
