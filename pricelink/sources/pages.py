@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from pricelink.functions.periods import short_month_number
 
-_TH_HEADER = (r"(?is)<th\b(?=[^>]*\bid\s*=\s*(?:\"col[0-9]*\"|'col[0-9]*'|col[0-9]*(?=[\s>/])))"
+# Tags and attribute names ignore case, attribute values don't; ``data-id`` is not ``id``.
+_TH_HEADER = (r"(?is)<th\b(?=[^>]*[\s\"'/]id\s*=\s*(?-i:\"col[0-9]*\"|'col[0-9]*'|col[0-9]*(?=[\s>/])))"
               r"[^>]*>(.*?)</th\s*>")
-_TR_ROW = (r"(?is)<tr\b(?=[^>]*\bclass\s*=\s*(?:\"(?:[^\"]*\s)?(?:odd|even)(?:\s[^\"]*)?\""
+_TR_ROW = (r"(?is)<tr\b(?=[^>]*[\s\"'/]class\s*=\s*(?-i:\"(?:[^\"]*\s)?(?:odd|even)(?:\s[^\"]*)?\""
            r"|'(?:[^']*\s)?(?:odd|even)(?:\s[^']*)?'|(?:odd|even)(?=[\s>/])))[^>]*>"
            r"(.*?)(?=</tr\s*>|<tr\b|</tbody\s*>|</table\s*>)")
 _FIRST_TH = r"(?is)<th\b[^>]*>(.*?)</th\s*>"

@@ -93,14 +93,14 @@ def _call(transport, attempts: int, backoff: float, *args):
     raise AssertionError("unreachable")
 
 
-def _pages_of(transport, page_size: int, max_pages: int, attempts: int, backoff: float):
+def _pages_of(transport, page_size: int, attempts: int, backoff: float):
     def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buffered: list[dict] = []
         for batch in batches:
             for req in batch.itertuples(index=False):
                 ids = None if req.ids is None else list(req.ids)
-                offset = 0
-                for _ in range(max_pages + 1):
+                offset, last = 0, None
+                while True:
                     status, body = _call(transport, attempts, backoff, req.entity, ids,
                                          page_size, offset)
                     if status != 200:
@@ -111,6 +111,10 @@ def _pages_of(transport, page_size: int, max_pages: int, attempts: int, backoff:
                         raise RemoteError(f"no record list in the answer for {req.entity}")
                     if not items:
                         break
+                    if items == last:
+                        raise RemoteError(f"the same page again for {req.entity} chunk "
+                                          f"{req.chunk_no} at offset {offset}")
+                    last = items
                     ids_seen = [json.loads(x).get("id") if x.startswith("{") else None
                                 for x in items]
                     buffered.append({
@@ -122,16 +126,13 @@ def _pages_of(transport, page_size: int, max_pages: int, attempts: int, backoff:
                         yield pd.DataFrame(buffered)
                         buffered = []
                     offset += page_size
-                else:
-                    raise RemoteError(f"more than {max_pages} pages for {req.entity} "
-                                      f"chunk {req.chunk_no}")
         if buffered:
             yield pd.DataFrame(buffered)
     return pages
 
 
 def fetch_paginated(requests: DataFrame, transport: Callable, page_size: int,
-                    max_pages: int = 100_000, tasks: int | None = None,
+                    tasks: int | None = None,
                     attempts: int = 3, backoff: float = 0.5) -> DataFrame:
     """Page through the service for every request until an empty page.
 
@@ -139,11 +140,12 @@ def fetch_paginated(requests: DataFrame, transport: Callable, page_size: int,
     ``ids`` (null for an unfiltered request). Offsets are 0, ``page_size``,
     ``2 * page_size``, ...; a short page does not stop paging, only an
     empty one does. Every non-empty page is one output row. A non-200
-    answer, or one without the record list, fails the run; so does a
-    request that would need more than ``max_pages`` pages.
+    answer, or one without the record list, fails the run; so does a service
+    that gives the same page twice in a row. The requests are spread over
+    ``tasks`` tasks, by default as many as a shuffle has.
     """
-    spread = requests.repartition(tasks) if tasks else requests
-    return spread.mapInPandas(_pages_of(transport, page_size, max_pages, attempts, backoff),
+    tasks = tasks or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(tasks).mapInPandas(_pages_of(transport, page_size, attempts, backoff),
                               PAGE_SCHEMA)
 
 

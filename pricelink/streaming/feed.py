@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +32,11 @@ from pricelink.sources.tables import table_path
 
 def feed_stream(spark: SparkSession, root: str, name: str = "change_messages",
                 max_files: int | None = None) -> DataFrame:
-    """The stored change feed of a table folder, read as a file stream."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    """The stored change feed, one file or a folder of part files, read as a file stream."""
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    # Only as a pattern may a stream's path name a single file as well as a folder.
+    return folder_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
@@ -54,11 +54,14 @@ def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; any other failure to read it is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 class FeedJob:

@@ -216,3 +216,12 @@ def test_ingest_pages_brute_force(spark, scale):
            for r in feeds.ingest_index_pages(spark, root).collect()]
     norm = lambda xs: sorted(((m, p, None if v is None else float(v), f) for m, p, v, f in xs), key=repr)
     assert norm(got) == norm(want)
+
+
+def test_only_exact_attributes_mark_headers_and_rows(spark):
+    html = ('<table><tr class="head"><th data-id="col1">Bad</th><th id="COL2">Bad</th><th id="col1">Jan</th></tr>'
+            '<tr data-class="odd"><th>2023</th><td>1.0</td></tr><tr class="ODD"><th>2024</th><td>2.0</td></tr>'
+            '<tr class="odd"><th>2025</th><td>3.0</td></tr></table>')
+    pages = spark.createDataFrame([(1, "X", html)], "page_id long, mnemonic string, html string")
+    rows = [r.asDict() for r in pg.year_month_cells(pages).collect()]
+    assert len(rows) == 1 and "2025" in map(str, rows[0].values())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelink.functions import formula as fx
 from pricelink.operators import formulas as fo
+from pricelink.operators import pricing
 from pricelink.plans import formulas as jobs
 from pricelink.plans.index_series import CLEAN_BASE_PRICES_SQL
 from pricelink.sources.tables import table_path
@@ -247,3 +248,9 @@ def test_standardize_material_prices_brute_force(spark, root):
     assert len(got) == len(want)
     for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
         assert g[:3] == w[:3] and math.isclose(g[3], w[3]) and math.isclose(g[4], w[4], rel_tol=1e-9), (g, w)
+
+
+def test_a_value_in_the_next_column_is_another_contract(spark):
+    rows = spark.createDataFrame([("M", "2", None), ("M", None, "2")],
+                                 "material_nbr string, input1_avg_months string, input1_delay_months string")
+    assert pricing.contracts(rows).select("contract_id").distinct().count() == 2

@@ -118,3 +118,12 @@ def test_registered_stream_jobs(spark, root):
     assert _rows(streams.resume_change_feed(spark, root), ["entity", "business_unit", "id"]) == pending
     archived = streams.archive_change_feed(spark, root)
     assert archived.count() == read_table(spark, root, "change_messages").count()
+
+
+def test_feed_stored_as_part_files_is_read_whole(spark, root, tmp_path):
+    messages = read_table(spark, root, "change_messages").limit(300)
+    messages.repartition(3).write.parquet(str(tmp_path / "change_messages.parquet"))
+    query = (feed.feed_stream(spark, str(tmp_path)).writeStream.format("memory").queryName("part_files")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("part_files").count() == 300
