@@ -1,4 +1,4 @@
-"""Contract formulas: validation and compilation to native Spark Columns.
+"""Contract formulas: validation and evaluation with Python's arithmetic.
 
 A formula is text over the operands ``input1..5``, ``input1baseprice..
 input5baseprice``, ``constant1..6`` and ``baseprice``. It is read
@@ -7,18 +7,22 @@ lower-cased with surrounding white space removed, parsed with Python's
 operands, parentheses, ``+ - * / // % **``, unary signs, comparisons (chained
 as in Python), ``and``/``or``/``not``, ``a if c else b`` and calls of
 ``min``/``max`` (two or more arguments), ``abs`` (one), ``round`` (one or
-two) and ``pow`` (two). The text is never evaluated as code.
-
-A valid formula compiles to a pair of Columns: its value and whether Python
-would have raised (division or modulo by zero, overflow in ``**``, a bad
-``round`` argument). Short-circuit operators and ``if``/``else`` only raise
-for the branch Python would evaluate. Formulas that differ only in their
-numeric literals share one compiled shape; the literals become parameters.
+two) and ``pow`` (two).
+
+A valid formula becomes a short program for a stack of numbers, plain data that
+is stored beside the text and run by ``run_program`` with built-in functions.
+Null on the stack means that Python would have raised (division or modulo by
+zero, overflow in ``**``, a bad ``round`` argument); short-circuit operators and
+``if``/``else`` pass it on only from the branch Python would evaluate. Parts
+without operands are computed once, by Python, when the program is made. A text
+nested too deeply for Python's own parser is invalid.
 """
 
 from __future__ import annotations
 
 import ast
+import math
+import operator
 import re
 from dataclasses import dataclass
 
@@ -29,323 +33,274 @@ from pyspark.sql import functions as F
 OPERANDS = ([f"input{n}" for n in range(1, 6)] + [f"input{n}baseprice" for n in range(1, 6)]
             + [f"constant{n}" for n in range(1, 7)] + ["baseprice"])
 FUNCTIONS = {"min": (2, None), "max": (2, None), "abs": (1, 1), "round": (1, 2), "pow": (2, 2)}
-DECIMAL = re.compile(r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-_BINOPS = (ast.Add, ast.Sub, ast.Mult, ast.Div, ast.FloorDiv, ast.Mod, ast.Pow)
-_CMPOPS = (ast.Lt, ast.LtE, ast.Gt, ast.GtE, ast.Eq, ast.NotEq)
-_SPLIT = 134217729.0  # 2**27 + 1, splits a double into two halves exactly
-
-
-def normalize(text: str | None) -> str | None:
-    return None if text is None else text.lower().strip()
+DECIMAL = re.compile(r"([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+BINARY = {ast.Add: "+", ast.Sub: "-", ast.Mult: "*", ast.Div: "/", ast.FloorDiv: "//",
+          ast.Mod: "%", ast.Pow: "pow"}
+UNARY = {ast.UAdd: "plus", ast.USub: "negate", ast.Not: "not"}
+COMPARISONS = {ast.Lt: "<", ast.LtE: "<=", ast.Gt: ">", ast.GtE: ">=", ast.Eq: "==", ast.NotEq: "!="}
+# Whole-number powers longer than this many bits count as an overflow. A price
+# has at most 1,024; the margin leaves room for dividing large powers.
+POWER_BITS = 100_000
+PROGRAM_TYPE = "array<struct<op:string, takes:int, arg:double>>"
 
 
 class _Invalid(Exception):
     pass
 
 
-def _check(node: ast.AST, src: str, used: set[str]) -> None:
-    if isinstance(node, ast.Expression):
-        _check(node.body, src, used)
-    elif isinstance(node, ast.Constant):
-        segment = ast.get_source_segment(src, node)
-        if isinstance(node.value, bool) or not isinstance(node.value, (int, float)) \
-                or segment is None or not DECIMAL.match(segment):
-            raise _Invalid()
-    elif isinstance(node, ast.Name):
-        if node.id not in OPERANDS:
-            raise _Invalid()
-        used.add(node.id)
-    elif isinstance(node, ast.BinOp):
-        if not isinstance(node.op, _BINOPS):
-            raise _Invalid()
-        _check(node.left, src, used)
-        _check(node.right, src, used)
-    elif isinstance(node, ast.UnaryOp):
-        if not isinstance(node.op, (ast.UAdd, ast.USub, ast.Not)):
-            raise _Invalid()
-        _check(node.operand, src, used)
-    elif isinstance(node, ast.BoolOp):
-        for v in node.values:
-            _check(v, src, used)
-    elif isinstance(node, ast.Compare):
-        if not all(isinstance(op, _CMPOPS) for op in node.ops):
-            raise _Invalid()
-        _check(node.left, src, used)
-        for c in node.comparators:
-            _check(c, src, used)
-    elif isinstance(node, ast.IfExp):
-        for part in (node.test, node.body, node.orelse):
-            _check(part, src, used)
-    elif isinstance(node, ast.Call):
-        if not isinstance(node.func, ast.Name) or node.func.id not in FUNCTIONS or node.keywords \
-                or any(isinstance(a, ast.Starred) for a in node.args):
-            raise _Invalid()
-        lo, hi = FUNCTIONS[node.func.id]
-        if len(node.args) < lo or (hi is not None and len(node.args) > hi):
-            raise _Invalid()
-        for a in node.args:
-            _check(a, src, used)
-    else:
-        raise _Invalid()
+# --- parts without operands, in Python's own numbers ---------------------------
 
+def _power(base, exponent):
+    if isinstance(base, int) and isinstance(exponent, int) \
+            and abs(base) > 1 and base.bit_length() * exponent > POWER_BITS:
+        raise OverflowError("power too large for a price")
+    return base ** exponent
 
-@dataclass(frozen=True)
-class Checked:
-    valid: bool
-    operands: tuple[str, ...]
-    tree: ast.Expression | None = None
 
+def _round(value, digits=None):
+    # Python would build 10**-digits first, however large.
+    if isinstance(value, int) and isinstance(digits, int) and -digits > value.bit_length():
+        return 0
+    return round(value, digits)
 
-def check(text: str | None) -> Checked:
-    """Validate one formula text; lists the operands it uses when valid."""
-    src = normalize(text)
-    if not src or not src.isascii():
-        return Checked(False, ())
-    try:
-        tree = ast.parse(src, mode="eval")
-        used: set[str] = set()
-        _check(tree, src, used)
-    except (SyntaxError, ValueError, _Invalid, RecursionError):
-        return Checked(False, ())
-    return Checked(True, tuple(sorted(used)), tree)
 
+_STRICT = {"+": operator.add, "-": operator.sub, "*": operator.mul, "/": operator.truediv,
+           "//": operator.floordiv, "%": operator.mod, "pow": _power, "plus": operator.pos,
+           "negate": operator.neg, "not": operator.not_, "abs": abs, "round": _round,
+           "min": min, "max": max}
+_COMPARE = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge,
+            "==": operator.eq, "!=": operator.ne}
 
-# --- shapes: formulas that differ only in their numeric literals ------------
 
-def shape_of(tree: ast.Expression) -> tuple[str, list[float], ast.Expression]:
-    """A key shared by formulas of equal structure, with their literals.
+def _constant(op: str, args: list):
+    """The value of ``op`` on Python numbers; None where Python would have raised."""
+    if op == "if":
+        test, body, other = args
+        return None if test is None else body if test else other
+    if op in ("and", "or"):
+        left, right = args
+        return None if left is None else right if bool(left) == (op == "and") else left
+    if op in _COMPARE and not args[0]:
+        return args[0]
+    if any(a is None for a in args):
+        return None
+    try:
+        return _COMPARE[op](*args[1:]) if op in _COMPARE else _STRICT[op](*args)
+    except (ArithmeticError, ValueError, TypeError, MemoryError):
+        return None
 
-    Returns the key, the literal values in order, and the tree with each
-    literal replaced by a parameter ``_p<i>``. The digit count of ``round``
-    stays a literal, since it must be known when compiling.
-    """
-    values: list[float] = []
-    ints: list[bool] = []
 
-    class Lift(ast.NodeTransformer):
-        def visit_Call(self, node):
-            if isinstance(node.func, ast.Name) and node.func.id == "round" and len(node.args) == 2:
-                node.args[0] = self.visit(node.args[0])
-                return node
-            return self.generic_visit(node)
+def _as_double(value) -> float | None:
+    try:
+        return float(value)
+    except (OverflowError, TypeError):
+        return None
+
+
+# --- from text to program --------------------------------------------------------
+
+class _Program:
+    """Steps so far, and for each value on the stack its first step and known value."""
+
+    def __init__(self):
+        self.steps: list[tuple[str, int, float | None]] = []
+        self.stack: list[tuple[int, bool, object]] = []
+
+    def constant(self, value) -> None:
+        self.stack.append((len(self.steps), True, value))
+        self.steps.append(("constant", 0, _as_double(value)))
+
+    def operand(self, name: str) -> None:
+        self.stack.append((len(self.steps), False, None))
+        self.steps.append(("operand", 0, float(OPERANDS.index(name))))
+
+    def apply(self, op: str, takes: int, keep: bool = False) -> None:
+        """``op`` on the last ``takes`` values; ``keep`` leaves the last one on the stack too."""
+        args = self.stack[-takes:]
+        del self.stack[-takes:]
+        start = args[0][0]
+        if all(known for _, known, _ in args):
+            del self.steps[start:]
+            self.constant(_constant(op, [v for _, _, v in args]))
+            if keep:
+                self.constant(args[-1][2])
+            return
+        arg = 1.0 if keep else None
+        if op == "round" and takes == 2:
+            _, known, digits = args[1]
+            arg = float(max(-400, min(400, digits))) if known and isinstance(digits, int) else None
+        self.steps.append((op, takes, arg))
+        self.stack += [(start, False, None)] * (1 + keep)
+
+
+def _parts(node: ast.AST, literals: list[str]) -> list:
+    """What to do for ``node``, in order: subtrees to visit and calls on the program."""
+    if isinstance(node, ast.Constant):
+        text = literals[node.lineno - 1][node.col_offset:node.end_col_offset]
+        if type(node.value) in (int, float) and DECIMAL.fullmatch(text):
+            return [("constant", node.value)]
+    elif isinstance(node, ast.Name) and node.id in OPERANDS:
+        return [("operand", node.id)]
+    elif isinstance(node, ast.BinOp) and type(node.op) in BINARY:
+        return [node.left, node.right, ("apply", BINARY[type(node.op)], 2)]
+    elif isinstance(node, ast.UnaryOp) and type(node.op) in UNARY:
+        return [node.operand, ("apply", UNARY[type(node.op)], 1)]
+    elif isinstance(node, ast.BoolOp):
+        step = ("apply", "and" if isinstance(node.op, ast.And) else "or", 2)
+        return [node.values[0], *[part for v in node.values[1:] for part in (v, step)]]
+    elif isinstance(node, ast.IfExp):
+        return [node.test, node.body, node.orelse, ("apply", "if", 3)]
+    elif isinstance(node, ast.Compare) and all(type(op) in COMPARISONS for op in node.ops):
+        # The outcome so far lies below the two values that are compared next.
+        parts = [("constant", True), node.left]
+        for i, (op, right) in enumerate(zip(node.ops, node.comparators), 1):
+            parts += [right, ("apply", COMPARISONS[type(op)], 3, i < len(node.ops))]
+        return parts
+    elif isinstance(node, ast.Call) and isinstance(node.func, ast.Name) \
+            and node.func.id in FUNCTIONS and not node.keywords:
+        name, n = node.func.id, len(node.args)
+        least, most = FUNCTIONS[name]
+        if n >= least and (most is None or n <= most):
+            if name in ("min", "max"):
+                return [node.args[0], *[p for a in node.args[1:] for p in (a, ("apply", name, 2))]]
+            return [*node.args, ("apply", name, n)]
+    raise _Invalid()
 
-        def visit_Constant(self, node):
-            values.append(float(node.value))
-            ints.append(isinstance(node.value, int))
-            return ast.Name(id=f"_p{len(values) - 1}", ctx=ast.Load())
 
-    lifted = Lift().visit(ast.parse(ast.unparse(tree), mode="eval"))
-    return ast.dump(lifted) + repr(ints), values, lifted
+@dataclass(frozen=True)
+class Checked:
+    """A formula's validity, the operands it names, and its program."""
+    valid: bool
+    operands: tuple[str, ...] = ()
+    program: tuple[tuple[str, int, float | None], ...] = ()
 
 
-# --- compilation -------------------------------------------------------------
+def check(text: str | None) -> Checked:
+    """Validate one formula text; a valid one comes with its operands and program."""
+    src = (text or "").lower().strip()
+    if not src or not src.isascii():
+        return Checked(False)
+    literals = re.split(r"\r\n|\r|\n", src)
+    program, operands = _Program(), set()
+    try:
+        todo = [ast.parse(src, mode="eval").body]
+        while todo:
+            part = todo.pop()
+            if isinstance(part, ast.AST):
+                todo += reversed(_parts(part, literals))
+            else:
+                getattr(program, part[0])(*part[1:])
+                if part[0] == "operand":
+                    operands.add(part[1])
+    except (SyntaxError, ValueError, RecursionError, MemoryError, _Invalid):
+        return Checked(False)
+    return Checked(True, tuple(sorted(operands)), tuple(program.steps))
+
+
+# --- running a program -------------------------------------------------------------
 
-@dataclass
-class _Expr:
-    value: Column
-    error: Column
-    static: float | None = None  # the value when it is a known integer literal
+def _floor(x: Column) -> Column:
+    """``floor`` as a double; doubles of magnitude 2**52 or more are already whole."""
+    return F.when(F.abs(x) < F.lit(2.0 ** 52), F.floor(x).cast("double")).otherwise(x)
 
 
-def _truthy(c: Column) -> Column:
-    return c != F.lit(0.0)
+def _finite(x: Column) -> Column:
+    return ~F.isnan(x) & (F.abs(x) < math.inf)
 
 
 def _two_product(a: Column, b: Column) -> tuple[Column, Column]:
     """``a * b`` as a double plus its exact rounding error (Dekker)."""
-    def split(x: Column):
-        c = F.lit(_SPLIT) * x
-        hi = c - (c - x)
-        return hi, x - hi
+    def halves(x: Column):
+        c = F.lit(134217729.0) * x  # 2**27 + 1 splits a double into two exact halves
+        high = c - (c - x)
+        return high, x - high
     p = a * b
-    ah, al = split(a)
-    bh, bl = split(b)
-    err = ((ah * bh - p) + ah * bl + al * bh) + al * bl
-    return p, err
+    (ah, al), (bh, bl) = halves(a), halves(b)
+    return p, ((ah * bh - p) + ah * bl + al * bh) + al * bl
 
 
-def _floor(x: Column) -> Column:
-    """``floor`` of a double as a double, exact at any magnitude.
+def _round_half_even(x: Column, digits: Column) -> Column:
+    """Python's ``round(x, digits)``: ties to even on the exact binary value.
 
-    Doubles of magnitude 2**52 or more are already whole.
+    Beyond 22 digits, where the power of ten is no exact double, the shortest
+    decimal form of ``x`` is rounded instead.
     """
-    return F.when(F.abs(x) < F.lit(2.0 ** 52), F.floor(x).cast("double")).otherwise(x)
+    unit = F.pow(F.lit(10.0), F.abs(digits))
 
+    def nearest(whole: Column, side: Column) -> Column:
+        up = (side > 0) | ((side == 0) & (whole % 2 != 0))
+        return whole + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))
 
-def _odd(k: Column) -> Column:
-    return k % F.lit(2.0) != 0
+    p, error = _two_product(x, unit)
+    k = _floor(p)
+    right = F.when(F.abs(p) >= F.lit(2.0 ** 52), x).otherwise(nearest(k, ((p - k) - 0.5) + error) / unit)
+    whole = _floor(x / unit)
+    middle, error = _two_product(whole + 0.5, unit)
+    left = nearest(whole, (x - middle) - error) * unit
+    text = F.call_function("format_string", F.concat(F.lit("%."), digits.cast("int").cast("string"),
+                                                     F.lit("f")), x)
+    return (F.when(digits.isNull(), F.lit(None).cast("double")).when(~_finite(x), x)
+            .when(digits > 22, text.cast("double")).when(digits >= 0, right)
+            .when(digits >= -22, left).otherwise(F.lit(0.0) * x))
 
 
-def _round_half_even(x: Column, digits: int) -> Column:
-    """Python's ``round(x, digits)``: ties to even on the exact binary value.
+def _floor_divide(a: Column, b: Column) -> Column:
+    quotient = (a - _modulo(a, b)) / b
+    whole = _floor(quotient)
+    return F.when(quotient - whole > 0.5, whole + 1).otherwise(whole)
 
-    ``x * 10**digits`` is split into its rounded product and exact error
-    (Dekker); the error decides cases that look like ties in floating point.
-    """
-    if digits > 22:
-        return x
-    if digits >= 0:
-        scale = F.lit(float(10 ** digits))
-        p, e = _two_product(x, scale)
-        k = F.floor(p).cast("double")
-        side = ((p - k) - F.lit(0.5)) + e
-        step = F.when((side > 0) | ((side == 0) & _odd(k)), F.lit(1.0)).otherwise(F.lit(0.0))
-        return F.when(F.abs(p) >= F.lit(2.0 ** 52), x).otherwise((k + step) / scale)
-    unit = F.lit(float(10 ** (-digits)))
-    k = _floor(x / unit)
-    mp, me = _two_product(k + 0.5, unit)
-    side = (x - mp) - me
-    step = F.when((side > 0) | ((side == 0) & _odd(k)), F.lit(1.0)).otherwise(F.lit(0.0))
-    return (k + step) * unit
-
-
-def _py_mod(a: Column, b: Column) -> Column:
+
+def _modulo(a: Column, b: Column) -> Column:
     m = a % b
     return F.when((m != 0) & ((b < 0) != (m < 0)), m + b).otherwise(m)
 
 
-def _py_floordiv(a: Column, b: Column) -> Column:
-    m = a % b
-    div = (a - m) / b
-    div = F.when((m != 0) & ((b < 0) != (m < 0)), div - 1).otherwise(div)
-    fl = _floor(div)
-    return F.when(div == 0, F.lit(0.0) * (a / b)).otherwise(
-        F.when(div - fl > 0.5, fl + 1).otherwise(fl))
-
-
-def _compare(op: ast.cmpop, a: Column, b: Column) -> Column:
-    nan = F.isnan(a) | F.isnan(b)
-    if isinstance(op, ast.NotEq):
-        return nan | (a != b)
-    result = {ast.Lt: a < b, ast.LtE: a <= b, ast.Gt: a > b, ast.GtE: a >= b,
-              ast.Eq: a == b}[type(op)]
-    return ~nan & result
-
-
-def _bool(c: Column) -> Column:
-    return F.when(c, F.lit(1.0)).otherwise(F.lit(0.0))
-
-
-class _Compiler:
-    def __init__(self, operand, param):
-        self.operand = operand
-        self.param = param
-
-    def build(self, node: ast.AST) -> _Expr:
-        method = getattr(self, "_" + type(node).__name__)
-        return method(node)
-
-    def _Expression(self, node):
-        return self.build(node.body)
-
-    def _Name(self, node):
-        if node.id.startswith("_p"):
-            index = int(node.id[2:])
-            value, static = self.param(index)
-            return _Expr(value, F.lit(False), static)
-        return _Expr(self.operand(node.id), F.lit(False))
-
-    def _Constant(self, node):
-        v = float(node.value)
-        return _Expr(F.lit(v), F.lit(False), v if isinstance(node.value, int) else None)
-
-    def _UnaryOp(self, node):
-        x = self.build(node.operand)
-        if isinstance(node.op, ast.Not):
-            return _Expr(_bool(~_truthy(x.value)), x.error)
-        if isinstance(node.op, ast.USub):
-            return _Expr(-x.value, x.error, None if x.static is None else -x.static)
-        return _Expr(x.value, x.error, x.static)
-
-    def _BinOp(self, node):
-        a, b = self.build(node.left), self.build(node.right)
-        err = a.error | b.error
-        op = node.op
-        if isinstance(op, ast.Add):
-            return _Expr(a.value + b.value, err)
-        if isinstance(op, ast.Sub):
-            return _Expr(a.value - b.value, err)
-        if isinstance(op, ast.Mult):
-            return _Expr(a.value * b.value, err)
-        zero = b.value == 0
-        if isinstance(op, ast.Div):
-            return _Expr(F.when(~zero, a.value / b.value), err | zero)
-        if isinstance(op, ast.FloorDiv):
-            return _Expr(F.when(~zero, _py_floordiv(a.value, b.value)), err | zero)
-        if isinstance(op, ast.Mod):
-            return _Expr(F.when(~zero, _py_mod(a.value, b.value)), err | zero)
-        return self._power(a, b)
-
-    def _power(self, a: _Expr, b: _Expr) -> _Expr:
-        value = F.pow(a.value, b.value)
-        zero_to_negative = (a.value == 0) & (b.value < 0)
-        finite_in = ~F.isnan(a.value) & ~F.isnan(b.value) & (F.abs(a.value) < float("inf")) \
-            & (F.abs(b.value) < float("inf"))
-        overflow = finite_in & (F.abs(value) == float("inf"))
-        return _Expr(value, a.error | b.error | zero_to_negative | overflow)
-
-    def _BoolOp(self, node):
-        parts = [self.build(v) for v in node.values]
-        value, error = parts[-1].value, parts[-1].error
-        for part in reversed(parts[:-1]):
-            stop = _truthy(part.value) if isinstance(node.op, ast.Or) else ~_truthy(part.value)
-            value = F.when(stop, part.value).otherwise(value)
-            error = part.error | (~stop & error)
-        return _Expr(value, error)
-
-    def _Compare(self, node):
-        operands = [self.build(node.left)] + [self.build(c) for c in node.comparators]
-        result, error = F.lit(True), F.lit(False)
-        reached = F.lit(True)
-        for i, op in enumerate(node.ops):
-            left, right = operands[i], operands[i + 1]
-            if i == 0:
-                error = error | left.error
-            error = error | (reached & right.error)
-            step = _compare(op, left.value, right.value)
-            result = result & step
-            reached = reached & step
-        return _Expr(_bool(result), error)
-
-    def _IfExp(self, node):
-        test, body, other = self.build(node.test), self.build(node.body), self.build(node.orelse)
-        cond = _truthy(test.value)
-        return _Expr(F.when(cond, body.value).otherwise(other.value),
-                     test.error | F.when(cond, body.error).otherwise(other.error))
-
-    def _Call(self, node):
-        name = node.func.id
-        args = [self.build(a) for a in node.args]
-        error = args[0].error
-        for a in args[1:]:
-            error = error | a.error
-        if name == "abs":
-            return _Expr(F.abs(args[0].value), error)
-        if name == "pow":
-            return self._power(args[0], args[1])
-        if name in ("min", "max"):
-            pick = F.least if name == "min" else F.greatest
-            return _Expr(pick(*[a.value for a in args]), error)
-        x = args[0].value
-        finite = ~F.isnan(x) & (F.abs(x) < float("inf"))
-        if len(args) == 1:
-            return _Expr(F.bround(x, 0), error | ~finite)
-        digits = args[1].static
-        if digits is None or digits != int(digits):
-            return _Expr(F.lit(None).cast("double"), F.lit(True))
-        return _Expr(F.when(finite, _round_half_even(x, int(digits))).otherwise(x), error)
-
-
-def compile_tree(tree: ast.AST, operand, param=None) -> tuple[Column, Column]:
-    """``(value, error)`` Columns of a checked formula tree.
-
-    ``operand(name)`` gives the Column of an operand; ``param(i)`` gives the
-    Column of lifted literal ``i`` and its value when known statically.
+def _pow(a: Column, b: Column) -> Column:
+    value = F.pow(a, b)
+    complex_result = F.isnan(value) & ~F.isnan(a) & ~F.isnan(b)
+    overflow = _finite(a) & _finite(b) & (F.abs(value) == math.inf)
+    return F.when(a == 1, a).when(~complex_result & ~overflow, value)
+
+
+def _number(condition: Column) -> Column:
+    return condition.cast("double")
+
+
+def _apply(step: Column, stack: Column, operands: Column) -> Column:
+    """The value that ``step`` puts on the stack."""
+    a, b, c = [F.get(stack, F.size(stack) - n) for n in (3, 2, 1)]
+    known = ~F.isnan(b) & ~F.isnan(c)  # NaN compares as unequal, as in Python
+    compared = {"<": known & (b < c), "<=": known & (b <= c), ">": known & (b > c),
+                ">=": known & (b >= c), "==": known & (b == c), "!=": ~known | (b != c)}
+    values = {
+        "operand": F.get(operands, step["arg"].cast("int")), "constant": step["arg"],
+        "+": b + c, "-": b - c, "*": b * c, "/": F.when(c != 0, b / c),
+        "//": F.when(c != 0, _floor_divide(b, c)), "%": F.when(c != 0, _modulo(b, c)),
+        "negate": -c, "plus": c, "abs": F.abs(c), "not": _number(c == 0), "pow": _pow(b, c),
+        "min": F.when(b.isNull() | c.isNull(), F.lit(None)).when(compared[">"], c).otherwise(b),
+        "max": F.when(b.isNull() | c.isNull(), F.lit(None)).when(compared["<"], c).otherwise(b),
+        "and": F.when(b != 0, c).otherwise(b), "or": F.when(b == 0, c).otherwise(b),
+        "if": F.when(a.isNull(), a).when(a != 0, b).otherwise(c),
+        "round": F.when(step["takes"] == 2, _round_half_even(b, step["arg"]))
+                  .when(_finite(c), F.rint(c)),
+        **{op: F.when(a != 0, _number(test)).otherwise(a) for op, test in compared.items()}}
+    result = F.when(F.lit(False), F.lit(None).cast("double"))
+    for op, value in values.items():
+        result = result.when(step["op"] == op, value)
+    return result
+
+
+def run_program(program: Column, operands: Column) -> Column:
+    """The price a program gives: null on an error or a result that is not finite.
+
+    ``operands`` is an array of doubles in the order of ``OPERANDS``, without nulls.
     """
-    expr = _Compiler(operand, param or (lambda i: (F.lit(None), None))).build(tree)
-    return expr.value, expr.error
-
-
-def finite_result(value: Column, error: Column) -> Column:
-    """The formula's price: null on an error or a result that is not finite."""
-    return F.when(~error & ~F.isnan(value) & (F.abs(value) < float("inf")), value)
+    def step(stack: Column, s: Column) -> Column:
+        last = F.get(stack, F.size(stack) - 1)
+        kept = F.when((s["takes"] == 3) & (s["arg"] == 1), F.array(last)).otherwise(
+            F.array().cast("array<double>"))
+        return F.concat(F.slice(stack, F.lit(1), F.size(stack) - s["takes"]),
+                        F.array(_apply(s, stack, operands)), kept)
+
+    result = F.aggregate(program, F.array().cast("array<double>"), step, lambda stack: F.get(stack, 0))
+    return F.transform(F.array(result), lambda v: F.when(_finite(v), v))[0]

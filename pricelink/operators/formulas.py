@@ -1,41 +1,47 @@
 """Formula validation, evaluation and the configuration checks built on them.
 
-Validation runs as a vectorised Python helper over the distinct formula texts,
-on the executors. Evaluation needs the formulas at planning time: the
-distinct texts of the configuration (not of the priced rows) are gathered,
-grouped into shapes that differ only in their literals, and each shape is
-compiled once into native Column expressions. Rows pick their shape through
-a join on the formula text, so no Python runs per priced row.
+Each distinct text is checked and turned into a small program once, on the
+executors. Rows meet their program in a join and run it with built-in functions,
+so the plan does not depend on the formulas, and no Python runs per priced row.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from pricelink.functions import formula as fx
 from pricelink.operators.base_prices import nan_to_null
 from pricelink.operators.contracts import N_INPUTS, window_setting
-from pricelink.operators.lookups import broadcast_if_small
-
-# Most distinct formula texts one plan compiles. The texts come from the
-# configuration, so the bound is on what people write, not on the data.
-MAX_FORMULAS_PER_PLAN = 5000
 
 
 def _check_texts_batch(texts: pd.Series) -> pd.DataFrame:
     checked = [fx.check(t) for t in texts]
-    return pd.DataFrame({"valid": [c.valid for c in checked],
-                         "operands": [list(c.operands) for c in checked]})
+    return pd.DataFrame({
+        "valid": [c.valid for c in checked], "operands": [list(c.operands) for c in checked],
+        "program": [[dict(zip(("op", "takes", "arg"), step)) for step in c.program] for c in checked]})
 
 
 def _check_texts(col: str) -> Column:
-    udf = pandas_udf(_check_texts_batch, "struct<valid:boolean, operands:array<string>>")
+    udf = pandas_udf(_check_texts_batch,
+                     f"struct<valid:boolean, operands:array<string>, program:{fx.PROGRAM_TYPE}>")
     return udf(col)
 
 
+def formula_programs(formulas: DataFrame) -> DataFrame:
+    """The program and operands of each distinct valid formula text.
+
+    The table is checkpointed when it is first used, so a lost executor does not
+    make later steps compile again.
+    """
+    texts = formulas.select("formula").filter(F.col("formula").isNotNull()).distinct()
+    checked = texts.withColumn("c", _check_texts("formula")).filter("c.valid")
+    return checked.select(F.col("formula").alias("formula_text"), F.col("c.program").alias("program"),
+                          F.col("c.operands").alias("formula_operands")).checkpoint(eager=False)
+
+
 def validate_formula_syntax(formulas: DataFrame) -> DataFrame:
     """One row per distinct non-null formula text: validity, issue, operands."""
     texts = formulas.select("formula").filter(F.col("formula").isNotNull()).distinct()
@@ -46,67 +52,18 @@ def validate_formula_syntax(formulas: DataFrame) -> DataFrame:
         F.col("c.operands").alias("operands"))
 
 
-def formula_shapes(spark: SparkSession, formulas: DataFrame, column: str = "formula"):
-    """Compile plan for the distinct formula texts of a configuration.
-
-    Returns a DataFrame mapping each valid text to ``(shape_id, params)`` and
-    the list of shape trees indexed by ``shape_id``.
-    """
-    texts = [r[0] for r in formulas.select(column).filter(F.col(column).isNotNull())
-             .distinct().limit(MAX_FORMULAS_PER_PLAN + 1).collect()]
-    if len(texts) > MAX_FORMULAS_PER_PLAN:
-        raise ValueError(f"more than {MAX_FORMULAS_PER_PLAN} distinct formulas in one plan")
-    shapes: dict[str, int] = {}
-    trees = []
-    rows = []
-    for text in texts:
-        checked = fx.check(text)
-        if not checked.valid:
-            continue
-        key, params, lifted = fx.shape_of(checked.tree)
-        if key not in shapes:
-            shapes[key] = len(trees)
-            trees.append(lifted)
-        rows.append((text, shapes[key], params, list(checked.operands)))
-    schema = "formula_text string, shape_id int, params array<double>, formula_operands array<string>"
-    mapping = spark.createDataFrame(rows, schema)
-    return mapping, trees
-
-
-def evaluate(df: DataFrame, mapping: DataFrame, trees: list, formula_col: str,
-             operands: dict[str, Column]) -> DataFrame:
-    """Adds ``valid``, ``price`` and ``formula_operands`` by evaluating each row's formula.
+def evaluate(df: DataFrame, programs: DataFrame, operands: dict[str, Column]) -> DataFrame:
+    """Adds ``valid``, ``price`` and ``formula_operands`` by evaluating each row's ``formula``.
 
     ``operands`` maps each lower-case operand name to its Column. Invalid or
     missing formulas, errors Python would raise, and results that are not
     finite give a null price; the job itself never fails on a formula.
     """
-    m = broadcast_if_small(mapping)
-    joined = df.join(m, df[formula_col] == m["formula_text"], "left").drop("formula_text")
-
-    def operand(name):
-        return operands[name]
-
-    def param(i):
-        return F.get(F.col("params"), i), None
-
-    # Each shape is computed in its own column, unconditionally, so common
-    # subexpressions are shared and each generated method stays small; the
-    # expressions never raise, so a row's other shapes are merely unused.
-    values, errors = [], []
-    for shape_id, tree in enumerate(trees):
-        value, error = fx.compile_tree(tree, operand, param)
-        values.append(value.alias(f"_value{shape_id}"))
-        errors.append(F.coalesce(error, F.lit(True)).alias(f"_error{shape_id}"))
-    staged = joined.select("*", *values, *errors)
-    price = F.lit(None).cast("double")
-    for shape_id in range(len(trees) - 1, -1, -1):
-        price = F.when(F.col("shape_id") == shape_id,
-                       fx.finite_result(F.col(f"_value{shape_id}"), F.col(f"_error{shape_id}"))
-                       ).otherwise(price)
-    temp = [f"_value{i}" for i in range(len(trees))] + [f"_error{i}" for i in range(len(trees))]
-    return (staged.withColumn("valid", F.col("shape_id").isNotNull())
-            .withColumn("price", price).drop("shape_id", "params", *temp))
+    joined = df.join(programs, df["formula"] == programs["formula_text"], "left")
+    values = F.array(*[operands[o].cast("double") for o in fx.OPERANDS])
+    return (joined.withColumn("valid", F.col("formula_text").isNotNull())
+            .withColumn("price", fx.run_program(F.col("program"), values))
+            .drop("formula_text", "program"))
 
 
 def stand_in_operands() -> dict[str, Column]:
@@ -206,8 +163,8 @@ def standardize(df: DataFrame, uom_col: str, price_col: str, ratios: DataFrame,
     currency = F.when(has_slash, F.substring_index(label, "/", 1))
     unit = F.when(has_slash, F.expr(f"substr({uom_col}, instr({uom_col}, '/') + 1)")).otherwise(label)
     staged = df.withColumn("_cur", currency).withColumn("_unit", unit)
-    r = broadcast_if_small(ratios).withColumnRenamed("unit", "_unit")
-    x = broadcast_if_small(rates).withColumnRenamed("currency", "_cur")
+    r = ratios.withColumnRenamed("unit", "_unit")
+    x = rates.withColumnRenamed("currency", "_cur")
     joined = staged.join(r, "_unit", "left").join(x, "_cur", "left")
     ratio = F.coalesce(F.col("ratio"), F.lit(1.0))
     rate = F.when(F.col("_cur").isNull() | (F.col("_cur") == "USD"), F.lit(1.0)) \

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelink.functions.periods import format_period
-from pricelink.operators.lookups import TONNE, broadcast_if_small, split_labels
+from pricelink.operators.lookups import TONNE, split_labels
 
 USD = "USD"
 
@@ -14,13 +14,13 @@ USD = "USD"
 def _split_slots(slots: DataFrame, uom: DataFrame) -> DataFrame:
     labelled = slots.filter(F.col("uom").isNotNull())
     labels = labelled.select(F.col("uom").alias("label")).distinct()
-    split = broadcast_if_small(split_labels(labels, uom))
+    split = split_labels(labels, uom)
     return labelled.join(split, labelled["uom"] == split["label"]).drop("label")
 
 
 def missing_uom(slots: DataFrame, uom: DataFrame, clean_uom: DataFrame) -> DataFrame:
     """Slots whose unit has no usable (non-conflicting) ratio to tonnes."""
-    usable = broadcast_if_small(clean_uom.filter(~F.col("conflict")).select("unit"))
+    usable = clean_uom.filter(~F.col("conflict")).select("unit")
     return (_split_slots(slots, uom)
             .filter(F.col("takes_part") & F.col("unit").isNotNull() & (F.col("unit") != TONNE))
             .join(usable, "unit", "left_anti")
@@ -35,7 +35,7 @@ def missing_fx(slots: DataFrame, uom: DataFrame, clean_fx: DataFrame,
                .filter(F.col("takes_part") & F.col("currency").isNotNull()
                        & (F.col("currency") != USD)))
     months = foreign.join(extended.select("mnemonic", "month"), "mnemonic")
-    usable = broadcast_if_small(clean_fx.filter(~F.col("conflict")).select("period", "currency"))
+    usable = clean_fx.filter(~F.col("conflict")).select("period", "currency")
     return (months.withColumn("period", format_period("month"))
             .join(usable, ["period", "currency"], "left_anti")
             .select("material_nbr", "supplier", "slot", "mnemonic", "month", "currency",

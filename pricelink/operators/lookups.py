@@ -1,8 +1,8 @@
 """FX and unit lookups, and unit-label splitting.
 
 FX and unit tables are fixed lookup data: they do not grow with the contracts or
-the series. They are still only broadcast behind a row-count check, with an
-ordinary shuffle join beyond it.
+the series. Joins with them carry no hint; Spark broadcasts them by their size in
+bytes and shuffles them beyond its threshold.
 """
 
 from __future__ import annotations
@@ -10,18 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row limit under which a lookup table is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 TONNE = "MT"
 # A unit that is relabelled as tonnes without any change of value.
 TONNE_ALIAS = "MMBTU"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def clean_fx_rates(fx: DataFrame) -> DataFrame:
     """One rate per (period, currency), flagging periods whose rows disagree.
 
@@ -85,7 +78,7 @@ def split_labels(labels: DataFrame, uom: DataFrame, label_col: str = "label") ->
     staged = labels.withColumn("_parts", parts).withColumn("n_parts", F.size("_parts"))
     lone = F.get(F.col("_parts"), 0)
     staged = staged.withColumn("_lone", F.when(F.col("n_parts") == 1, lone))
-    known = broadcast_if_small(known_units(uom))
+    known = known_units(uom)
     joined = staged.join(known, staged["_lone"] == known["unit"], "left").drop("unit")
     is_unit = F.coalesce(F.col("known"), F.lit(False))
     first, second = _piece(F.get(F.col("_parts"), 0)), _piece(F.get(F.col("_parts"), 1))

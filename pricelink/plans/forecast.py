@@ -92,14 +92,13 @@ class Forecast:
 
     def priced(self) -> DataFrame:
         held = self.held()
-        mapping, trees = fo.formula_shapes(self.spark, self.contract_rows)
-        evaluated = fo.evaluate(held, mapping, trees, "formula", pricing.operand_columns())
+        evaluated = fo.evaluate(held, fo.formula_programs(self.contract_rows),
+                                pricing.operand_columns())
         issues = F.array_compact(F.concat(F.col("issues"), F.array(
             F.when(~F.col("valid"), F.lit("bad_formula")),
-            F.when(F.col("valid") & pricing.missing_operand_issue(
-                F.col("formula_operands"), F.col("inputs")), F.lit("missing_operand")))))
+            F.when(F.arrays_overlap("formula_operands", "unset"), F.lit("missing_operand")))))
         evaluated = (evaluated.withColumn("issues", F.array_distinct(issues))
-                     .drop("formula_operands")
+                     .drop("formula_operands", "unset")
                      .withColumn("formula_uom_used",
                                  F.coalesce(F.upper(F.col(pricing.label_col(0))),
                                             F.lit(pricing.DEFAULT_UOM))))

@@ -23,17 +23,14 @@ ALLOWED = {"min": min, "max": max, "abs": abs, "round": round, "pow": pow}
 
 
 def _python_price(text, operands):
-    checked = fx.check(text)
-    if not checked.valid:
+    if not fx.check(text).valid:
         return None
     try:
-        value = eval(compile(checked.tree, "<formula>", "eval"),
+        value = eval(text.lower().strip(),
                      {"__builtins__": {}, **ALLOWED}, dict(operands))
+        value = float(value)
     except (ZeroDivisionError, OverflowError, ValueError, TypeError):
         return None
-    if isinstance(value, complex):
-        return None
-    value = float(value)
     return value if math.isfinite(value) else None
 
 
@@ -65,17 +62,20 @@ EXPRESSIONS = [
     "abs(input1 - input2) + constant2", "10.0 ** 400", "1 / 10.0 ** 400", "0 ** -1",
     "(-8) ** 0.5", "pow(2, -1)", "not input1", "not 0", "input1 if input1 > constant1 else constant1",
     "round(input1 * constant1, 2)", "round(2.5, 0)", "round(input1, 1.5)", "5 // 0.3", "-5 % 0.3",
+    "round(input1 * 1.005, 1+1)", "max(input1, constant2)", "9" * 320, "9" * 320 + "/" + "9" * 319,
+    "+".join(["input1"] * 2000), "+".join(["0.5"] * 2000), "round(input1 / 3, 25)", "2 ** 0.5 ** 2",
+    "round(7, -3)", "1 < input1 < input2 < 3 < input1 / 0", "input1 / 0 if input1 < 5 else -input2",
+    "input1 and input2 / 0 or 3", "(input1 > 3) + (0 or input2)", "max(1, input1 % -7, -input1 // 7)", "abs((-8) ** 0.5)", "2 ** 2000 // 2 ** 1999",
 ]
 
 
 def test_expressions_match_python(spark):
-    constants = [2.5, None, 0.0, None, -1.0, 7.0]
+    constants = [2.5, math.nan, 0.0, None, -1.0, 7.0]
     rows = [(e, *constants) for e in EXPRESSIONS]
     df = spark.createDataFrame(rows, "formula string, " + ", ".join(
         f"constant{n} double" for n in range(1, 7)))
-    mapping, trees = fo.formula_shapes(spark, df)
     got = {r["formula"]: r["price"] for r in
-           fo.evaluate(df, mapping, trees, "formula", fo.stand_in_operands()).collect()}
+           fo.evaluate(df, fo.formula_programs(df), fo.stand_in_operands()).collect()}
     for e in EXPRESSIONS:
         want = _python_price(e, _stand_ins(constants))
         if want is None:
@@ -85,6 +85,24 @@ def test_expressions_match_python(spark):
                 (e, got[e], want)
 
 
+def test_names_outside_the_language_are_invalid():
+    for text in ("max", "pow + 1", "input1.real", "(lambda: 1)()", "[1][0]", "max(*input1)",
+                 "round(input1, ndigits=1)", "__import__('os')", "input1 if input2", "1j", "true"):
+        assert not fx.check(text).valid, text
+
+
+def test_enormous_powers_end_as_no_price():
+    for text in ("9 ** 9 ** 9 ** 9", "pow(9, pow(9, 99))", "round(5, -10 ** 12) / 0"):
+        assert fx.check(text).valid and fx.check(text).program == (("constant", 0, None),)
+
+
+def test_many_distinct_formulas(spark):
+    df = spark.range(6000).selectExpr("concat('input1 + ', id) AS formula", "id",
+                                      *[f"CAST('NaN' AS double) AS constant{n}" for n in range(1, 7)])
+    out = fo.evaluate(df, fo.formula_programs(df), fo.stand_in_operands())
+    assert out.filter("valid AND price = 101 + id").count() == 6000
+
+
 def test_evaluate_formulas_brute_force(spark, root):
     got = jobs.evaluate_formulas(spark, root).collect()
     con = duckdb.connect()
