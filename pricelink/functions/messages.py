@@ -1,14 +1,14 @@
 """Parsing change-message bodies and saved id manifests.
 
 A body is JSON text; only its top-level ``entity`` and ``id`` matter, and
-only when they are JSON strings. Bodies are parsed once into Spark's
-``VARIANT`` so that the JSON type of each value can be checked without any
-Python on the executors.
+only when they are JSON strings. The two values are read as Spark's
+``VARIANT`` so that their JSON type can be checked without any Python on the
+executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_JSON = "not_json"
@@ -17,30 +17,51 @@ MISSING_ID = "missing_id"
 MISSING_ENTITY = "missing_entity"
 
 
-def _string_field(v: Column, path: str) -> Column:
-    value = F.try_variant_get(v, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING",
-                  F.try_variant_get(v, path, "string"))
+# Spark's reader accepts these two extensions of JSON unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_body(body) -> Column:
-    """``struct(entity, id, reason)`` of a change-message body.
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value.
+
+    Spark's JSON functions ignore whatever follows the first value. Here the
+    text is read as the first element of an array that ends with the text's own
+    hash: trailing text breaks the array, adds elements or hides the hash.
+    """
+    mark = F.xxhash64(text).cast("string")
+    array = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(F.slice(array, 2, 2) == F.array(mark), F.lit(False))
+
+
+def _string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def parse_bodies(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``entity``, ``id`` and ``reason`` read from ``body``.
 
     ``entity`` and ``id`` are the string values of the top-level keys,
     exactly as written; a missing key, a JSON null or another JSON type gives
-    null. ``reason`` is ``not_json``, ``not_object``, ``missing_id``,
-    ``missing_entity`` or null for a usable message.
+    null, and of a repeated key the last value counts. ``reason`` is
+    ``not_json``, ``not_object``, ``missing_id``, ``missing_entity`` or null for
+    a usable message.
+
+    Each body is parsed in a generator of one row, because filters on parsed
+    columns would otherwise repeat the parsing in their condition.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    entity = F.when(is_object, _string_field(v, "$.entity"))
-    ident = F.when(is_object, _string_field(v, "$.id"))
-    reason = (F.when(v.isNull(), F.lit(NOT_JSON))
-              .when(~is_object, F.lit(NOT_OBJECT))
-              .when(ident.isNull(), F.lit(MISSING_ID))
-              .when(entity.isNull(), F.lit(MISSING_ENTITY)))
-    return F.struct(entity.alias("entity"), ident.alias("id"), reason.alias("reason"))
+    body = F.col("body")
+    keys = F.from_json(body, "struct<entity:variant, id:variant>", STRICT)
+    read = messages.select("*", F.inline(F.array(F.struct(
+        is_json(body).alias("_json"), body.rlike(r"^[ \t\r\n]*\{").alias("_object"), keys.alias("_keys")))))
+    usable = F.col("_json") & F.col("_object")
+    staged = read.select(*messages.columns, "_json", "_object",
+                         F.when(usable, _string(F.col("_keys.entity"))).alias("entity"),
+                         F.when(usable, _string(F.col("_keys.id"))).alias("id"))
+    reason = (F.when(~F.col("_json"), F.lit(NOT_JSON))
+              .when(~F.col("_object"), F.lit(NOT_OBJECT))
+              .when(F.col("id").isNull(), F.lit(MISSING_ID))
+              .when(F.col("entity").isNull(), F.lit(MISSING_ENTITY)))
+    return staged.withColumn("reason", reason).drop("_json", "_object")
 
 
 def manifest_ids(manifest, entity) -> Column:
@@ -56,4 +77,4 @@ def manifest_ids(manifest, entity) -> Column:
     kind = F.schema_of_variant(value)
     ids = F.try_variant_get(value, "$", "array<string>")
     ok = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(ids, lambda x: x.isNotNull())
-    return F.when(F.coalesce(ok, F.lit(False)), ids)
+    return F.when(is_json(manifest) & F.coalesce(ok, F.lit(False)), ids)

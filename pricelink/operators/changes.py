@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelink.functions.messages import manifest_ids, parse_body
+from pricelink.functions.messages import manifest_ids, parse_bodies
 
 # Hash buckets per (entity, business unit) when numbering chunks: each bucket
 # is numbered in its own task, at the cost of at most this many extra chunks.
@@ -21,11 +21,9 @@ CHUNK_BUCKETS = 16
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with its entity, id, validity and reject reason."""
-    parsed = messages.withColumn("_p", parse_body("body"))
-    return parsed.select(
-        "msg_seq", "enqueued_at", "body",
-        F.col("_p.entity").alias("entity"), F.col("_p.id").alias("id"),
-        F.col("_p.reason").isNull().alias("valid"), F.col("_p.reason").alias("reason"))
+    return parse_bodies(messages.select("msg_seq", "enqueued_at", "body")).select(
+        "msg_seq", "enqueued_at", "body", "entity", "id",
+        F.col("reason").isNull().alias("valid"), "reason")
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:

@@ -37,12 +37,25 @@ def test_matches_sql(spark, root, duck, job, sql):
 def test_parse_reasons(spark):
     # Made-up message bodies covering each reject reason.
     bodies = [(1, '{"entity":"Item","id":"a"}'), (2, '{"entity":"Item","id":7}'), (3, "[1]"),
-              (4, ""), (5, '{"entity":"Item","id":'), (6, '{"id":"b"}'), (7, "null")]
+              (4, ""), (5, '{"entity":"Item","id":'), (6, '{"id":"b"}'), (7, "null"),
+              (8, '{"entity":"Item","id":"a"} junk'), (9, '{"entity":"Item","id":"a"}]'),
+              (10, '{"entity":"Item","id":"a"}, 2'), (11, "{'entity':'Item','id':'a'}"),
+              (12, '{"entity":"Item","x":1,"id":"a","x":{"y":1,"y":2}}'), (13, None), (14, ' {"id":[]}'),
+              (15, '"{"')]
     df = spark.createDataFrame(bodies, "msg_seq long, body string").withColumn(
         "enqueued_at", F.lit(None).cast("timestamp_ntz"))
     got = {r["msg_seq"]: r["reason"] for r in changes.parse_messages(df).collect()}
     assert got == {1: None, 2: "missing_id", 3: "not_object", 4: "not_json", 5: "not_json",
-                   6: "missing_entity", 7: "not_object"}
+                   6: "missing_entity", 7: "not_object", 8: "not_json", 9: "not_json", 10: "not_json",
+                   11: "not_json", 12: None, 13: "not_json", 14: "missing_id", 15: "not_object"}
+
+
+def test_manifest_with_trailing_text_is_unreadable(spark):
+    # Made-up manifests: the later one has text after its object.
+    saved = spark.createDataFrame(
+        [("M", "B", "r1", 1, '{"M":["a"]}'), ("M", "B", "r2", 2, '{"M":["b"]} junk')],
+        "entity string, business_unit string, run_id string, written_at int, manifest string")
+    assert [(r["id"], r["run_id"]) for r in changes.current_snapshots(saved).collect()] == [("a", "r1")]
 
 
 def test_approx_within_five_percent(spark, root, duck):
