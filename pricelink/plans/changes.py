@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelink.operators import changes
+from pricelink.session import run_folder
+from pricelink.sources.sinks import write_quarantine
 from pricelink.sources.tables import read_table
 
 # Entity and archive cutoff of the standard acknowledgement run.
@@ -25,6 +28,23 @@ def parse_change_messages(spark: SparkSession, root: str) -> DataFrame:
     return _parsed(spark, root).select("msg_seq", "entity", "id", "valid", "reason")
 
 
+def quarantine_change_messages(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the messages that cannot drive an extract to a quarantine table; returns the table.
+
+    Without a ``path`` the table goes to a new folder under the shared work folder.
+    """
+    path = path or run_folder(spark, "quarantined_messages")
+    invalid = _parsed(spark, root).filter(~F.col("valid"))
+    write_quarantine(invalid.select("msg_seq", "enqueued_at", "body", "reason"), path)
+    return spark.read.parquet(path)
+
+
+def triage_change_messages(spark: SparkSession, root: str) -> DataFrame:
+    """``parse_change_messages`` after its invalid messages went to the quarantine table."""
+    quarantine_change_messages(spark, root)
+    return parse_change_messages(spark, root)
+
+
 def changed_ids_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """Distinct changed ids per entity with message counts and arrival range."""
     return changes.changed_ids(_parsed(spark, root))
@@ -161,13 +181,3 @@ SELECT p.entity, p.business_unit, p.id,
 FROM pending p
 WHERE NOT EXISTS (SELECT 1 FROM entity_records r WHERE r.entity = p.entity AND r.id = p.id)
 """
-
-
-def quarantine_change_messages(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the messages that cannot drive an extract to the quarantine table at ``path``."""
-    from pyspark.sql import functions as F
-
-    from pricelink.sources.sinks import write_quarantine
-    invalid = _parsed(spark, root).filter(~F.col("valid"))
-    write_quarantine(invalid.select("msg_seq", "enqueued_at", "body", "reason"), path)
-    return spark.read.parquet(path)

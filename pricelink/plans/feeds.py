@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelink.session import run_folder
 from pricelink.sources import pages as pg
 from pricelink.sources import sinks
 from pricelink.sources import workbooks as wb
@@ -43,6 +45,20 @@ def publish_index_pages(pages: DataFrame, index_path: str, source: str = PAGE_SO
     return written, pg.failed_fetches(pages)
 
 
+def load_index_pages(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish the fetched pages to the index table under ``path``; returns the table as stored.
+
+    Series without a usable page are reported in the table ``failed_fetches``
+    beside it. Without a ``path`` both go to a new folder under the shared work folder.
+    """
+    path = path or run_folder(spark, "index_pages")
+    pages = read_table(spark, root, "index_pages")
+    written, failed = publish_index_pages(pages, f"{path}/index_prices")
+    failed.write.mode("overwrite").parquet(f"{path}/failed_fetches")
+    rows = index_rows_from_pages(pages)
+    return spark.read.schema(rows.schema).parquet(f"{path}/index_prices") if written else rows
+
+
 def ingest_fx_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """The monthly FX table from the workbook cells."""
     return wb.fx_rates_from_cells(read_table(spark, root, "fx_sheet_rows"))
@@ -58,6 +74,22 @@ def publish_fx_workbooks(cells: DataFrame, fx_path: str) -> bool:
     return sinks.overwrite_snapshot(wb.fx_rates_from_cells(cells), fx_path)
 
 
+def load_fx_workbooks(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish the workbooks' rates as the FX table at ``path``; returns the table as stored.
+
+    Without workbook cells under ``root`` nothing is published and the result is
+    empty. Without a ``path`` the table goes to a new folder under the shared work folder.
+    """
+    path = path or run_folder(spark, "fx_rates")
+    try:
+        cells = read_table(spark, root, "fx_sheet_rows")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "period string, target_currency string, rate double")
+    return spark.read.parquet(path) if publish_fx_workbooks(cells, path) else wb.fx_rates_from_cells(cells)
+
+
 FX_DATA_ROWS_SQL = """
 WITH data AS (
   SELECT * FROM fx_sheet_rows

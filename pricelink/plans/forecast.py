@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricelink.operators import base_prices as bp
 from pricelink.operators import contracts, formulas as fo, lookups, pricing, proxies, series
 from pricelink.plans.index_series import HORIZON, RUN_DATE
+from pricelink.session import run_folder
 from pricelink.sources import sinks
 from pricelink.sources.tables import read_table
 
@@ -170,7 +171,11 @@ def export_price_report(report: DataFrame, path: str, single_file: bool = False)
     return sinks.export_csv(report.select(*REPORT_COLUMNS), path, single_file)
 
 
-def published_price_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report exactly as it is published in the CSV (17 columns)."""
-    return forecast_material_prices(spark, root).select(*REPORT_COLUMNS)
+def published_price_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish the report as CSV files under ``path``; returns them as read back (17 columns).
 
+    Without a ``path`` the files go to a new folder under the shared work folder.
+    """
+    path = path or run_folder(spark, "price_report")
+    report = forecast_material_prices(spark, root).select(*REPORT_COLUMNS)
+    return sinks.read_csv(spark, path, report.schema) if export_price_report(report, path) else report

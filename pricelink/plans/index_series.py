@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelink.operators import averaging, base_prices as bp, series
+from pricelink.session import run_folder
+from pricelink.sources.sinks import write_quarantine
 from pricelink.sources.tables import read_table
 
 # Run date and horizon of the standard monthly forecast run.
@@ -255,9 +257,11 @@ SELECT * FROM issues WHERE len(issues) > 0
 """
 
 
-def quarantine_index_prices(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the rule-breaking price rows to the quarantine table at ``path``."""
-    from pricelink.sources.sinks import write_quarantine
-    rejected = validate_index_prices(spark, root)
-    write_quarantine(rejected, path)
+def quarantine_index_prices(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the rule-breaking price rows to a quarantine table; returns the table.
+
+    Without a ``path`` the table goes to a new folder under the shared work folder.
+    """
+    path = path or run_folder(spark, "quarantined_index_prices")
+    write_quarantine(validate_index_prices(spark, root), path)
     return spark.read.parquet(path)

@@ -225,3 +225,34 @@ def test_only_exact_attributes_mark_headers_and_rows(spark):
     pages = spark.createDataFrame([(1, "X", html)], "page_id long, mnemonic string, html string")
     rows = [r.asDict() for r in pg.year_month_cells(pages).collect()]
     assert len(rows) == 1 and "2025" in map(str, rows[0].values())
+
+
+def test_loads_return_what_they_stored(spark, root, tmp_path):
+    from pricelink.plans.feeds import ingest_fx_workbooks, ingest_index_pages, load_fx_workbooks, load_index_pages
+    for load, rows, stored in ((load_index_pages, ingest_index_pages, "pages/index_prices"),
+                               (load_fx_workbooks, ingest_fx_workbooks, "fx")):
+        loaded = load(spark, root, str(tmp_path / stored.split("/")[0]))
+        want = rows(spark, root)
+        assert loaded.columns == want.columns and loaded.count() == want.count() > 0
+        assert loaded.exceptAll(want).isEmpty()
+        assert spark.read.parquet(str(tmp_path / stored)).count() == want.count()
+    failed = spark.read.parquet(str(tmp_path / "pages/failed_fetches"))
+    assert failed.count() == feeds.failed_page_fetches(spark, root).count()
+
+
+def test_missing_workbook_folder_gives_no_rates(spark, tmp_path):
+    from pricelink.plans.feeds import load_fx_workbooks
+    assert load_fx_workbooks(spark, str(tmp_path), str(tmp_path / "fx")).isEmpty()
+    assert not (tmp_path / "fx").exists()
+
+
+def test_report_survives_csv(spark, tmp_path):
+    from pricelink.sources import sinks
+    rows = [(" a, \"b\"\nc ", 1.1), (None, None), ("", 1e-300)]
+    report = spark.createDataFrame(rows, "text string, price double")
+    assert sinks.export_csv(report, str(tmp_path / "report"))
+    assert not sinks.export_csv(report.limit(0), str(tmp_path / "report"))
+    back = sinks.read_csv(spark, str(tmp_path / "report"), report.schema)
+    # CSV has one form for null and for an empty text.
+    want = [(text or None, price) for text, price in rows]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr)
