@@ -40,6 +40,20 @@ def best_proxy_prices(proxy_slots: DataFrame, calendar: DataFrame,
                        F.col("r.proxy_uom").alias("proxy_uom"), F.col("r.price").alias("price"))
 
 
+def coverage(slots: DataFrame, proxy_slots: DataFrame, calendar: DataFrame, best: DataFrame) -> DataFrame:
+    """Per contract input and forecast month, whether any of its proxies has a source price.
+
+    ``n_proxies`` counts the distinct substitutes configured for the input.
+    """
+    key = ["material_nbr", "supplier", "mnemonic"]
+    inputs = slots.filter(F.col("supplier").isNotNull()).select(*key).distinct()
+    configured = proxy_slots.groupBy(*key).agg(F.count_distinct("proxy_mnemonic").cast("int").alias("n_proxies"))
+    found = best.select(*key, "month", F.lit(True).alias("covered"))
+    return (inputs.join(configured, key, "left").join(calendar, "mnemonic").join(found, [*key, "month"], "left")
+            .select(*key, "month", F.coalesce("n_proxies", F.lit(0)).alias("n_proxies"),
+                    F.coalesce("covered", F.lit(False)).alias("covered")))
+
+
 def slot_series(slots: DataFrame, extended: DataFrame) -> DataFrame:
     """Each slot joined to every month of its index's extended series.
 

@@ -146,6 +146,54 @@ def extend_series(prices: DataFrame, as_of: dt.date, horizon: int = 3) -> DataFr
     return splice_forecast(expand_quarters(preferred), forecast)
 
 
+def series_gaps(expanded: DataFrame) -> DataFrame:
+    """Months without a row between each series' first and latest priced month.
+
+    A month whose row has a null price is not a gap. The set of months gathered
+    per series is bounded by the calendar, since ``expanded`` holds one row a month.
+    """
+    priced = F.when(F.col("price").isNotNull(), F.col("month"))
+    spans = (expanded.groupBy("mnemonic")
+             .agg(F.min(priced).alias("first"), F.max(priced).alias("last"),
+                  F.collect_set("month").alias("months"))
+             .filter(F.col("first").isNotNull()))
+    calendar = F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))
+    return spans.select("mnemonic", F.explode(F.array_except(calendar, F.col("months"))).alias("month"))
+
+
+def backtest_flat_forecast(preferred: DataFrame, leads: tuple[int, ...] = (1, 2, 3), k: int = 3) -> DataFrame:
+    """How far flat forecasts would have missed each actual price, per index and lead.
+
+    The forecast of a month made ``lead`` months ahead is the mean of the ``k``
+    newest actual observations dated at least ``lead`` months before it. Each
+    observation carries the mean that holds from its month on; a target reads
+    the latest one before it in a single pass over the series, so no target is
+    joined with the observations before it.
+    """
+    observed = dated_observations(preferred).filter(F.col("forecast_flag") == "N")
+    newest = Window.partitionBy("mnemonic").orderBy("month", F.col("is_quarter").desc())
+    basis = newest.rowsBetween(1 - k, 0)
+    means = observed.select(
+        "mnemonic", "month", F.lit(0).alias("lead"), F.lit(None).cast("double").alias("actual"),
+        (~F.col("is_quarter")).cast("int").alias("step"),
+        (F.sum("price").over(basis).cast("double") / F.count("price").over(basis)).alias("mean"))
+    targets = (expand_quarters(preferred)
+               .filter((F.col("forecast_flag") == "N") & F.col("price").isNotNull())
+               .select("mnemonic", "month", F.explode(F.array(*map(F.lit, leads))).alias("lead"),
+                       F.col("price").cast("double").alias("actual"))
+               .select("mnemonic", F.add_months("month", -F.col("lead")).alias("month"), "lead", "actual",
+                       F.lit(2).alias("step"), F.lit(None).cast("double").alias("mean")))
+    so_far = Window.partitionBy("mnemonic").orderBy("month", "step").rowsBetween(Window.unboundedPreceding, 0)
+    error = F.col("forecast") - F.col("actual")
+    return (means.unionByName(targets)
+            .withColumn("forecast", F.last("mean", ignorenulls=True).over(so_far))
+            .filter((F.col("lead") > 0) & F.col("forecast").isNotNull())
+            .groupBy("mnemonic", "lead")
+            .agg(F.count(F.lit(1)).alias("n_months"), F.avg(error).alias("mean_error"),
+                 F.avg(F.abs(error)).alias("mean_abs_error"),
+                 F.try_divide(F.sum(F.abs(error)), F.sum(F.abs("actual"))).alias("rel_error")))
+
+
 # Copies of one row are re-expanded in blocks of at most this many rows, so a
 # heavily repeated row is spread over tasks instead of landing in one.
 REPEAT_BLOCK = 100_000

@@ -84,6 +84,17 @@ def best_proxy_prices(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE,
         contracts.proxy_slots(read_table(spark, root, "proxies")), calendar, preferred)
 
 
+def proxy_coverage(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE,
+                   horizon: int = HORIZON) -> DataFrame:
+    """Whether a proxy can price each contract input in each forecast month."""
+    preferred = series.prefer_source(read_table(spark, root, "index_prices"))
+    calendar = series.forecast_calendar(series.latest_period(preferred, as_of, horizon),
+                                        as_of, horizon)
+    configured = contracts.proxy_slots(read_table(spark, root, "proxies"))
+    return proxies.coverage(_slots(spark, root), configured, calendar,
+                            proxies.best_proxy_prices(configured, calendar, preferred))
+
+
 def contract_input_averages(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE,
                             horizon: int = HORIZON) -> DataFrame:
     """Complete lagged averages of every contract input, proxies filling gaps."""
@@ -280,3 +291,16 @@ cand AS (
     AND c.effective <= r.month AND r.month < c.expires)
 SELECT material_nbr, supplier, month, base_price, base_price_uom FROM cand WHERE rn = 1
 """
+
+PROXY_COVERAGE_SQL = f"""
+WITH inputs AS (SELECT DISTINCT material_nbr, supplier, mnemonic FROM ({CONTRACT_INPUT_SLOTS_SQL})
+                WHERE supplier IS NOT NULL),
+configured AS (SELECT material_nbr, supplier, mnemonic, count(DISTINCT proxy_mnemonic) AS n
+               FROM ({PROXY_SLOTS_SQL}) GROUP BY ALL),
+best AS ({BEST_PROXY_PRICES_SQL})
+SELECT i.material_nbr, i.supplier, i.mnemonic, c.month, CAST(coalesce(p.n, 0) AS INT) AS n_proxies,
+       b.month IS NOT NULL AS covered
+FROM inputs i JOIN ({FORECAST_CALENDAR_SQL}) c USING (mnemonic)
+LEFT JOIN configured p ON (p.material_nbr, p.supplier, p.mnemonic) = (i.material_nbr, i.supplier, i.mnemonic)
+LEFT JOIN best b ON (b.material_nbr, b.supplier, b.mnemonic, b.month) = (i.material_nbr, i.supplier, i.mnemonic, c.month)
+"""

@@ -96,6 +96,17 @@ def index_base_prices_by_month(spark: SparkSession, root: str, as_of: dt.date =
     return bp.index_base_price_by_month(extended.select("mnemonic", "month"), clean)
 
 
+def index_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months missing inside each series, thinly traded indexes included."""
+    thin = read_table(spark, root, "thin_index_prices")
+    return series.series_gaps(series.expand_quarters(series.prefer_source(_prices(spark, root).unionByName(thin))))
+
+
+def backtest_index_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the flat forecast over the whole price history, one to three months ahead."""
+    return series.backtest_flat_forecast(series.prefer_source(_prices(spark, root)))
+
+
 # --- the same results in SQL ------------------------------------------------
 
 VALID_LABEL_SQL = (
@@ -171,6 +182,33 @@ SELECT mnemonic, month, price, forecast_flag, source, from_quarter FROM (
 WHERE rn = 1
 """
 
+INDEX_SERIES_GAPS_SQL = f"""
+WITH all_prices AS (SELECT * FROM index_prices UNION ALL BY NAME SELECT * FROM thin_index_prices),
+expanded AS ({EXPAND_QUARTERLY_PRICES_SQL.replace("FROM index_prices", "FROM all_prices")}),
+spans AS (SELECT mnemonic, min(month) AS first, max(month) AS last FROM expanded
+          WHERE price IS NOT NULL GROUP BY mnemonic)
+SELECT mnemonic, CAST(m AS DATE) AS month
+FROM spans, unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS t(m)
+WHERE NOT EXISTS (SELECT 1 FROM expanded e WHERE e.mnemonic = spans.mnemonic AND e.month = CAST(m AS DATE))
+"""
+
+BACKTEST_INDEX_FORECAST_SQL = f"""
+WITH {_PREFERRED_CTE},
+targets AS (SELECT mnemonic, month AS target, price AS actual, lead
+            FROM ({EXPAND_QUARTERLY_PRICES_SQL}), (SELECT unnest([1, 2, 3]) AS lead)
+            WHERE forecast_flag = 'N' AND price IS NOT NULL),
+basis AS (SELECT t.*, d.price, row_number() OVER (PARTITION BY t.mnemonic, t.target, t.lead
+                                                  ORDER BY d.month DESC, d.is_quarter) AS rank
+          FROM targets t JOIN dated d ON d.mnemonic = t.mnemonic AND d.forecast_flag = 'N'
+            AND d.month <= t.target - to_months(CAST(t.lead AS INT))),
+errors AS (SELECT mnemonic, lead, target, CAST(any_value(actual) AS DOUBLE) AS actual,
+                  CAST(sum(price) AS DOUBLE) / count(*) - CAST(any_value(actual) AS DOUBLE) AS error
+           FROM basis WHERE rank <= 3 GROUP BY mnemonic, lead, target)
+SELECT mnemonic, lead, count(*) AS n_months, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error,
+       sum(abs(error)) / nullif(sum(abs(actual)), 0) AS rel_error
+FROM errors GROUP BY mnemonic, lead
+"""
+
 EXTEND_INDEX_SERIES_SQL = f"""
 WITH expanded AS ({EXPAND_QUARTERLY_PRICES_SQL}),
 forecast AS ({FLAT_FORECAST_SQL})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "index_prices", "index_pages", "fx_sheet_rows", "fx_rates", "uom_ratios", "formulas",
     "base_prices", "proxies", "change_messages", "entity_records", "saved_manifests",
+    "thin_index_prices", "published_reports",
 )
 
 

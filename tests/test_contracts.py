@@ -20,6 +20,7 @@ CASES = [
     (jobs.missing_uom_issues, jobs.MISSING_UOM_ISSUES_SQL),
     (jobs.missing_fx_issues, jobs.MISSING_FX_ISSUES_SQL),
     (jobs.best_proxy_prices, jobs.BEST_PROXY_PRICES_SQL),
+    (jobs.proxy_coverage, jobs.PROXY_COVERAGE_SQL),
     (jobs.contract_input_averages, jobs.CONTRACT_INPUT_AVERAGES_SQL),
     (jobs.material_base_prices_by_month, jobs.MATERIAL_BASE_PRICES_BY_MONTH_SQL),
 ]

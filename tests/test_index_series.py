@@ -24,6 +24,8 @@ CASES = [
     (jobs.clean_base_prices, jobs.CLEAN_BASE_PRICES_SQL),
     (jobs.index_base_prices_by_month, jobs.INDEX_BASE_PRICES_BY_MONTH_SQL),
     (jobs.validate_index_prices, jobs.VALIDATE_INDEX_PRICES_SQL),
+    (jobs.index_series_gaps, jobs.INDEX_SERIES_GAPS_SQL),
+    (jobs.backtest_index_forecast, jobs.BACKTEST_INDEX_FORECAST_SQL),
 ]
 
 
@@ -137,3 +139,21 @@ def test_length_one_window_is_identity(spark, root):
     mismatch = joined.filter(~F.col("avg_price").eqNullSafe(price)
                              & ~(F.abs(F.col("avg_price") - price) <= 1e-9 * F.abs(price)))
     assert mismatch.count() == 0
+
+
+def test_gap_spans_quarters_and_keeps_unpriced_months(spark):
+    df = _prices(spark, [("G", "2020-01", 1, "N", "F"), ("G", "2020-Q2", 2, "N", "F"),
+                         ("H", "2020-01", 1, "N", "F"), ("H", "2020-02", None, "N", "F"), ("H", "2020-04", 1, "Y", "F"),
+                         ("I", "2020-01", None, "N", "F")])
+    got = series.series_gaps(series.expand_quarters(series.prefer_source(df))).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("G", dt.date(2020, 2, 1)), ("G", dt.date(2020, 3, 1)), ("H", dt.date(2020, 3, 1))]
+
+
+def test_backtest_uses_only_prices_known_at_the_lead(spark):
+    df = _prices(spark, [("S", f"2020-0{m}", v, "N", "F") for m, v in enumerate([10, 20, 60, 50], 1)])
+    got = {r["lead"]: r for r in series.backtest_flat_forecast(series.prefer_source(df)).collect()}
+    # Forecasts at lead 3: April from January's 10. At lead 2: March 10, April 15.
+    assert (got[3]["n_months"], got[3]["mean_error"], got[3]["rel_error"]) == (1, -40.0, 0.8)
+    assert (got[2]["n_months"], got[2]["mean_error"]) == (2, -42.5)
+    assert got[1]["n_months"] == 3
