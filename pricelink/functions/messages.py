@@ -8,6 +8,8 @@ executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +80,13 @@ def manifest_ids(manifest, entity) -> Column:
     ids = F.try_variant_get(value, "$", "array<string>")
     ok = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(ids, lambda x: x.isNotNull())
     return F.when(is_json(manifest) & F.coalesce(ok, F.lit(False)), ids)
+
+
+def fill_template(template: str, values: dict[str, Column]) -> Column:
+    """``template`` with every ``###Name###`` replaced by the JSON text of ``values[Name]``.
+
+    Only the template's own placeholders are replaced, never text inside a value.
+    """
+    parts = re.split(r"###(\w+)###", template)
+    texts = [F.lit(part) if n % 2 == 0 else F.coalesce(values[part], F.lit("null")) for n, part in enumerate(parts)]
+    return F.concat(*texts)

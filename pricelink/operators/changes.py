@@ -161,3 +161,34 @@ def orphan_ids(pending: DataFrame, records: DataFrame, parsed: DataFrame) -> Dat
 def archive_before(parsed: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Messages that arrived before ``cutoff``: the archive at that time."""
     return parsed.filter(F.col("enqueued_at") < F.lit(cutoff).cast("timestamp_ntz"))
+
+
+def unannounced_records(records: DataFrame, messages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Records updated since the feed began without a message at or after their update.
+
+    The feed's first arrival is a single value that Spark computes before the
+    scan of ``records``; the messages are reduced to one row per record before the join.
+    """
+    feed_start = messages.agg(F.min("enqueued_at")).scalar()
+    announced = valid_messages(parsed).groupBy("entity", "id").agg(F.max("enqueued_at").alias("last_enqueued_at"))
+    return (records.select("entity", "id", "updated_on").filter(F.col("updated_on") >= feed_start)
+            .join(announced, ["entity", "id"], "left")
+            .filter(F.col("last_enqueued_at").isNull() | (F.col("last_enqueued_at") < F.col("updated_on")))
+            .select("entity", "id", "updated_on", "last_enqueued_at"))
+
+
+def pending_since(saved: DataFrame, parsed: DataFrame, started_at: dt.datetime) -> DataFrame:
+    """The ids still pending once an extract that began at ``started_at`` has succeeded.
+
+    These are the ids announced since then, for every business unit of their
+    entity. ``requested_before`` tells whether the extract had asked for the id.
+    """
+    start = F.lit(started_at).cast("timestamp_ntz")
+    announced = (valid_messages(parsed).groupBy("entity", "id")
+                 .agg(F.max("enqueued_at").alias("last"), F.min("enqueued_at").alias("first"))
+                 .filter(F.col("last") >= start))
+    snapshot = current_snapshots(saved).select("entity", "business_unit", "id", F.lit(True).alias("saved"))
+    return (announced.join(pairs(saved), "entity")
+            .join(snapshot, ["entity", "business_unit", "id"], "left")
+            .select("entity", "business_unit", "id",
+                    (F.coalesce("saved", F.lit(False)) | (F.col("first") < start)).alias("requested_before")))

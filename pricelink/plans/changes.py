@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelink.functions.messages import fill_template
 from pricelink.operators import changes
 from pricelink.session import run_folder
 from pricelink.sources.sinks import write_quarantine
@@ -17,6 +19,12 @@ ACK_ENTITY = "Material"
 ACK_CUTOFF = dt.datetime(2026, 9, 1)
 # Ids per extract request.
 CHUNK_SIZE = 50
+# Body of an extract request; the remote service pages its answer by limit and offset.
+REQUEST_TEMPLATE = ('{"variables":{"ids":###FilterClause###,"pagination":'
+                    '{"limit":###PaginationLimit###,"offset":###PaginationOffset###}}}')
+PAGE_LIMIT = 1000
+# Start of the standard extract whose pending ids are cleared.
+EXTRACT_START = dt.datetime(2026, 9, 1)
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +111,36 @@ def orphan_pending_ids(spark: SparkSession, root: str) -> DataFrame:
     return changes.orphan_ids(pending, read_table(spark, root, "entity_records"), parsed)
 
 
+def render_extract_requests(spark: SparkSession, root: str, template: str = REQUEST_TEMPLATE,
+                            limit: int = PAGE_LIMIT, offset: int = 0) -> DataFrame:
+    """The first request body of every planned id chunk."""
+    body = fill_template(template, {"FilterClause": F.to_json("ids"), "PaginationLimit": F.lit(str(limit)),
+                                    "PaginationOffset": F.lit(str(offset))})
+    return plan_extract(spark, root).select("entity", "business_unit", "chunk_no", body.alias("body"))
+
+
+def missed_record_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Remote records whose latest update the change feed never announced."""
+    return changes.unannounced_records(read_table(spark, root, "entity_records"),
+                                       read_table(spark, root, "change_messages"), _parsed(spark, root))
+
+
+def pending_after_extract(spark: SparkSession, root: str, started_at: dt.datetime = EXTRACT_START,
+                          extract: Callable[[], object] | None = None, path: str | None = None) -> DataFrame:
+    """Clear the ids an extract requested from the saved pending set; returns the set as stored.
+
+    ``extract`` is run first; if it raises, the set at ``path`` stays as it was. A
+    fully cleared set replaces the old one too. Without a ``path`` the set goes to
+    a new folder under the shared work folder.
+    """
+    if extract is not None:
+        extract()
+    path = path or run_folder(spark, "pending_after_extract")
+    left = changes.pending_since(read_table(spark, root, "saved_manifests"), _parsed(spark, root), started_at)
+    left.write.mode("overwrite").parquet(path)
+    return spark.read.schema(left.schema).parquet(path)
+
+
 # --- the same results in SQL ------------------------------------------------
 
 PARSED_MESSAGES_SQL = """
@@ -181,3 +219,23 @@ SELECT p.entity, p.business_unit, p.id,
 FROM pending p
 WHERE NOT EXISTS (SELECT 1 FROM entity_records r WHERE r.entity = p.entity AND r.id = p.id)
 """
+
+MISSED_RECORD_CHANGES_SQL = f"""
+WITH last AS (SELECT entity, id, max(enqueued_at) AS last_enqueued_at FROM ({PARSED_MESSAGES_SQL})
+              WHERE reason IS NULL GROUP BY entity, id)
+SELECT r.entity, r.id, r.updated_on, l.last_enqueued_at
+FROM entity_records r LEFT JOIN last l ON l.entity = r.entity AND l.id = r.id
+WHERE r.updated_on >= (SELECT min(enqueued_at) FROM change_messages)
+  AND (l.last_enqueued_at IS NULL OR l.last_enqueued_at < r.updated_on)
+"""
+
+PENDING_AFTER_EXTRACT_SQL = f"""
+WITH msg AS (SELECT entity, id, enqueued_at >= TIMESTAMP '2026-09-01 00:00:00' AS later
+             FROM ({PARSED_MESSAGES_SQL}) WHERE reason IS NULL),
+pairs AS (SELECT DISTINCT entity, business_unit FROM saved_manifests),
+requested AS (SELECT entity, business_unit, id FROM ({SNAPSHOT_IDS_SQL})
+              UNION SELECT p.entity, p.business_unit, m.id FROM pairs p JOIN msg m USING (entity) WHERE NOT later)
+SELECT DISTINCT p.entity, p.business_unit, m.id,
+       (p.entity, p.business_unit, m.id) IN (SELECT (entity, business_unit, id) FROM requested) AS requested_before
+FROM pairs p JOIN msg m USING (entity) WHERE later
+"""

@@ -7,7 +7,10 @@ first row is its header, and columns are bound by header name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelink.sources import xlsx
 
@@ -61,12 +64,21 @@ SHEETS = {"Formulas": ("formulas", FORMULA_COLUMNS),
           "UOM Conversion": ("uom_ratios", UOM_COLUMNS)}
 
 
-def load_contract_config(files: DataFrame) -> dict[str, DataFrame]:
-    """The configuration tables read from the workbook files in ``files``.
+def load_sheet(files: DataFrame, sheet: str) -> DataFrame:
+    """The table of one sheet, gathered from all workbook files in ``files``.
 
     ``files`` is a listing from :func:`pricelink.sources.xlsx.scan_landing_files`.
-    Returns ``formulas``, ``base_prices``, ``proxies`` and ``uom_ratios``.
     """
-    cells = xlsx.workbook_cells(files, list(SHEETS))
-    return {table: xlsx.sheet_table(cells, sheet, columns)
-            for sheet, (table, columns) in SHEETS.items()}
+    return xlsx.sheet_table(files, sheet, SHEETS[sheet][1])
+
+
+def load_contract_config(files: DataFrame) -> dict[str, DataFrame]:
+    """``formulas``, ``base_prices``, ``proxies`` and ``uom_ratios`` from the workbook files."""
+    return {table: load_sheet(files, sheet) for sheet, (table, _) in SHEETS.items()}
+
+
+def combined_config(files: DataFrame) -> DataFrame:
+    """All configuration rows in one table; ``config_table`` names the table that each belongs to."""
+    parts = [table.select(F.lit(name).alias("config_table"), "*")
+             for name, table in load_contract_config(files).items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -17,7 +17,12 @@ PAGE_SOURCE = "STATWEB"
 
 def extract_year_month_cells(spark: SparkSession, root: str) -> DataFrame:
     """Raw year-by-month cells of every successful page fetch."""
-    return pg.year_month_cells(pg.usable_fetches(read_table(spark, root, "index_pages")))
+    return pg.year_month_cells(pg.usable_fetches(read_table(spark, root, "index_pages"))).drop("row_num")
+
+
+def index_page_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Published prices that differ between two fetches of a series page."""
+    return pg.page_revisions(read_table(spark, root, "index_pages"))
 
 
 def failed_page_fetches(spark: SparkSession, root: str) -> DataFrame:

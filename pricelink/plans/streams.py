@@ -6,6 +6,9 @@ cluster's shared work folder and returns the run's result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelink.session import run_folder
@@ -34,14 +37,23 @@ def changed_id_counts_stream(spark: SparkSession, root: str) -> DataFrame:
                                run_folder(spark, "changed_id_counts_stream"))
 
 
-def resume_change_feed(spark: SparkSession, root: str, restarts: int = 2) -> DataFrame:
-    """Archive and pending ids in one checkpointed stream, restarted ``restarts`` times.
+def resume_change_feed(spark: SparkSession, root: str, restarts: int = 2, feed_root: str | None = None,
+                       max_files: int = 1, after_archive: Callable[[int], None] | None = None) -> DataFrame:
+    """Archive and pending ids in one checkpointed stream that is restarted when it stops.
 
-    Each restart resumes from the last committed batch; the result is the
-    pending set, which equals that of one uninterrupted run.
+    Each restart resumes after the last committed batch, and a batch that was
+    not committed replaces its own output, so the pending set equals that of one
+    uninterrupted run. After ``restarts`` restarts the next failure is raised.
+    ``feed_root`` is the folder of the feed if it isn't ``root``; ``after_archive``
+    is called with each batch's number before the batch is committed.
     """
     job = feed.FeedJob(spark, run_folder(spark, "resume_change_feed"),
-                       saved=read_table(spark, root, "saved_manifests"))
-    for _ in range(restarts + 1):
-        job.run(feed.feed_stream(spark, root, max_files=1))
-    return spark.read.parquet(job.path("current")).select("entity", "business_unit", "id")
+                       saved=read_table(spark, root, "saved_manifests"), fail_after_archive=after_archive)
+    while True:
+        try:
+            job.run(feed.feed_stream(spark, feed_root or root, max_files=max_files))
+            return spark.read.parquet(job.path("current")).select("entity", "business_unit", "id")
+        except StreamingQueryException:
+            if restarts == 0:
+                raise
+            restarts -= 1

@@ -10,7 +10,7 @@ unescaper that ships with Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelink.functions.periods import short_month_number
@@ -60,7 +60,7 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 
 
 def year_month_cells(pages: DataFrame) -> DataFrame:
-    """Every header-cell pair of every page: page, year, position, month, raw cell text."""
+    """Every header-cell pair of every page: page, row, year, position, month, raw cell text."""
     headers = F.filter(
         F.transform(F.regexp_extract_all("html", F.lit(_TH_HEADER), 1), header_text),
         lambda h: h != "")
@@ -68,24 +68,24 @@ def year_month_cells(pages: DataFrame) -> DataFrame:
     per_row = pages.select(
         "page_id", "mnemonic",
         F.transform(headers, lambda h: short_month_number(h)).alias("headers"),
-        F.explode(rows).alias("row"))
+        F.posexplode(rows).alias("row_num", "row"))
     with_cells = per_row.select(
-        "page_id", "mnemonic", "headers",
+        "page_id", "mnemonic", "headers", "row_num",
         F.when(F.col("row").rlike(r"(?i)<th\b"),
                trim_unicode(element_text(F.regexp_extract("row", _FIRST_TH, 1)))).alias("year"),
         F.regexp_extract_all("row", F.lit(_TD_CELL), 1).alias("cells"))
     paired = with_cells.select(
-        "page_id", "mnemonic", "year",
+        "page_id", "mnemonic", "row_num", "year",
         F.posexplode(F.slice(F.arrays_zip(F.col("cells").alias("cell"),
                                           F.col("headers").alias("month")),
                              1, F.least(F.size("cells"), F.size("headers")))).alias("pos", "pair"))
     return paired.select(
-        "page_id", "mnemonic", "year", (F.col("pos") + 1).cast("int").alias("col"),
+        "page_id", "mnemonic", "row_num", "year", (F.col("pos") + 1).cast("int").alias("col"),
         F.col("pair.month").alias("month"), cell_text(F.col("pair.cell")).alias("cell"))
 
 
-def priced_cells(cells: DataFrame, source: str) -> DataFrame:
-    """Cells typed as index price rows of ``source``.
+def _typed(cells: DataFrame) -> DataFrame:
+    """``cells`` with ``period``, ``price`` and ``forecast_flag``.
 
     ``(P)`` marks a provisional value (forecast flag ``Y``); ``(P)`` and
     ``(C)`` are removed and the rest is read as a decimal, null if it is
@@ -94,10 +94,41 @@ def priced_cells(cells: DataFrame, source: str) -> DataFrame:
     text = F.col("cell")
     number = trim_unicode(F.replace(F.replace(text, F.lit("(P)"), F.lit("")), F.lit("(C)"), F.lit("")))
     return cells.select(
-        "mnemonic", F.concat_ws("-", "year", "month").alias("period"),
+        "*", F.concat_ws("-", "year", "month").alias("period"),
         number.try_cast("decimal(38,18)").alias("price"),
-        F.when(text.contains("(P)"), F.lit("Y")).otherwise(F.lit("N")).alias("forecast_flag"),
-        F.lit(source).alias("source"), F.lit(source).alias("part"))
+        F.when(text.contains("(P)"), F.lit("Y")).otherwise(F.lit("N")).alias("forecast_flag"))
+
+
+def priced_cells(cells: DataFrame, source: str) -> DataFrame:
+    """Cells typed as index price rows of ``source``."""
+    return _typed(cells).select("mnemonic", "period", "price", "forecast_flag",
+                                F.lit(source).alias("source"), F.lit(source).alias("part"))
+
+
+def page_revisions(pages: DataFrame) -> DataFrame:
+    """Prices that changed, appeared or vanished between consecutive usable pages of a series.
+
+    Each page becomes one row with a map of its periods, a few hundred at most,
+    and is compared with the map of the page before it. Of several cells for
+    one period, the first in page order counts.
+    """
+    usable = usable_fetches(pages)
+    first = (_typed(year_month_cells(usable)).groupBy("page_id", "mnemonic", "period")
+             .agg(F.min(F.struct("row_num", "col", "price", "forecast_flag")).alias("c")))
+    value = F.struct(F.col("c.price").alias("price"), F.col("c.forecast_flag").alias("flag"))
+    tables = (first.groupBy("page_id", "mnemonic")
+              .agg(F.map_from_entries(F.collect_list(F.struct("period", value))).alias("new"))
+              .join(usable.select("page_id", "fetched_at"), "page_id"))
+    fetches = Window.partitionBy("mnemonic").orderBy("fetched_at", "page_id")
+    both = (tables.withColumn("old", F.lag("new").over(fetches))
+            .withColumn("previous_page_id", F.lag("page_id").over(fetches))
+            .filter(F.col("previous_page_id").isNotNull()))
+    merged = F.map_zip_with("old", "new", lambda period, old, new: F.struct(old.alias("old"), new.alias("new")))
+    return (both.select("mnemonic", "page_id", "previous_page_id", F.explode(merged).alias("period", "v"))
+            .filter(~F.col("v.old").eqNullSafe(F.col("v.new")))
+            .select("mnemonic", "page_id", "previous_page_id", "period",
+                    F.col("v.old.price").alias("old_price"), F.col("v.new.price").alias("new_price"),
+                    F.col("v.old.flag").alias("old_flag"), F.col("v.new.flag").alias("new_flag")))
 
 
 def failed_fetches(pages: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelink.functions.periods import MONTH_NAMES, month_number
+from pricelink.sources import xlsx
 from pricelink.sources.pages import trim_unicode
 
 FIRST_DATA_ROW = 7
@@ -20,6 +21,17 @@ BANK_RATE_MARKER = "BANK RATE"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def month_sheet_rows(files: DataFrame) -> DataFrame:
+    """Country, currency and rate texts of every data row on the workbooks' month sheets.
+
+    Blank rows stay as nulls, since a sheet's data ends at the first one.
+    """
+    rows = xlsx.workbook_rows(files, list(MONTH_NAMES)).filter(F.col("row_num") >= FIRST_DATA_ROW)
+    cell = {name: F.try_element_at("cells", F.lit(column)).alias(name)
+            for name, column in (("country", 1), ("currency", 2), ("rate", 5))}
+    return rows.select("file_name", "sheet_name", "row_num", *cell.values())
+
+
 def parse_rate(text: Column) -> Column:
     """A finite decimal number (optionally signed, with an exponent), else null."""
     t = trim_unicode(text)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricelink.functions.messages import fill_template
 from pricelink.operators import changes
 from pricelink.plans import changes as jobs
 
@@ -21,6 +23,8 @@ CASES = [
     (jobs.scan_id_manifest, jobs.SCAN_ID_MANIFEST_SQL),
     (jobs.pending_ids, jobs.PENDING_IDS_SQL),
     (jobs.orphan_pending_ids, jobs.ORPHAN_PENDING_IDS_SQL),
+    (jobs.missed_record_changes, jobs.MISSED_RECORD_CHANGES_SQL),
+    (jobs.pending_after_extract, jobs.PENDING_AFTER_EXTRACT_SQL),
 ]
 
 
@@ -114,3 +118,34 @@ def test_five_ids_in_chunks_of_two(spark):
     for r in changes.chunk_ids(pending, 2, buckets=1).collect():
         sizes[r["chunk_no"]] = sizes.get(r["chunk_no"], 0) + 1
     assert sizes == {0: 2, 1: 2, 2: 1}
+
+
+def test_requests_hold_every_pending_id_once(spark, root):
+    asked = []
+    for row in jobs.render_extract_requests(spark, root).collect():
+        variables = json.loads(row["body"])["variables"]
+        assert variables["pagination"] == {"limit": 1000, "offset": 0} and 1 <= len(variables["ids"]) <= 50
+        asked += [(row["entity"], row["business_unit"], i) for i in variables["ids"]]
+    assert sorted(asked) == sorted(tuple(r) for r in jobs.pending_ids(spark, root).select(
+        "entity", "business_unit", "id").collect())
+
+
+def test_template_leaves_values_alone(spark):
+    # Made-up ids with everything that JSON must escape, and a placeholder's own text.
+    ids = ['a"b', "back\\slash", "line\nbreak", "é", "###Limit###"]
+    body = fill_template('{"ids":###Ids###,"limit":###Limit###}', {"Ids": F.to_json("ids"), "Limit": F.lit("5")})
+    text, = spark.createDataFrame([(ids,)], "ids array<string>").select(body).first()
+    assert json.loads(text) == {"ids": ids, "limit": 5}
+
+
+def test_failed_extract_clears_nothing(spark, root, tmp_path):
+    path = str(tmp_path / "pending")
+    before = jobs.pending_after_extract(spark, root, path=path).count()
+
+    def fail():
+        raise RuntimeError("simulated failure of the remote service")
+
+    with pytest.raises(RuntimeError):
+        jobs.pending_after_extract(spark, root, started_at=jobs.dt.datetime(2030, 1, 1), extract=fail, path=path)
+    assert spark.read.parquet(path).count() == before > 0
+    assert jobs.pending_after_extract(spark, root, started_at=jobs.dt.datetime(2030, 1, 1), path=path).count() == 0

@@ -20,7 +20,7 @@ from pricelink.sources import pages as pg
 from pricelink.sources import sinks
 from pricelink.sources.tables import table_path
 
-from .compare import check_against_sql
+from .compare import assert_same_rows, check_against_sql
 
 SHORT = {m: f"{i:02d}" for i, m in enumerate(
     ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"], 1)}
@@ -256,3 +256,30 @@ def test_report_survives_csv(spark, tmp_path):
     # CSV has one form for null and for an empty text.
     want = [(text or None, price) for text, price in rows]
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_revisions_match_a_plain_comparison(spark):
+    from .conftest import data_root
+    root = data_root("sf0.1")  # smaller scales hold no series whose fetches differ
+    rows = duckdb.sql(f"SELECT mnemonic, fetched_at, page_id, html FROM read_parquet("
+                      f"'{table_path(root, 'index_pages')}') WHERE status = 200 AND html IS NOT NULL "
+                      "ORDER BY mnemonic, fetched_at, page_id").fetchall()
+    want, last = [], {}
+    for mnemonic, _, page_id, page in rows:
+        reader, table = _Reader(), {}
+        reader.feed(page)
+        for r in reader.rows:
+            for cell, month in zip(r["td"], reader.headers):
+                number = cell.replace("(P)", "").replace("(C)", "").strip()
+                table.setdefault(f"{r['th']}-{month}", (_decimal(number) if number else None,
+                                                        "Y" if "(P)" in cell else "N"))
+        if not table:
+            continue
+        before, old = last.get(mnemonic, (None, {}))
+        last[mnemonic] = page_id, table
+        for period in (old.keys() | table.keys()) if before else ():
+            was, now = old.get(period, (None, None)), table.get(period, (None, None))
+            if was != now:
+                want.append((mnemonic, page_id, before, period, was[0], now[0], was[1], now[1]))
+    assert_same_rows(feeds.index_page_revisions(spark, root).collect(), want)
+    assert want
