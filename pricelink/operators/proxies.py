@@ -98,7 +98,10 @@ def contract_input_averages(slots: DataFrame, extended: DataFrame,
     """
     keys = ["material_nbr", "supplier", "slot", "mnemonic"]
     # The unit plays no part in an average: slots that differ only in it are one.
-    slots = slots.select(*keys, "avg_months", "delay_months").distinct()
+    # A window longer than its whole series is never complete, whatever length a contract asks for.
+    lengths = extended.groupBy("mnemonic").agg(F.count(F.lit(1)).alias("n_series"))
+    slots = (slots.select(*keys, "avg_months", "delay_months").distinct()
+             .join(lengths, "mnemonic").filter(F.col("avg_months") <= F.col("n_series")).drop("n_series"))
     proxied_inputs = best_proxy.select("material_nbr", "supplier", "mnemonic").distinct()
     proxied = slots.join(proxied_inputs, ["material_nbr", "supplier", "mnemonic"], "left_semi")
     plain = slots.join(proxied_inputs, ["material_nbr", "supplier", "mnemonic"], "left_anti")

@@ -42,3 +42,24 @@ def test_window_settings(spark):
             df = df.withColumn(f"input{n}{suffix}", df["input1_uom"])
     got = sorted(r["avg_months"] for r in contracts.contract_input_slots(df).collect())
     assert got == [1, 2, 3]
+
+
+def test_windows_beyond_any_series(spark):
+    import datetime as dt
+
+    from pricelink.operators import proxies
+    months = [(dt.date(2020, m, 1), float(m)) for m in range(1, 4)]
+    extended = spark.createDataFrame([("I", m, p, None, "N") for m, p in months],
+                                     "mnemonic string, month date, source_price double, calc_price double, "
+                                     "forecast_flag string")
+    none = spark.createDataFrame([], "material_nbr string, supplier string, mnemonic string, month date, "
+                                     "price decimal(38,18), proxy_uom string, proxy_mnemonic string")
+    # Made-up settings: the largest length and delay that a contract can ask for, and a usual window.
+    slots = spark.createDataFrame([("A", "S", 1, "I", 2**31 - 1, 0), ("B", "S", 1, "I", 1, 2**31 - 1),
+                                   ("C", "S", 1, "I", 3, 0)],
+                                  "material_nbr string, supplier string, slot int, mnemonic string, "
+                                  "avg_months int, delay_months int")
+    rows = proxies.contract_input_averages(slots, extended, none).collect()
+    assert [(r["month"], r["avg_price"]) for r in rows if r["material_nbr"] == "C"] == [(dt.date(2020, 3, 1), 2.0)]
+    assert [r["avg_price"] for r in rows if r["material_nbr"] == "B"] == [None] * 3
+    assert not [r for r in rows if r["material_nbr"] == "A"]
