@@ -4,6 +4,9 @@ A long run of key characters is a candidate. A window slides over it while the
 counts of its characters are kept up to date, so its Shannon entropy costs one
 step per character whatever the window's length. A run is reported where the
 entropy reaches the limit of its character class, unless the allow-list names it.
+A key often hangs on a name or a path by a character that keys may hold as well, as
+in ``KEY=...`` or ``id/...``. So the stretches of narrower classes inside a run are
+judged too, each by its own class's limit.
 """
 
 from __future__ import annotations
@@ -37,6 +40,11 @@ MAY_VARY = r"[A-Za-z0-9+/_=-]{20}"
 #: Character classes from narrow to wide, each with the bits a character that a random window reaches.
 CLASSES = ((re.compile(r"[0-9a-fA-F-]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.6), (re.compile(r".+"), 3.8))
 
+#: Stretches within a run that are judged by themselves: letters and digits, groups of hex digits, hex digits.
+STRETCHES = (re.compile(r"[A-Za-z0-9]{20,}"),
+             re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]++(?:-[0-9a-fA-F]++(?![A-Za-z0-9]))+"),
+             re.compile(r"[0-9a-fA-F]{20,}"))
+
 #: Random-looking strings that are no secrets: UUIDs, and samples of documentation.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r".*EXAMPLE.*", r"(?i:.*abcdefgh.*)",
            r".*0123456789.*")
@@ -62,16 +70,36 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
     return math.log2(window) - least / window
 
 
+def _is_random(run: str) -> bool:
+    """Whether a run has letters and digits, and an entropy that reaches its class's limit."""
+    if len(run) < WINDOW or not re.search("[0-9]", run) or not re.search("[A-Za-z]", run):
+        return False
+    return highest_entropy(run) >= next(bits for kind, bits in CLASSES if kind.fullmatch(run))
+
+
 def random_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
-    """Candidate runs with letters and digits whose entropy reaches their class's limit."""
+    """Candidate runs that look random; of other runs, the stretches that do.
+
+    A string that ``allowed`` names is none, nor is any part of it.
+    """
     found = []
     for match in CANDIDATE.finditer(text):
-        run = match[0]
-        if (not re.search("[0-9]", run) or not re.search("[A-Za-z]", run) or allowed.fullmatch(run)):
+        if allowed.fullmatch(match[0]):
             continue
-        limit = next(bits for kind, bits in CLASSES if kind.fullmatch(run))
-        if highest_entropy(run) >= limit:
+        if _is_random(match[0]):
             found.append(match.span())
+            continue
+        judged = bytearray(len(match[0]))  # 1 where a wider stretch was reported or allowed
+        for stretch in STRETCHES:
+            for part in stretch.finditer(match[0]):
+                start, end = part.span()
+                if judged.find(0, start, end) < 0:
+                    continue
+                named = allowed.fullmatch(part[0])
+                if named or _is_random(part[0]):
+                    judged[start:end] = b"\1" * (end - start)
+                    if not named:
+                        found.append((match.start() + start, match.start() + end))
     return found
 
 
