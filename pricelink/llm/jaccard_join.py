@@ -6,12 +6,15 @@
    a chance below ``MISSED``.
 3. Within such a group, a T-occurrence search finds each set's partners: a set
    that shares T n-grams with the query must show up in the shorter inverted
-   lists, since the L longest ones can account for L of them at most. Only those
-   lists are merged; the long ones are probed by binary search for the sets found.
-
-Sets that are already connected needn't be compared again, so a group of n near
-copies costs about n checks. Groups too large for one task are cut into blocks,
-and every pair of blocks is searched.
+   lists, since the L longest ones can account for L of them at most. Those lists
+   are merged; the long ones are probed by binary search for the sets found, or
+   merged too where that takes fewer steps.
+
+Every pair of distinct sets in a group is decided, so links can be counted and
+listed. Groups too large for one task are cut into blocks, and every pair of
+blocks is searched. Counts are summed up where the links are found: a group of n
+near copies has up to n * (n - 1) / 2 links, but only n rows leave the search
+unless the pairs themselves are asked for.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ MISSED = 1e-7
 ROWS = 8
 #: N-grams and sets that one search holds at most, of the two blocks together.
 BLOCK_NGRAMS, BLOCK_SETS = 2_000_000, 8_000
+#: Steps of merging that take as long as one binary search.
+PROBE_STEPS = 30
 
 
 def bands(percent: int) -> int:
@@ -79,87 +84,97 @@ def sketch_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(by_slice(sketch), f"id {kind}, n long, set_id long, bands array<long>")
 
 
-class _Linked:
-    """Which sets are connected so far."""
-
-    def __init__(self, size: int):
-        self.root = np.arange(size)
-
-    def join(self, a: int, b: int) -> None:
-        low, high = sorted((self.root[a], self.root[b]))
-        if low != high:
-            self.root[self.root == high] = low
-
-
-def search_group(sets: list[np.ndarray], percent: int, left: np.ndarray | None = None) -> np.ndarray:
-    """For each set, the first set that it is connected to by pairs of ``percent`` similarity or more.
+def search_group(sets: list[np.ndarray], percent: int,
+                 left: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set's number with those of all earlier sets of ``percent`` similarity or more, if any.
 
     With ``left`` (true for the sets of one block), only pairs between the two
     blocks are looked for.
     """
     sizes = np.array([len(s) for s in sets])
-    linked = _Linked(len(sets))
     owner = np.repeat(np.arange(len(sets)), sizes)
     ngrams, number = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(number, kind="stable")  # postings: by n-gram, then by set
     postings = number[order] * len(sets) + owner[order]
     members = owner[order]
-    starts = np.searchsorted(number[order], np.arange(len(ngrams) + 1))
+    starts = np.searchsorted(number[order], np.arange(len(ngrams)))
+    ends = starts.copy()  # each list ends before the query's own entry
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     share = percent / 100
-    for query in range(1, len(sets)):
-        size = sizes[query]
+
+    def merged(lists: np.ndarray, query: int) -> np.ndarray:
+        lists = lists[ends[lists] > starts[lists]]
+        if not len(lists):
+            return np.zeros(query, np.int64)
+        found = [members[a:b] for a, b in zip(starts[lists].tolist(), ends[lists].tolist())]
+        return np.bincount(np.concatenate(found), minlength=query)
+
+    for query, size in enumerate(sizes.tolist()):
         own = number[bounds[query]:bounds[query + 1]]
-        lengths = starts[own + 1] - starts[own]
+        lengths = ends[own] - starts[own]
         least = math.ceil(share * size - 1e-9)  # n-grams shared with any partner
         by_length = np.argsort(lengths, kind="stable")
         short, long = own[by_length[:size - least + 1]], own[by_length[size - least + 1:]]
-        short = short[starts[short + 1] - starts[short] > 1]
-        if not len(short):
-            continue
-        found = np.concatenate([members[starts[s]:starts[s + 1]] for s in short.tolist()])
-        counts = np.bincount(found[found < query], minlength=query)
-        possible = (counts > 0) & (linked.root[:query] != linked.root[query])
-        possible &= (sizes[:query] >= share * size - 1e-9) & (size >= share * sizes[:query] - 1e-9)
+        counts = merged(short, query)
+        possible = (counts > 0) & (sizes[:query] >= share * size - 1e-9) & (size >= share * sizes[:query] - 1e-9)
         if left is not None:
             possible &= left[:query] != left[query]
         possible = np.flatnonzero(possible)
-        possible = possible[np.argsort(-counts[possible], kind="stable")]
-        step = 1
-        while len(possible):
-            some, possible = possible[:step], possible[step:]
-            probes = long[:, None] * len(sets) + some[None, :]
-            at = np.minimum(np.searchsorted(postings, probes), len(postings) - 1)
-            shared = counts[some] + (postings[at] == probes).sum(axis=0)
-            for partner in some[100 * shared >= percent * (size + sizes[some] - shared)].tolist():
-                linked.join(query, partner)
-            possible = possible[linked.root[possible] != linked.root[query]]
-            step = min(2 * step, 256)
-    return linked.root
-
-
-def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges between similar sets, from rows of ``set_id, text`` sorted by search.
+        if len(possible):
+            shared = counts[possible]
+            if PROBE_STEPS * len(possible) * len(long) < (ends[long] - starts[long]).sum():
+                probes = long[:, None] * len(sets) + possible[None, :]
+                at = np.minimum(np.searchsorted(postings, probes), len(postings) - 1)
+                shared = shared + (postings[at] == probes).sum(axis=0)
+            else:
+                shared = shared + merged(long, query)[possible]
+            partners = possible[100 * shared >= percent * (size + sizes[possible] - shared)]
+            if len(partners):
+                yield query, partners
+        ends[own] += 1
+
+
+def _pairs(group: list[tuple], links: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``a, b`` of every link, by set."""
+    ids = np.array([r[2] for r in group])
+    for query, partners in links:
+        yield np.full(len(partners), ids[query]), ids[partners]
+
+
+def _counts(group: list[tuple], links: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``a, b, links`` of every linked set: one that it is connected to, and the texts in sets linked with it."""
+    ids, copies = np.array([r[2] for r in group]), np.array([r[3] for r in group])
+    root, count = np.arange(len(group)), np.zeros(len(group), np.int64)
+    for query, partners in links:
+        count[query] += copies[partners].sum()
+        count[partners] += copies[query]
+        joined = np.unique(np.append(root[partners], root[query]))
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    linked = np.flatnonzero(count)
+    yield ids[linked], ids[root[linked]], count[linked]
+
+
+def _search(texts: DataFrame, words: int, percent: int, listed: bool) -> DataFrame:
+    """Links between similar sets: all ``a, b`` if ``listed``, else ``a, b, links`` as ``_counts`` has them.
 
     Rows of one search (``group, one, two``: a group and a pair of its blocks)
-    follow each other; ``block`` says which of the two a row belongs to.
+    follow each other, sorted by set; ``block`` says which of the two a row belongs to.
     """
-    def flush(rows: list[tuple]) -> pa.RecordBatch:
-        edges = [], []
+    names, report = (["a", "b"], _pairs) if listed else (["a", "b", "links"], _counts)
+
+    def flush(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         keys = [r[0] for r in rows]
         begin = 0
         for end in range(1, len(rows) + 1):
             if end == len(rows) or keys[end] != keys[begin]:
-                group = rows[begin:end]
+                # Equal rows of one id bring their set more than once.
+                group = [r for n, r in enumerate(rows[begin:end], begin) if n == begin or r[2] != rows[n - 1][2]]
                 one, two = group[0][0][1:]
                 left = np.array([r[1] == one for r in group]) if one != two else None
-                roots = search_group([r[3] for r in group], percent, left)
-                for row, root in enumerate(roots.tolist()):
-                    if row != root:
-                        edges[0].append(group[row][2])
-                        edges[1].append(group[root][2])
+                for columns in report(group, search_group([r[4] for r in group], percent, left)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
                 begin = end
-        return pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in edges], names=["a", "b"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -169,30 +184,21 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 # The rows gathered so far may end in a search that goes on here.
                 whole = [r for r in rows if r[0] != keys[0]]
                 if whole:
-                    yield flush(whole)
+                    yield from flush(whole)
                     rows = rows[len(whole):]
             # Of several texts with one id, only that whose set is meant.
-            rows += [row for row in zip(keys, batch.column(3).to_pylist(), batch.column(4).to_pylist(),
-                                        ngram_sets(batch.column(5), words)) if set_hash(row[3]) == row[2]]
+            rows += [row for row in zip(keys, *(batch.column(i).to_pylist() for i in (3, 4, 5)),
+                                        ngram_sets(batch.column(6), words)) if set_hash(row[4]) == row[2]]
         if rows:
-            yield flush(rows)
-
-    return texts.mapInArrow(search, "a long, b long")
+            yield from flush(rows)
 
+    return texts.mapInArrow(search, ", ".join(f"{name} long" for name in names))
 
-def link_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
-                     percent: int = 80) -> DataFrame:
-    """The group of near copies of every text, by links of ``percent`` similarity or more.
 
-    Columns: the id, ``n_shingles`` (distinct runs of ``words`` words, A-Z in
-    lower case; a shorter text is one run) and ``component_id``, the lowest id
-    that links lead to, itself included. Texts without words are linked with
-    nothing. Rows with the same id are each grouped by their own text; rows
-    without an id join only groups of equal texts.
-    """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketches = checkpointed(sketch_sets(rows, words, percent))
-    sets = sketches.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.max("n").alias("n"))
+def _candidates(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The searches to make, with the texts of their sets, from ``id, text`` and their sketches."""
+    sets = sketches.where("n > 0").groupBy("set_id").agg(
+        F.min("id").alias("id"), F.max("n").alias("n"), F.count("*").alias("copies"))
     first = sketches.where("n > 0").join(sets.select("set_id", "id"), ["set_id", "id"]).select(
         "set_id", F.posexplode("bands").alias("band", "key"))
     together = first.groupBy("band", "key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("top"))
@@ -204,17 +210,55 @@ def link_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     sizes = sizes.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")).cast("int"))
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     searches = groups.join(sizes, "group").withColumn("block", block).select(
-        "id", "set_id", "group", "block",
+        "id", "set_id", "copies", "group", "block",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "id", "set_id", "group", F.least("block", "other").alias("one"),
+        "id", "set_id", "copies", "group", F.least("block", "other").alias("one"),
         F.greatest("block", "other").alias("two"), "block")
-    texts = (rows.join(searches, "id").repartition("group", "one", "two")
-             .sortWithinPartitions("group", "one", "two", "set_id")
-             .select("group", "one", "two", "block", "set_id", "text"))
-    linked = connected_components(_links(texts, words, percent))
-    found = sketches.select("id", "n", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
-    found = found.withColumn("component", F.coalesce("component", "set_id"))
-    lowest = found.where("component is not null").groupBy("component").agg(F.min("id").alias("lowest"))
-    return found.join(lowest, "component", "left").select(
+    return (rows.join(searches, "id").repartition("group", "one", "two")
+            .sortWithinPartitions("group", "one", "two", "set_id")
+            .select("group", "one", "two", "block", "set_id", "copies", "text"))
+
+
+def linked_pairs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
+                 percent: int = 80) -> DataFrame:
+    """Every link that ``link_near_copies`` counts, as the columns ``a`` and ``b``: two ids, the lower one first.
+
+    A group of n near copies can have n * (n - 1) / 2 of them. Rows without an
+    id are left out; links between rows with the same id too.
+    """
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sketches = checkpointed(sketch_sets(rows, words, percent))
+    ids = sketches.where("n > 0 and id is not null").select("set_id", "id").distinct()
+    links = _search(_candidates(rows, sketches), words, percent, listed=True)
+    one, two = (ids.select(F.col("set_id").alias(side), F.col("id").alias(f"id_{side}")) for side in "ab")
+    similar = links.join(one, "a").join(two, "b").where("id_a <> id_b")
+    equal = one.join(two, F.col("a") == F.col("b")).where("id_a < id_b")
+    return similar.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).union(
+        equal.select("id_a", "id_b")).distinct()
+
+
+def link_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """The group of near copies of every text, by links of ``percent`` similarity or more.
+
+    Columns: the id, ``n_shingles`` (distinct runs of ``words`` words, A-Z in
+    lower case; a shorter text is one run), ``component_id``, the lowest id
+    that links lead to, itself included, and ``n_links``, the number of other
+    rows whose texts are that similar. Texts without words are linked with
+    nothing. Rows with the same id are each grouped by their own text; rows
+    without an id join only groups of equal texts.
+    """
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sketches = checkpointed(sketch_sets(rows, words, percent))
+    links = checkpointed(_search(_candidates(rows, sketches), words, percent, listed=False))
+    linked = connected_components(links).withColumnRenamed("node", "set_id")
+    counts = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
+    sets = sketches.where("n > 0").groupBy("set_id").agg(F.min("id").alias("lowest"), F.count("*").alias("copies"))
+    sets = sets.join(linked, "set_id", "left").join(counts, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    lowest = sets.groupBy("component").agg(F.min("lowest").alias("lowest"))
+    sets = sets.drop("lowest").join(lowest, "component").select(
+        "set_id", "lowest", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return sketches.select("id", "n", "set_id").join(sets, "set_id", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-        F.coalesce("lowest", "id").alias("component_id"))
+        F.coalesce("lowest", "id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
