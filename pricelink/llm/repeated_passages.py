@@ -135,6 +135,11 @@ def _repeats(pieces: DataFrame, keep_first: bool) -> DataFrame:
     """Byte ranges ``number, first, last`` to remove, from the surroundings of anchors."""
     def flush(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(batches).sort_by([("number", "ascending"), ("position", "ascending")]).combine_chunks()
+        # Equal rows of one id bring their anchors more than once.
+        again = [np.diff(rows[c].to_numpy(), prepend=-1) == 0 for c in ("number", "position")]
+        again = again[0] & again[1]
+        again[:1] = False
+        rows = rows.filter(pa.array(~again)).combine_chunks()
         numbers, positions, low, high = (rows[c].to_numpy() for c in ("number", "position", "low", "high"))
         data = text_bytes(rows["piece"].combine_chunks().cast(pa.large_binary()))[0].reshape(-1, SPAN)
         found = repeated_starts(data, low, high, keep_first)
@@ -194,7 +199,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Columns: the id (a whole number), ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs), ``kept_sha256``, and ``kept``: the remaining bytes,
     null where nothing was removed. Null texts count as empty. Rows without an
-    id are left as they are; rows with equal id and text count as one.
+    id are left as they are. Rows with equal id and text are copies like any others.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     # Numbers texts in the order of their ids, and tells several texts with one id apart.
@@ -219,7 +224,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ranges = _repeats(_surroundings(chosen), keep_first).union(whole).groupBy("number").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
     cut = _without(chosen.select("number", "text").join(ranges, "number")).dropDuplicates(["number"])
-    return rows.select("id", "number", size.alias("n_bytes"), F.sha2("text", 256).alias("sha256")).join(
-        cut, "number", "left").select(
+    # Texts are compared once for all equal rows of an id; all of such a text is in the other rows too.
+    equal = Window.partitionBy("number", "sha256")
+    copy = F.row_number().over(equal.orderBy("id")) if keep_first else F.count("*").over(equal)
+    rows = rows.select("id", "number", size.alias("n_bytes"), F.sha2("text", 256).alias("sha256")).withColumn(
+        "gone", F.col("number").isNotNull() & (F.col("n_bytes") >= LENGTH) & (copy > 1))
+    cut = rows.join(cut, "number", "left")
+    for column, value in (("n_removed", F.col("n_bytes")), ("n_spans", F.lit(1).cast("long")),
+                          ("kept_sha256", F.sha2(F.lit(""), 256)), ("kept", F.lit(b""))):
+        cut = cut.withColumn(column, F.when(F.col("gone"), value).otherwise(F.col(column)))
+    return cut.select(
         F.col("id").alias(id_column), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept")
