@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelink.llm import (bpe, importance, jaccard_join, mixing, quality_rules, repeated_passages,
-                           secret_scan, token_records)
+from pricelink.llm import (bpe, centroids, embedding_links, importance, jaccard_join, mixing, quality_rules,
+                           repeated_passages, secret_scan, token_records)
 from pricelink.session import run_folder
 from pricelink.sources.tables import read_table
 
@@ -66,3 +66,13 @@ def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes or more that occur elsewhere."""
     docs = read_table(spark, root, "documents")
     return repeated_passages.remove_repeats(docs, keep_first=False).drop("kept")
+
+
+def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return embedding_links.link_embeddings(read_table(spark, root, "embeddings"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 40 centroids of every embedding, in exact whole numbers."""
+    return centroids.cluster(read_table(spark, root, "embeddings"))
