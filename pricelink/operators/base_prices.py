@@ -85,34 +85,27 @@ def segments(candidates: DataFrame, key: list[str]) -> DataFrame:
                        F.col("c.uom").alias("base_price_uom"))
 
 
-def _attach(rows: DataFrame, keys: list[str], candidates: DataFrame,
-            conditions: list[tuple[str, str]]) -> DataFrame:
-    """Left interval join of ``rows`` (``keys`` + ``month``) to resolved segments.
+def _attach(rows: DataFrame, candidates: DataFrame, on: dict[str, str]) -> DataFrame:
+    """``rows`` with the ``base_price`` and ``base_price_uom`` in force in their ``month``, if any.
 
-    Segments do not overlap, so a month matches at most one of them.
+    Segments do not overlap, so a month matches at most one of them. ``on`` maps
+    columns of ``rows`` to those that identify a candidate.
     """
-    seg = segments(candidates, [b for _, b in conditions]).alias("s")
-    r = rows.alias("r")
-    cond = [F.col(f"r.{a}") == F.col(f"s.{b}") for a, b in conditions]
-    cond += [F.col("s.start") <= F.col("r.month"), F.col("r.month") < F.col("s.end")]
-    return r.join(seg, cond, "left").select(
-        *[F.col(f"r.{k}").alias(k) for k in keys], F.col("r.month").alias("month"),
-        F.col("s.base_price").alias("base_price"), F.col("s.base_price_uom").alias("base_price_uom"))
+    found = segments(candidates, list(on.values())).withColumnsRenamed({key: f"_{key}" for key in on.values()})
+    same = [F.col(mine) == F.col(f"_{theirs}") for mine, theirs in on.items()]
+    inside = (F.col("start") <= F.col("month")) & (F.col("month") < F.col("end"))
+    return rows.join(found, [*same, inside], "left").select(*rows.columns, "base_price", "base_price_uom")
 
 
 def index_base_price_by_month(months: DataFrame, clean: DataFrame) -> DataFrame:
-    """For each (mnemonic, month), the index base price in force, if any."""
+    """``months`` (``mnemonic``, ``month`` and more) with the index base price in force, if any."""
     candidates = clean.filter(F.col("is_index")).select(
         "item", "effective", "expires", "base_price", "base_price_uom")
-    return _attach(months.select("mnemonic", "month"), ["mnemonic"], candidates,
-                   [("mnemonic", "item")])
+    return _attach(months, candidates, {"mnemonic": "item"})
 
 
 def material_base_price_by_month(months: DataFrame, clean: DataFrame) -> DataFrame:
-    """For each (material_nbr, supplier, month), the material's own base price."""
+    """``months`` (``material_nbr``, ``supplier``, ``month`` and more) with the material's own base price."""
     candidates = clean.filter(~F.col("is_index")).select(
-        "item", F.col("supplier").alias("c_supplier"), "effective", "expires", "base_price",
-        "base_price_uom")
-    return _attach(months.select("material_nbr", "supplier", "month").distinct(),
-                   ["material_nbr", "supplier"], candidates,
-                   [("material_nbr", "item"), ("supplier", "c_supplier")])
+        "item", F.col("supplier").alias("buyer"), "effective", "expires", "base_price", "base_price_uom")
+    return _attach(months, candidates, {"material_nbr": "item", "supplier": "buyer"})

@@ -9,14 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelink.functions.messages import manifest_ids, parse_bodies
-
-# Hash buckets per (entity, business unit) when numbering chunks: each bucket
-# is numbered in its own task, at the cost of at most this many extra chunks.
-CHUNK_BUCKETS = 16
+from pricelink.operators.ranking import with_rank
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -109,30 +106,15 @@ def pending_ids(saved: DataFrame, parsed: DataFrame) -> DataFrame:
             .distinct())
 
 
-def chunk_ids(pending: DataFrame, size: int, buckets: int = CHUNK_BUCKETS) -> DataFrame:
-    """Number every pending id into chunks of at most ``size`` per pair.
+def chunk_ids(pending: DataFrame, size: int) -> DataFrame:
+    """Number every pending id into chunks of ``size`` per pair, in the order of the ids.
 
-    Ids are hashed into ``buckets`` per pair and numbered within their
-    bucket; each bucket's chunks are then offset by the chunks of the
-    buckets before it, so chunk numbers run from 0 without gaps.
+    Chunk numbers run from 0 without gaps; only a pair's last chunk may be smaller.
     """
     if size < 1:
         raise ValueError("chunk size must be at least 1")
-    key = ["entity", "business_unit"]
-    bucketed = pending.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    within = Window.partitionBy(*key, "bucket").orderBy("id")
-    numbered = bucketed.withColumn(
-        "local_chunk", F.floor((F.row_number().over(within) - 1) / size).cast("int"))
-    per_bucket = (bucketed.groupBy(*key, "bucket").agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("n_chunks", F.ceil(F.col("n") / size).cast("int")))
-    before = Window.partitionBy(*key).orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *key, "bucket", F.coalesce(F.sum("n_chunks").over(before), F.lit(0)).cast("int")
-        .alias("offset"))
-    return (numbered.join(offsets, [*key, "bucket"])
-            .select(*key, "id", (F.col("offset") + F.col("local_chunk")).cast("int")
-                    .alias("chunk_no")))
+    ranked = with_rank(pending, ["entity", "business_unit"], "id", "place")
+    return ranked.select("entity", "business_unit", "id", F.floor(F.col("place") / size).cast("int").alias("chunk_no"))
 
 
 def plan_requests(saved: DataFrame, chunks: DataFrame, full_load: bool) -> DataFrame:

@@ -15,7 +15,7 @@ from pricelink.operators.base_prices import nan_to_null
 N_INPUTS = 5
 N_CONSTANTS = 6
 N_PROXIES = 3
-WHOLE_NUMBER = r"^[+-]?[0-9]{1,9}(\.0)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0)?$"
 
 
 def _strip(c: Column) -> Column:

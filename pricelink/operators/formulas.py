@@ -15,6 +15,7 @@ from pyspark.sql.functions import pandas_udf
 from pricelink.functions import formula as fx
 from pricelink.operators.base_prices import nan_to_null
 from pricelink.operators.contracts import N_INPUTS, window_setting
+from pricelink.session import checkpointed
 
 
 def _check_texts_batch(texts: pd.Series) -> pd.DataFrame:
@@ -33,13 +34,12 @@ def _check_texts(col: str) -> Column:
 def formula_programs(formulas: DataFrame) -> DataFrame:
     """The program and operands of each distinct valid formula text.
 
-    The table is checkpointed when it is first used, so a lost executor does not
-    make later steps compile again.
+    The table is stored, so a lost executor does not make later steps compile again.
     """
     texts = formulas.select("formula").filter(F.col("formula").isNotNull()).distinct()
     checked = texts.withColumn("c", _check_texts("formula")).filter("c.valid")
-    return checked.select(F.col("formula").alias("formula_text"), F.col("c.program").alias("program"),
-                          F.col("c.operands").alias("formula_operands")).checkpoint(eager=False)
+    return checkpointed(checked.select(F.col("formula").alias("formula_text"), F.col("c.program").alias("program"),
+                                       F.col("c.operands").alias("formula_operands")))
 
 
 def validate_formula_syntax(formulas: DataFrame) -> DataFrame:

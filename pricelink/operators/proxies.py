@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelink.functions.periods import format_period, is_month_label
-from pricelink.operators.averaging import (
-    CALCULATED_LABEL, PROXY_LABEL_PREFIX, SOURCE_LABEL, SUM_TYPE, complete_windows,
-    lagged_window_average)
+from pricelink.operators.averaging import SUM_TYPE, complete_windows, own_prices, running_sums
+from pricelink.operators.skew import join_evenly
 
 
 def best_proxy_prices(proxy_slots: DataFrame, calendar: DataFrame,
@@ -54,75 +53,45 @@ def coverage(slots: DataFrame, proxy_slots: DataFrame, calendar: DataFrame, best
                     F.coalesce("covered", F.lit(False)).alias("covered")))
 
 
-def slot_series(slots: DataFrame, extended: DataFrame) -> DataFrame:
-    """Each slot joined to every month of its index's extended series.
-
-    This is the one join keyed on the index alone, and a popular index is
-    used by many contracts; adaptive skew handling splits that key's slot
-    rows over several tasks, each joined with the (short) series.
-    """
-    return slots.join(extended.select("mnemonic", "month", "source_price", "calc_price",
-                                      "forecast_flag"), "mnemonic")
-
-
-def _priced_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    use_source = F.col("source_price").isNotNull()
-    use_proxy = ~use_source & F.col("proxy_price").isNotNull()
-    return rows.select(
-        *keys, "avg_months", "delay_months", "month", "forecast_flag",
-        F.when(use_source, F.col("source_price").cast(SUM_TYPE))
-         .when(use_proxy, F.col("proxy_price").cast(SUM_TYPE))
-         .otherwise(F.col("calc_price").cast(SUM_TYPE)).alias("price"),
-        F.when(use_proxy, F.col("proxy_uom")).alias("proxy_uom"),
-        F.when(use_source, F.lit(SOURCE_LABEL))
-         .when(use_proxy, F.concat(F.lit(PROXY_LABEL_PREFIX), F.col("proxy_mnemonic")))
-         .otherwise(F.lit(CALCULATED_LABEL)).alias("label"))
-
-
 OUTPUT = ["avg_months", "delay_months", "month", "proxy_uom", "avg_price", "n_months",
           "first_month", "last_month", "forecast_flag", "provenance"]
 
 
-def contract_input_averages(slots: DataFrame, extended: DataFrame,
-                            best_proxy: DataFrame) -> DataFrame:
-    """Complete lagged averages of every contract slot per month.
+def slot_averages(slots: DataFrame, extended: DataFrame, best_proxy: DataFrame,
+                  carry: list[str] | None = None) -> DataFrame:
+    """Complete lagged averages of every contract slot per month, beside the columns of ``slots``.
 
     A window row's price is the source price, else the best proxy price,
     else the calculated forecast; rows priced by a proxy are averaged
     separately per proxy unit, and each such group must be complete.
 
-    A slot's windows only differ from its index's windows when one of its
-    window months has a proxy price. So windows are computed once per
-    distinct (index, length, delay) and copied to the slots, and only the
-    slots with proxy prices get windows of their own.
+    The running sums of an index serve all slots that use it. Only slots with
+    proxy prices need sums of their own. A popular index is used by many
+    contracts, so both joins are split by the rows that they make. ``carry`` names
+    columns of ``extended`` to keep for each month.
     """
-    keys = ["material_nbr", "supplier", "slot", "mnemonic"]
-    # The unit plays no part in an average: slots that differ only in it are one.
-    # A window longer than its whole series is never complete, whatever length a contract asks for.
-    lengths = extended.groupBy("mnemonic").agg(F.count(F.lit(1)).alias("n_series"))
-    slots = (slots.select(*keys, "avg_months", "delay_months").distinct()
-             .join(lengths, "mnemonic").filter(F.col("avg_months") <= F.col("n_series")).drop("n_series"))
-    proxied_inputs = best_proxy.select("material_nbr", "supplier", "mnemonic").distinct()
-    proxied = slots.join(proxied_inputs, ["material_nbr", "supplier", "mnemonic"], "left_semi")
-    plain = slots.join(proxied_inputs, ["material_nbr", "supplier", "mnemonic"], "left_anti")
-
-    series_rows = extended.select("mnemonic", "month", "source_price", "calc_price", "forecast_flag")
-    configs = slots.select("mnemonic", "avg_months", "delay_months").distinct()
-    index_rows = (configs.join(series_rows, "mnemonic")
-                  .withColumn("proxy_price", F.lit(None).cast(SUM_TYPE))
-                  .withColumn("proxy_uom", F.lit(None).cast("string"))
-                  .withColumn("proxy_mnemonic", F.lit(None).cast("string")))
-    index_windows = complete_windows(
-        lagged_window_average(_priced_rows(index_rows, ["mnemonic"]), ["mnemonic"],
-                              proxy_labels=False))
-    copied = plain.select(*keys, "avg_months", "delay_months").join(
-        index_windows, ["mnemonic", "avg_months", "delay_months"])
-
-    proxy = best_proxy.select("material_nbr", "supplier", "mnemonic", "month",
-                              F.col("price").alias("proxy_price"), "proxy_uom",
+    carry = carry or []
+    key = ["material_nbr", "supplier", "mnemonic"]
+    proxied_inputs = best_proxy.select(*key).distinct()
+    prices = own_prices(extended).select("mnemonic", "month", "price", "source_price", "forecast_flag", *carry)
+
+    sums = running_sums(prices, ["mnemonic"], carry)
+    plain = join_evenly(slots.join(proxied_inputs, key, "left_anti"), sums, "mnemonic")
+
+    proxy = best_proxy.select(*key, "month", F.col("price").cast(SUM_TYPE).alias("proxy_price"), "proxy_uom",
                               "proxy_mnemonic")
-    own_rows = (slot_series(proxied.select(*keys, "avg_months", "delay_months"), extended)
-                .join(proxy, ["material_nbr", "supplier", "mnemonic", "month"], "left"))
-    own = complete_windows(lagged_window_average(_priced_rows(own_rows, keys), keys))
-    return (copied.select(*keys, *OUTPUT)
-            .unionByName(own.select(*keys, *OUTPUT)))
+    used = F.col("source_price").isNull() & F.col("proxy_price").isNotNull()
+    own = join_evenly(slots.join(proxied_inputs, key, "left_semi"), prices, "mnemonic").join(
+        proxy, [*key, "month"], "left").withColumns({
+            "price": F.when(used, F.col("proxy_price")).otherwise(F.col("price")),
+            "proxy_uom": F.when(used, F.col("proxy_uom")), "proxy_mnemonic": F.when(used, F.col("proxy_mnemonic"))})
+    columns = [*slots.columns, *[c for c in OUTPUT if c not in slots.columns], *carry]
+    return complete_windows(plain, carry).select(*columns).unionByName(
+        complete_windows(running_sums(own, slots.columns, carry), carry).select(*columns))
+
+
+def contract_input_averages(slots: DataFrame, extended: DataFrame, best_proxy: DataFrame) -> DataFrame:
+    """``slot_averages`` of the distinct slots; those that differ only in their unit are one."""
+    keys = ["material_nbr", "supplier", "slot", "mnemonic"]
+    distinct = slots.select(*keys, "avg_months", "delay_months").distinct()
+    return slot_averages(distinct, extended, best_proxy).select(*keys, *OUTPUT)

@@ -235,8 +235,3 @@ def validate_prices(prices: DataFrame, block: int = REPEAT_BLOCK) -> DataFrame:
     size = F.least(F.lit(block), F.col("copies") - F.col("b") * block)
     return spread.select("mnemonic", "period", "price", "forecast_flag", "source", "issues",
                          F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_n")).drop("_n")
-
-
-def calendar_labels(months: DataFrame) -> DataFrame:
-    """Adds the ``yyyy-MM`` label of a first-of-month ``month`` column."""
-    return months.withColumn("period", format_period("month"))

@@ -98,15 +98,20 @@ def proxy_coverage(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE,
 def contract_input_averages(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE,
                             horizon: int = HORIZON) -> DataFrame:
     """Complete lagged averages of every contract input, proxies filling gaps."""
-    prices = read_table(spark, root, "index_prices")
+    extended, best = index_inputs(read_table(spark, root, "index_prices"), read_table(spark, root, "proxies"),
+                                  as_of, horizon)
+    return proxies.contract_input_averages(_slots(spark, root), extended, best)
+
+
+def index_inputs(prices: DataFrame, substitutes: DataFrame, as_of: dt.date = RUN_DATE,
+                 horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """The extended index series and the best proxy prices."""
     preferred = series.prefer_source(prices)
-    calendar = series.forecast_calendar(series.latest_period(preferred, as_of, horizon),
-                                        as_of, horizon)
+    calendar = series.forecast_calendar(series.latest_period(preferred, as_of, horizon), as_of, horizon)
     forecast = series.flat_forecast(calendar, series.recent_observations(preferred))
     extended = series.splice_forecast(series.expand_quarters(preferred), forecast)
-    best = proxies.best_proxy_prices(contracts.proxy_slots(read_table(spark, root, "proxies")),
-                                     calendar, preferred)
-    return proxies.contract_input_averages(_slots(spark, root), extended, best)
+    best = proxies.best_proxy_prices(contracts.proxy_slots(substitutes), calendar, preferred)
+    return extended, best
 
 
 def material_base_prices_by_month(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE,
@@ -115,7 +120,8 @@ def material_base_prices_by_month(spark: SparkSession, root: str, as_of: dt.date
     extended = series.extend_series(read_table(spark, root, "index_prices"), as_of, horizon)
     first = (_slots(spark, root).filter((F.col("slot") == 1) & F.col("supplier").isNotNull())
              .select("material_nbr", "supplier", "mnemonic").distinct())
-    months = first.join(extended.select("mnemonic", "month"), "mnemonic")
+    months = first.join(extended.select("mnemonic", "month"), "mnemonic").select(
+        "material_nbr", "supplier", "month").distinct()
     clean = bp.clean_base_prices(read_table(spark, root, "base_prices"))
     return bp.material_base_price_by_month(months, clean)
 
@@ -179,8 +185,8 @@ SELECT DISTINCT label FROM (
 
 _WINDOW_SQL = ("CASE WHEN nullif({c}, 'NaN') IS NULL THEN {d} "
                "WHEN regexp_matches(regexp_replace(nullif({c}, 'NaN'), '^\\s+|\\s+$', '', 'g'), "
-               "'^[+-]?[0-9]{{1,9}}(\\.0)?$') "
-               "THEN CAST(regexp_extract(regexp_replace(nullif({c}, 'NaN'), '^\\s+|\\s+$', '', 'g'), "
+               "'^[+-]?[0-9]+(\\.0)?$') "
+               "THEN TRY_CAST(regexp_extract(regexp_replace(nullif({c}, 'NaN'), '^\\s+|\\s+$', '', 'g'), "
                "'^([+-]?[0-9]+)', 1) AS INT) END")
 
 CONTRACT_INPUT_SLOTS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(

@@ -57,7 +57,7 @@ def incremental_extract(spark: SparkSession, stream: DataFrame, saved: DataFrame
     """
     job = FeedJob(spark, os.path.join(folder, "feed"), saved=saved)
     job.run(stream)
-    pending = spark.read.parquet(job.path("current"))
+    pending = job.pending()
     requests = changes.plan_requests(saved, changes.chunk_ids(pending, chunk_size), False)
     pages = extract_pages(spark, requests, transport, page_size, os.path.join(folder, "pages"),
                           run_id)
@@ -73,9 +73,3 @@ def full_load(spark: SparkSession, entities: DataFrame, transport: Callable, fol
     pages = extract_pages(spark, requests, transport, page_size, os.path.join(folder, "pages"),
                           run_id, tasks=None)
     return records_from_pages(pages).select("entity", "id", "payload", "page_offset")
-
-
-def acknowledged_messages(job_folder: str, spark: SparkSession, entity: str) -> DataFrame:
-    """Messages of ``entity`` whose (entity, id) has been archived by the run."""
-    archive = spark.read.parquet(os.path.join(job_folder, "feed", "archive"))
-    return changes.acknowledgeable(archive, archive, entity)

@@ -12,14 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelink.operators import base_prices as bp
 from pricelink.operators import contracts, formulas as fo, lookups, pricing, proxies, series
 from pricelink.plans.index_series import HORIZON, RUN_DATE
-from pricelink.session import run_folder
+from pricelink.session import checkpointed, run_folder
 from pricelink.sources import sinks
 from pricelink.sources.tables import read_table
 
@@ -29,10 +28,6 @@ REPORT_COLUMNS = [
     "MaterialPriceStandartUOM", "MaterialPrice", "FormulaUOM", "ForecastFlag", "Quarterly", "Formula"]
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 @dataclass
 class Inputs:
     prices: DataFrame
@@ -51,58 +46,47 @@ class Inputs:
 class Forecast:
     """The stages of one forecast run, each a lazy DataFrame."""
 
-    def __init__(self, spark: SparkSession, inputs: Inputs, as_of: dt.date = RUN_DATE,
-                 horizon: int = HORIZON):
-        self.spark = spark
+    def __init__(self, inputs: Inputs, as_of: dt.date = RUN_DATE, horizon: int = HORIZON):
         self.inputs = inputs
-        # Intermediates read by several later steps are kept for the run
-        # (memory, spilling to disk); a lost block is recomputed from lineage.
-        self.preferred = preferred = _keep(series.prefer_source(inputs.prices))
-        calendar = series.forecast_calendar(series.latest_period(preferred, as_of, horizon),
-                                            as_of, horizon)
+        # Read by several later steps, and small beside the contracts' months.
+        preferred = checkpointed(series.prefer_source(inputs.prices))
+        calendar = series.forecast_calendar(series.latest_period(preferred, as_of, horizon), as_of, horizon)
         forecast = series.flat_forecast(calendar, series.recent_observations(preferred))
-        self.extended = _keep(series.splice_forecast(series.expand_quarters(preferred), forecast))
-        self.clean_base = bp.clean_base_prices(inputs.base_prices)
-        self.clean_fx = _keep(lookups.clean_fx_rates(inputs.fx_rates))
-        self.clean_uom = _keep(lookups.clean_uom_ratios(inputs.uom_ratios))
-        slots = contracts.contract_input_slots(inputs.formulas)
-        best = proxies.best_proxy_prices(contracts.proxy_slots(inputs.proxies), calendar, preferred)
-        self.averages = _keep(proxies.contract_input_averages(slots, self.extended, best))
+        extended = series.splice_forecast(series.expand_quarters(preferred), forecast)
+        self.clean_base = checkpointed(bp.clean_base_prices(inputs.base_prices))
+        self.clean_fx = lookups.clean_fx_rates(inputs.fx_rates)
+        self.clean_uom = lookups.clean_uom_ratios(inputs.uom_ratios)
+        self.units = pricing.unit_map(self.clean_uom)
+        based = bp.index_base_price_by_month(extended, self.clean_base)
+        self.extended = checkpointed(based.withColumn(
+            "base_unit", pricing.read_unit(F.col("base_price_uom"), self.units)))
+        self.best_proxy = checkpointed(proxies.best_proxy_prices(
+            contracts.proxy_slots(inputs.proxies), calendar, preferred))
         self.contract_rows = pricing.contracts(inputs.formulas)
 
-    def release(self) -> None:
-        """Drop this run's kept intermediates once its results have been consumed."""
-        for df in (self.preferred, self.extended, self.averages, self.clean_fx, self.clean_uom):
-            df.unpersist()
+    def averages(self) -> DataFrame:
+        slots = pricing.contract_slots(self.contract_rows, self.units)
+        return proxies.slot_averages(slots, self.extended, self.best_proxy, ["base_price", "base_unit"])
 
     def formula_inputs(self) -> DataFrame:
-        index_base = bp.index_base_price_by_month(self.extended.select("mnemonic", "month"),
-                                                  self.clean_base)
-        months = (self.averages.filter(F.col("slot") == 1)
-                  .select("material_nbr", "supplier", "month").distinct())
-        material_base = bp.material_base_price_by_month(months, self.clean_base)
-        rows = pricing.assemble_inputs(self.contract_rows, self.averages, index_base, material_base)
-        return pricing.operand_arrays(rows)
+        return pricing.with_operands(pricing.assemble_inputs(
+            self.contract_rows, self.averages(), self.clean_base, self.units))
 
     def harmonized(self) -> DataFrame:
-        return pricing.harmonize(self.formula_inputs(), lookups.pivot_fx_rates(self.clean_fx),
-                                 pricing.unit_map(self.clean_uom))
+        return pricing.harmonize(self.formula_inputs(), lookups.pivot_fx_rates(self.clean_fx), self.units)
 
     def held(self) -> DataFrame:
         return pricing.hold_quarterly(self.harmonized())
 
     def priced(self) -> DataFrame:
-        held = self.held()
-        evaluated = fo.evaluate(held, fo.formula_programs(self.contract_rows),
-                                pricing.operand_columns())
+        evaluated = fo.evaluate(self.held(), fo.formula_programs(self.contract_rows), pricing.operand_columns())
         issues = F.array_compact(F.concat(F.col("issues"), F.array(
             F.when(~F.col("valid"), F.lit("bad_formula")),
             F.when(F.arrays_overlap("formula_operands", "unset"), F.lit("missing_operand")))))
         evaluated = (evaluated.withColumn("issues", F.array_distinct(issues))
                      .drop("formula_operands", "unset")
-                     .withColumn("formula_uom_used",
-                                 F.coalesce(F.upper(F.col(pricing.label_col(0))),
-                                            F.lit(pricing.DEFAULT_UOM))))
+                     .withColumn("formula_uom_used", F.coalesce(F.upper(F.get("ops", F.lit(0))["label"]),
+                                                                F.lit(pricing.DEFAULT_UOM))))
         return pricing.standardize_monthly(evaluated, "formula_uom_used", "price", self.clean_uom,
                                            self.clean_fx, "price_usd_mt", "issues")
 
@@ -110,19 +94,21 @@ class Forecast:
         rows = pricing.report_rows(self.priced())
         standard = pricing.standardize_monthly(rows, "IndexUOM", "IndexPrice", self.clean_uom,
                                                self.clean_fx, "IndexPriceStandartUOM")
-        return standard.select(*REPORT_COLUMNS, "issues").distinct()
+        return pricing.describe(standard, self.contract_rows).select(*REPORT_COLUMNS, "issues").distinct()
 
 
 def _forecast(spark: SparkSession, root: str) -> Forecast:
-    return Forecast(spark, Inputs.read(spark, root))
+    return Forecast(Inputs.read(spark, root))
 
 
 def assemble_formula_inputs(spark: SparkSession, root: str) -> DataFrame:
     """One formula-input row per contract and month, inputs lined up by slot."""
+    inputs = F.transform("inputs", lambda s: F.struct(
+        s["slot"], s["mnemonic"], s["range"], s["value"], s["unit"]["label"].alias("uom"), s["base_price"],
+        s["base_unit"]["label"].alias("base_price_uom"), s["flag"], s["provenance"]))
     return _forecast(spark, root).formula_inputs().select(
-        "contract_id", "material_nbr", "supplier", "month", "forecast_flag", "inputs",
-        pricing.operand_value_array().alias("op_values"),
-        pricing.operand_label_array().alias("op_labels"), "base_price", "base_price_uom",
+        "contract_id", "material_nbr", "supplier", "month", "forecast_flag", inputs.alias("inputs"),
+        F.col("ops.value").alias("op_values"), F.col("ops.unit.label").alias("op_labels"), "base_price", "base_price_uom",
         "formula", "formula_uom", "quarterly")
 
 
@@ -130,16 +116,14 @@ def harmonize_units(spark: SparkSession, root: str) -> DataFrame:
     """Formula-input rows with mixed units converted to USD per tonne."""
     return _forecast(spark, root).harmonized().select(
         "contract_id", "material_nbr", "supplier", "month", "mixed",
-        pricing.operand_value_array().alias("op_values"),
-        pricing.operand_label_array().alias("op_labels"), "issues")
+        F.col("ops.value").alias("op_values"), F.col("ops.label").alias("op_labels"), "issues")
 
 
 def hold_quarterly_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Formula inputs with quarterly contracts held at their quarter's first month."""
     return _forecast(spark, root).held().select(
         "contract_id", "material_nbr", "supplier", "month", "quarterly",
-        pricing.operand_value_array().alias("op_values"),
-        pricing.operand_label_array().alias("op_labels"))
+        F.col("ops.value").alias("op_values"), F.col("ops.label").alias("op_labels"))
 
 
 def material_monthly_prices(spark: SparkSession, root: str) -> DataFrame:

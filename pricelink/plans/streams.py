@@ -28,7 +28,7 @@ def accumulate_pending_ids(spark: SparkSession, root: str) -> DataFrame:
     job = feed.FeedJob(spark, run_folder(spark, "accumulate_pending_ids"),
                        saved=read_table(spark, root, "saved_manifests"), archive=False)
     job.run(feed.feed_stream(spark, root))
-    return spark.read.parquet(job.path("current")).select("entity", "business_unit", "id")
+    return job.pending().select("entity", "business_unit", "id")
 
 
 def changed_id_counts_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,7 @@ def resume_change_feed(spark: SparkSession, root: str, restarts: int = 2, feed_r
     while True:
         try:
             job.run(feed.feed_stream(spark, feed_root or root, max_files=max_files))
-            return spark.read.parquet(job.path("current")).select("entity", "business_unit", "id")
+            return job.pending().select("entity", "business_unit", "id")
         except StreamingQueryException:
             if restarts == 0:
                 raise

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,3 +63,16 @@ def shared_work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared work folder for one run of a job."""
     return os.path.join(shared_work_dir(spark), job, uuid.uuid4().hex)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and stored in the shared work folder.
+
+    Later steps read them from there, also after an executor is lost, and their
+    plans begin here instead of repeating every step before.
+    """
+    context = rows.sparkSession.sparkContext
+    folder = shared_work_dir(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

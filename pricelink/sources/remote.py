@@ -99,7 +99,8 @@ def _pages_of(transport, page_size: int, attempts: int, backoff: float):
         for batch in batches:
             for req in batch.itertuples(index=False):
                 ids = None if req.ids is None else list(req.ids)
-                offset, last = 0, None
+                # One of several lanes through the same pages: every lane ends at its own empty page.
+                offset, step, last = int(req.lane) * page_size, int(req.lanes) * page_size, None
                 while True:
                     status, body = _call(transport, attempts, backoff, req.entity, ids,
                                          page_size, offset)
@@ -125,7 +126,7 @@ def _pages_of(transport, page_size: int, attempts: int, backoff: float):
                     if len(buffered) >= FLUSH_PAGES:
                         yield pd.DataFrame(buffered)
                         buffered = []
-                    offset += page_size
+                    offset += step
         if buffered:
             yield pd.DataFrame(buffered)
     return pages
@@ -143,14 +144,19 @@ def fetch_paginated(requests: DataFrame, transport: Callable, page_size: int,
     answer, or one without the record list, fails the run; so does a service
     that gives the same page twice in a row. The requests are spread over
     ``tasks`` tasks, by default as many as a shuffle has.
+
+    A request without ids may have any number of pages, and nobody knows how many
+    before the last. It is shared out: task k of n fetches pages k, k + n,
+    k + 2n, ... until an empty one.
     """
     tasks = tasks or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return requests.repartition(tasks).mapInPandas(_pages_of(transport, page_size, attempts, backoff),
-                              PAGE_SCHEMA)
+    lanes = F.when(F.col("ids").isNull(), F.lit(tasks)).otherwise(1)
+    shared = requests.withColumn("lanes", lanes).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return shared.repartition(tasks).mapInPandas(_pages_of(transport, page_size, attempts, backoff), PAGE_SCHEMA)
 
 
 def with_request_counts(pages: DataFrame) -> DataFrame:
-    """Adds ``n_requests``: the pages of a request plus the final empty one."""
+    """Adds ``n_requests``: the pages of a request with ids plus the final empty one."""
     counts = (pages.groupBy("entity", "business_unit", "chunk_no")
               .agg((F.count(F.lit(1)) + 1).cast("int").alias("n_requests")))
     return pages.join(counts, ["entity", "business_unit", "chunk_no"])
@@ -190,16 +196,9 @@ def fetch_series_pages(series: DataFrame, transport: Callable, url_template: str
                        backoff: float = 0.5) -> DataFrame:
     """Fetch one page per requested series, in parallel tasks.
 
-    ``series`` has a ``mnemonic`` column; a ``;``-separated list can be
-    split with :func:`split_series`. Returns status, page and error per
+    ``series`` has a ``mnemonic`` column. Returns status, page and error per
     series; a failed fetch is a row, not a failure of the job.
     """
     spread = series.repartition(tasks) if tasks else series
     return spread.mapInPandas(_series_of(transport, url_template, attempts, backoff),
                               SERIES_SCHEMA)
-
-
-def split_series(text_col: DataFrame, column: str = "series") -> DataFrame:
-    """One row per mnemonic of a ``;``-separated list."""
-    return (text_col.select(F.explode(F.split(F.col(column), ";")).alias("mnemonic"))
-            .select(F.trim("mnemonic").alias("mnemonic")).filter(F.col("mnemonic") != ""))

@@ -12,8 +12,8 @@ Layout under a job's folder::
     checkpoint/            streaming checkpoint (offsets, commits, state)
     archive/batch_id=N/    raw messages of batch N, all entities
     pending/batch_id=N/    (entity, business_unit, id) seen in batch N
-    snapshots/run_id=R/    pending set after run R
-    current/               copy of the latest snapshot
+    snapshots/R/           pending set after run R
+    published/             which snapshots are complete, and the last batch in each
     counts/batch_id=N/     per (entity, id) running counts updated in batch N
 """
 
@@ -23,7 +23,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricelink.operators import changes
@@ -67,6 +67,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class FeedJob:
     """Archive and pending-id accumulation of one feed, sharing one checkpoint."""
 
+    ARCHIVE_SCHEMA = ("msg_seq bigint, enqueued_at timestamp_ntz, body string, entity string, id string, "
+                      "batch_id bigint")
+
     def __init__(self, spark: SparkSession, folder: str, saved: DataFrame | None = None,
                  archive: bool = True, accumulate: bool = True, fail_after_archive=None):
         self.spark = spark
@@ -95,7 +98,7 @@ class FeedJob:
             _write_batch_part(seen, self.path("pending"), batch_id)
 
     def run(self, stream: DataFrame) -> None:
-        """Drain what is waiting, then publish the run's pending-id snapshot."""
+        """Drain what is waiting, then bring the published pending ids up to date."""
         query = (stream.writeStream.foreachBatch(self._process)
                  .option("checkpointLocation", self.path("checkpoint"))
                  .trigger(availableNow=True).start())
@@ -104,22 +107,52 @@ class FeedJob:
             self.publish_snapshot()
 
     def archived(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("archive"))
+        """All archived messages; none if the feed never held any."""
+        schema = self.ARCHIVE_SCHEMA
+        if not _exists(self.spark, self.path("archive")):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path("archive"))
+
+    def _published(self) -> Row | None:
+        """The latest complete snapshot: its ``run_id`` and the last batch ``through`` which it goes."""
+        if not _exists(self.spark, self.path("published")):
+            return None
+        return self.spark.read.parquet(self.path("published")).orderBy(F.desc("through"), F.desc("written_at")).first()
+
+    def _snapshot(self, run_id: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(f"snapshots/{run_id}"))
+
+    def _batches_after(self, batch_id: int) -> DataFrame | None:
+        if not _exists(self.spark, self.path("pending")):
+            return None
+        return self.spark.read.parquet(self.path("pending")).where(F.col("batch_id") > batch_id)
 
     def pending(self) -> DataFrame:
-        """The pending set: the saved snapshot plus every batch's ids."""
-        base = changes.current_snapshots(self.saved).select("entity", "business_unit", "id")
-        if _exists(self.spark, self.path("pending")):
-            seen = self.spark.read.parquet(self.path("pending")).select("entity", "business_unit", "id")
-            base = base.unionByName(seen)
-        return base.distinct()
-
-    def publish_snapshot(self, run_id: str | None = None) -> str:
-        """Write this run's snapshot and replace the current copy from it."""
-        run_id = run_id or uuid.uuid4().hex
-        snapshot = self.path(f"snapshots/run_id={run_id}")
-        self.pending().write.mode("overwrite").parquet(snapshot)
-        self.spark.read.parquet(snapshot).write.mode("overwrite").parquet(self.path("current"))
+        """The pending ids: the last published snapshot, at first the saved manifests, and the batches since."""
+        last = self._published()
+        known = self._snapshot(last.run_id) if last else changes.current_snapshots(self.saved)
+        new = self._batches_after(last.through if last else -1)
+        known = known.select("entity", "business_unit", "id")
+        return (known if new is None else known.union(new.select("entity", "business_unit", "id"))).distinct()
+
+    def publish_snapshot(self) -> str:
+        """Publish the pending ids, merged from the last snapshot and the batches since.
+
+        A run without new batches keeps the last snapshot, and one that stops
+        halfway leaves it in force.
+        """
+        last = self._published()
+        through = last.through if last else -1
+        new = self._batches_after(through)
+        newest = new.agg(F.max("batch_id")).first()[0] if new is not None else None
+        if last and newest is None:
+            return last.run_id
+        run_id = uuid.uuid4().hex
+        self.pending().write.parquet(self.path(f"snapshots/{run_id}"))
+        entry = self.spark.range(1).select(
+            F.lit(run_id).alias("run_id"), F.lit(through if newest is None else newest).cast("bigint").alias("through"),
+            F.current_timestamp().alias("written_at"))
+        entry.coalesce(1).write.mode("append").parquet(self.path("published"))
         return run_id
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelink.functions.messages import fill_template
 from pricelink.operators import changes
+from pricelink.operators.ranking import with_rank
 from pricelink.plans import changes as jobs
 
 from .compare import check_against_sql
@@ -115,11 +116,20 @@ def test_five_ids_in_chunks_of_two(spark):
     pending = spark.createDataFrame([("Item", "BU", i) for i in "abcde"],
                                     "entity string, business_unit string, id string")
     sizes = {}
-    for r in changes.chunk_ids(pending, 2, buckets=1).collect():
+    for r in changes.chunk_ids(pending, 2).collect():
         sizes[r["chunk_no"]] = sizes.get(r["chunk_no"], 0) + 1
     assert sizes == {0: 2, 1: 2, 2: 1}
 
 
+def test_ranks_span_tasks(spark):
+    rows = spark.range(5000).selectExpr("id % 3 as pair", "cast(hash(id) as string) as name").repartition(7)
+    ranked = with_rank(rows, ["pair"], "name", "place").collect()
+    for pair in range(3):
+        placed = sorted((r.place, r.name) for r in ranked if r.pair == pair)
+        assert [place for place, _ in placed] == list(range(len(placed)))
+        assert [name for _, name in placed] == sorted(name for _, name in placed)
+
+
 def test_requests_hold_every_pending_id_once(spark, root):
     asked = []
     for row in jobs.render_extract_requests(spark, root).collect():

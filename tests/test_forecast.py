@@ -44,7 +44,7 @@ EXAMPLE_FORMULAS = [
 
 @pytest.fixture(scope="module")
 def example(spark):
-    return fc.Forecast(spark, _example_inputs(spark, EXAMPLE_FORMULAS), AS_OF, 3)
+    return fc.Forecast(_example_inputs(spark, EXAMPLE_FORMULAS), AS_OF, 3)
 
 
 def _example_inputs(spark, contracts):
@@ -141,19 +141,17 @@ def test_unit_harmonization_cases(spark):
     from pricelink.operators import pricing
     rows = []
     for i, (a, b, _, _, _) in enumerate(HARMONIZE_CASES):
-        values = [float(a[0]), 0.0, float(b[0])] + [0.0] * 13
-        labels = [a[1], None, b[1]] + [None] * 13
-        rows.append((i, dt.date(2020, 1, 1), *values, *labels))
-    schema = ("case int, month date, " + ", ".join(f"v{i} double" for i in range(16)) + ", "
-              + ", ".join(f"l{i} string" for i in range(16)))
-    df = spark.createDataFrame(rows, schema)
+        rows.append((i, dt.date(2020, 1, 1), [(float(a[0]), a[1]), (0.0, None), (float(b[0]), b[1])] + [(0.0, None)] * 13))
+    df = spark.createDataFrame(rows, "case int, month date, ops array<struct<value: double, label: string>>")
     fx = spark.createDataFrame([("2020-01", {"EUR": 1.25})], "period string, rates map<string,double>")
     units = F.create_map(F.lit("KG"), F.lit(0.001), F.lit("MT"), F.lit(1.0))
+    df = df.withColumn("ops", F.transform("ops", lambda o: F.struct(
+        o["value"], pricing.read_unit(o["label"], units).alias("unit"))))
     got = {r["case"]: r for r in pricing.harmonize(df, fx, units).collect()}
     for i, (_, _, want_a, want_b, issues) in enumerate(HARMONIZE_CASES):
         r = got[i]
-        assert (pytest.approx(r["v0"]), r["l0"]) == (want_a[0], want_a[1]), i
-        assert (pytest.approx(r["v2"]), r["l2"]) == (want_b[0], want_b[1]), i
+        assert (pytest.approx(r["ops"][0]["value"]), r["ops"][0]["label"]) == (want_a[0], want_a[1]), i
+        assert (pytest.approx(r["ops"][2]["value"]), r["ops"][2]["label"]) == (want_b[0], want_b[1]), i
         assert list(r["issues"]) == issues, i
 
 
@@ -162,23 +160,26 @@ def test_quarterly_hold_takes_earliest_available_month(spark):
     rows = [(1, "Y", dt.date(2020, 2, 1), 7.0, 50.0), (1, "Y", dt.date(2020, 3, 1), 9.0, 60.0),
             (2, "N", dt.date(2020, 2, 1), 7.0, 50.0), (2, "N", dt.date(2020, 3, 1), 9.0, 60.0),
             (3, "y", dt.date(2020, 2, 1), 7.0, 50.0)]
-    df = spark.createDataFrame(rows, "contract_id long, quarterly string, month date, v0 double, v1 double")
-    got = {(r["contract_id"], r["month"].month): (r["v0"], r["v1"])
+    rows = [("M", "S", number, flag, month, [(value, None), (base, None)] + [(0.0, None)] * 14, [])
+            for number, flag, month, value, base in rows]
+    df = spark.createDataFrame(rows, "material_nbr string, supplier string, contract_id long, quarterly string, "
+                               "month date, ops array<struct<value: double, label: string>>, unset array<string>")
+    got = {(r["contract_id"], r["month"].month): (r["ops"][0]["value"], r["ops"][1]["value"])
            for r in pricing.hold_quarterly(df).collect()}
     assert got == {(1, 2): (7.0, 50.0), (1, 3): (7.0, 60.0), (2, 2): (7.0, 50.0), (2, 3): (9.0, 60.0)}
 
 
 def test_windows_split_by_proxy_unit(spark):
     contracts = [("M3", [("BETA", "EUR/KG", "2", "0")], [], "Input1*2", "N")]
-    run = fc.Forecast(spark, _example_inputs(spark, contracts), AS_OF, 3)
-    months = sorted(r["month"].month for r in run.averages.collect())
+    run = fc.Forecast(_example_inputs(spark, contracts), AS_OF, 3)
+    months = sorted(r["month"].month for r in run.averages().collect())
     assert months == [2, 3, 4, 6]
 
 
 def test_same_index_in_two_slots_gives_one_row_per_month(spark):
     contracts = [("M5", [("ALPHA", "USD/MT", "1", "0"), ("ALPHA", "USD/MT", "3", "1")], [],
                   "Input1+Input2", "N")]
-    run = fc.Forecast(spark, _example_inputs(spark, contracts), AS_OF, 3)
+    run = fc.Forecast(_example_inputs(spark, contracts), AS_OF, 3)
     rows = run.priced().collect()
     months = [r["month"].month for r in rows]
     assert sorted(months) == list(range(1, 8))

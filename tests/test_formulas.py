@@ -172,9 +172,11 @@ def _window_ok(text, default):
         value = default
     else:
         t = text.strip()
-        if not re.fullmatch(r"[+-]?[0-9]{1,9}(\.0)?", t):
+        if not re.fullmatch(r"[+-]?[0-9]+(\.0)?", t):
             return False
         value = int(t.split(".")[0])
+        if abs(value) >= 2 ** 31:
+            return False
     return value >= (1 if default == 1 else 0)
 
 

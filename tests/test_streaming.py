@@ -70,15 +70,14 @@ def test_restarts_give_the_uninterrupted_result(spark, root, split_feed):
             assert attempts < 10
     assert attempts == 3
     expected = _rows(batch_jobs.pending_ids(spark, root), ["entity", "business_unit", "id"])
-    assert _rows(spark.read.parquet(job.path("current")), ["entity", "business_unit", "id"]) == expected
+    assert _rows(job.pending(), ["entity", "business_unit", "id"]) == expected
     archive = job.archived()
     parsed = changes.parse_messages(read_table(spark, root, "change_messages"))
     assert archive.select("msg_seq").distinct().count() == parsed.count()
     assert archive.select("batch_id").distinct().count() == N_FILES
     dedup = archive.dropDuplicates(["msg_seq"])
     assert _rows(dedup, ["msg_seq", "body", "entity", "id"]) == _rows(parsed, ["msg_seq", "body", "entity", "id"])
-    snapshots = spark.read.parquet(job.path("snapshots"))
-    assert snapshots.select("run_id").distinct().count() == 1
+    assert spark.read.parquet(job.path("published")).count() == 1
 
 
 def test_replayed_batch_is_harmless(spark, root, split_feed):
@@ -94,6 +93,32 @@ def test_replayed_batch_is_harmless(spark, root, split_feed):
     assert first == again
 
 
+def test_a_run_adds_its_own_batches_to_the_last_snapshot(spark, root, split_feed):
+    folder, schema = split_feed
+    saved = read_table(spark, root, "saved_manifests")
+    job = feed.FeedJob(spark, tempfile.mkdtemp(prefix="steps-"), saved=saved, archive=False)
+    for number in range(2):
+        job._process(spark.read.schema(schema).parquet(os.path.join(folder, f"part{number}")), number)
+        run_id = job.publish_snapshot()
+        assert job.publish_snapshot() == run_id
+    published = spark.read.parquet(job.path("published")).orderBy("through").collect()
+    assert [r.through for r in published] == [0, 1]
+    parts = spark.read.schema(schema).parquet(*[os.path.join(folder, f"part{n}") for n in range(2)])
+    expected = changes.pending_ids(saved, changes.parse_messages(parts))
+    columns = ["entity", "business_unit", "id"]
+    assert _rows(job.pending(), columns) == _rows(expected, columns)
+
+
+def test_an_empty_feed_leaves_an_empty_archive(spark, root, tmp_path):
+    read_table(spark, root, "change_messages").limit(0).write.parquet(str(tmp_path / "change_messages.parquet"))
+    read_table(spark, root, "saved_manifests").write.parquet(str(tmp_path / "saved_manifests.parquet"))
+    archived = streams.archive_change_feed(spark, str(tmp_path))
+    assert archived.collect() == [] and "batch_id" in archived.columns
+    saved = changes.current_snapshots(read_table(spark, root, "saved_manifests"))
+    assert streams.accumulate_pending_ids(spark, str(tmp_path)).count() == saved.select(
+        "entity", "business_unit", "id").distinct().count()
+
+
 def test_running_counts_survive_restart(spark, root, split_feed):
     folder, schema = split_feed
     work = tempfile.mkdtemp(prefix="counts-")
