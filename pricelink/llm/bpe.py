@@ -29,8 +29,10 @@ from tokenizers import Tokenizer
 
 from pricelink.llm.texts import by_slice
 
-#: Chunks one encoder remembers before it starts afresh.
-REMEMBERED_CHUNKS = 400_000
+#: Chunks in each of the two tables that one encoder remembers: the newer one and the one before it.
+REMEMBERED_CHUNKS = 250_000
+#: Merged words that it remembers.
+REMEMBERED_WORDS = 200_000
 
 #: The word pattern of the tokenizer, and the line feed that parts chunks here.
 PIECES = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -55,6 +57,16 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@functools.lru_cache(maxsize=1)
+def _unassigned() -> np.ndarray:
+    """For every code point, whether Python's own tables lack it and so can't tell its case or form."""
+    return np.array([unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)])
+
+
+def _has_unassigned(text: str) -> bool:
+    return not text.isascii() and bool(_unassigned()[np.frombuffer(text.encode("utf-32-le"), "<u4")].any())
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE vocabulary whose words end in ``</w>``."""
 
@@ -70,6 +82,9 @@ class WordEncoder:
         self._index_rules(vocabulary, rules)
         self._index_tokens(vocabulary)
         self.chunks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        model = self.tokenizer.model
+        self.merge = functools.lru_cache(REMEMBERED_WORDS)(lambda word: [token.id for token in model.tokenize(word)])
         self.tried = self.failed = 0
 
     def _index_rules(self, vocabulary: dict[str, int], rules: list[tuple[str, str]]) -> None:
@@ -163,9 +178,9 @@ class WordEncoder:
     def _merge(self, data: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[int]]:
         """The ids of the numbered words by exact merging, and how many each has."""
         names = data.tobytes().decode("latin-1").translate(self.letters)
-        merge, ids, lengths = self.tokenizer.model.tokenize, [], []
+        merge, ids, lengths = self.merge, [], []
         for start, end in zip(bounds[words].tolist(), bounds[words + 1].tolist()):
-            found = [token.id for token in merge(names[start:end])]
+            found = merge(names[start:end])
             ids += found
             lengths.append(len(found))
         return np.array(ids, np.int64), lengths
@@ -177,14 +192,19 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as 32-bit little-endian bytes."""
         split = [text.split() for text in texts]
-        known = self.chunks
-        missing = list({c for chunks in split for c in chunks if c not in known})
-        if len(known) + len(missing) > REMEMBERED_CHUNKS:
-            known = self.chunks = {}
-            missing = list({c for chunks in split for c in chunks})
-        # A few texts hold special tokens, or separators that only Python takes for blanks.
+        if len(self.chunks) > REMEMBERED_CHUNKS:
+            self.chunks, self.older = {}, self.chunks
+        known, older = self.chunks, self.older
+        missing = set().union(*split).difference(known)
+        back = {c: older[c] for c in missing if c in older}
+        known.update(back)
+        missing = list(missing.difference(back))
+        # A few texts hold special tokens, characters newer than Python's tables, or separators that
+        # only Python takes for blanks.
         odd = {c for c in missing if any(s in c for s in self.special)} if any(
             s in c for s in self.special for c in texts) else set()
+        if _has_unassigned("".join(missing)):
+            odd.update(filter(_has_unassigned, missing))
         plain = [c for c in missing if c not in odd] if odd else missing
         for start in range(0, len(plain), 20_000):
             part = plain[start:start + 20_000]

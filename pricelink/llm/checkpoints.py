@@ -4,16 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pricelink.session import run_folder, shared_work_dir
+from pricelink.session import checkpointed, run_folder
 
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once and stored where every executor can read them again."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_work_dir(rows.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+__all__ = ["checkpointed", "stored"]
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ MATES = 8
 BLOCK_CODES, BLOCK_VECTORS = 1 << 17, 1 << 13
 #: One vector in this many is counted to find large keys.
 SAMPLE = 64
+#: Vectors with a common key up to which all pairs are compared.
+FEW = 16
 #: Rows of a group that are compared with all others at once.
 STRIP = 256
 
@@ -138,19 +140,19 @@ def alike_codes(codes: np.ndarray, begins: np.ndarray, most: int) -> tuple[np.nd
     """Edges that connect all rows of one search whose codes differ in ``most`` signs at most.
 
     In a large search, each row found leaves the ones still to be found, so a crowd of
-    near copies takes as many steps as it has rows.
+    near copies takes as many steps as it has rows, and is tied to its first row.
     """
     ends = np.repeat(begins[1:], np.diff(begins))
     found: list[tuple[np.ndarray, np.ndarray]] = []
     sizes = np.diff(begins)
-    left = np.flatnonzero(np.repeat(sizes <= STRIP, sizes))
+    left = np.flatnonzero(np.repeat(sizes <= FEW, sizes))
     step = 1
     while len(left):
         left = left[left + step < ends[left]]
         near = np.bitwise_count(codes[left] ^ codes[left + step]).sum(axis=1) <= most
         found.append((left[near], left[near] + step))
         step += 1
-    for begin, end in zip(begins[:-1][sizes > STRIP].tolist(), begins[1:][sizes > STRIP].tolist()):
+    for begin, end in zip(begins[:-1][sizes > FEW].tolist(), begins[1:][sizes > FEW].tolist()):
         left = np.arange(begin, end)
         while len(left):
             root, front, left = left[0], left[:1], left[1:]
@@ -181,7 +183,7 @@ def groups_of(vectors: DataFrame, cosine: float) -> DataFrame:
             a, b = alike_codes(np.stack(codes, axis=1).view(np.uint64), begins, most)
             yield pa.RecordBatch.from_arrays([pa.array(numbers[a]), pa.array(numbers[b])], names=["a", "b"])
 
-    edges = rows.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two").mapInArrow(
+    edges = rows.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two", "number").mapInArrow(
         apply, "a long, b long")
     return connected_components(edges).withColumnRenamed("node", "number").withColumnRenamed("component", "group")
 

@@ -191,4 +191,6 @@ class Sampler:
 
     def choose(self, docs: DataFrame) -> DataFrame:
         """The chosen rows of ``docs``, unchanged."""
-        return self._keyed(docs).where(F.col("key_") >= self.threshold).drop("weight_", "key_")
+        names = [f"own_{c}" if c in ("weight_", "key_") else c for c in docs.columns]
+        chosen = self._keyed(docs.toDF(*names)).where(F.col("key_") >= self.threshold)
+        return chosen.select(*names).toDF(*docs.columns)

@@ -133,7 +133,10 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     made = ("size", "source_size", "target", "pieces")
     others = [c for c in docs.columns if c not in made]
     order = F.xxhash64(F.lit(seed), F.col(id_column))
-    rows = docs.select(*others, count_words(F.col(text_column)).alias("size"), order.alias("order_"),
+    # Under names of their own, no column of the table can clash with those made here.
+    names = {f"own_{c}": c for c in others}
+    rows = docs.select(*[F.col(c).alias(own) for own, c in names.items()],
+                       count_words(F.col(text_column)).alias("size"), order.alias("order_"),
                        F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("key_"),
                        F.col(source_column).isNull().alias("none_"))
     rows = rows.withColumn("range_", (F.shiftright("order_", 54) + 512).cast("int"))
@@ -149,11 +152,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     earlier = Window.partitionBy("none_", "key_").orderBy("range_").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("range_start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
     ranges = ranges.join(sources, ["none_", "key_"])
-    within = Window.partitionBy("none_", "key_", "range_").orderBy("order_", id_column, "size").rowsBetween(
+    within = Window.partitionBy("none_", "key_", "range_").orderBy("order_", f"own_{id_column}", "size").rowsBetween(
         Window.unboundedPreceding, 0)
     rows = rows.withColumn("end_", F.sum("size").over(within)).join(ranges, ["none_", "key_", "range_"])
     rows = rows.withColumn("start_", F.col("range_start") + F.col("end_") - F.col("size"))
-    return rows.select(*others, "size", "source_size", "target", _pieces(block_words, shards).alias("pieces"))
+    return rows.select(*names, "size", "source_size", "target", _pieces(block_words, shards).alias("pieces")).select(
+        *[F.col(own).alias(c) for own, c in names.items()], *made)
 
 
 def _pieces(block_words: int, shards: int) -> Column:

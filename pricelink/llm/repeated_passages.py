@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pricelink.llm.checkpoints import stored
 from pricelink.llm.texts import by_slice, mix, rolling_hashes, sliced, sliding_least, span_hashes, text_bytes
+from pricelink.operators.ranking import with_rank
 
 LENGTH, ANCHOR = 200, 32
 #: Bytes that a stretch can have on either side of its anchor's start and end.
@@ -190,6 +191,18 @@ def _without(rows: DataFrame) -> DataFrame:
         by_slice(cut), "number long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``id, number, text``: numbers in the order of the ids, which also tell several texts with one id apart."""
+    lowest, highest = rows.agg(F.min("id"), F.max("id")).first()
+    mark = F.xxhash64("text").bitwiseAND(F.lit(65535))
+    if lowest is None or max(highest, -lowest) < 1 << 46:
+        return rows.select("id", (F.col("id") * 65536 + mark).alias("number"), "text")
+    # Larger ids leave no room for the mark, so their order is counted instead.
+    key = F.struct("id", mark.alias("mark")).alias("key")
+    ranks = with_rank(rows.where("id is not null").select(key).distinct(), [], "key", "number")
+    return rows.select("id", "text", key).join(ranks, "key", "left").select("id", "number", "text")
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    keep_first: bool = True) -> DataFrame:
     """Cut every byte covered by ``LENGTH`` bytes that also start elsewhere, in the same text or another.
@@ -201,10 +214,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     null where nothing was removed. Null texts count as empty. Rows without an
     id are left as they are. Rows with equal id and text are copies like any others.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    # Numbers texts in the order of their ids, and tells several texts with one id apart.
-    number = F.col(id_column) * 65536 + F.xxhash64(text).bitwiseAND(F.lit(65535))
-    rows = docs.select(F.col(id_column).alias("id"), number.alias("number"), text.alias("text"))
+    rows = _numbered(docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")))
     found = find_anchors(rows.where("number is not null")).repartition("key")
     anchor, same = Window.partitionBy("key"), Window.partitionBy("key", "around")
     found = (found.withColumn("turn", F.dense_rank().over(same.orderBy("number", "position")))

@@ -27,11 +27,10 @@ LENGTH, INNER = 20, 10
 def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte positions (in all texts together) and hashes of all anchors, and their offsets by text.
 
-    A text shorter than ``LENGTH`` has one anchor, itself; an empty one has none.
+    A text without any, as those shorter than ``LENGTH`` are, has one anchor: itself. An empty one has none.
     """
     data, offsets = text_bytes(texts)
     sizes = np.diff(offsets)
-    short = np.flatnonzero((sizes > 0) & (sizes < LENGTH))
     found = np.zeros(0, np.int64)
     if len(data) >= LENGTH:
         inner, span = rolling_hashes(data, INNER), LENGTH - INNER + 1
@@ -39,6 +38,8 @@ def anchors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         edge = (inner[:len(least)] == least) | (inner[span - 1:] == least)
         found = np.flatnonzero(edge)
         found = found[found + LENGTH <= offsets[np.searchsorted(offsets, found, "right")]]
+    anchored = np.bincount(np.searchsorted(offsets, found, "right") - 1, minlength=len(sizes)) > 0
+    short = np.flatnonzero((sizes > 0) & ~anchored)
     position = np.concatenate([found, offsets[short]])
     end = np.concatenate([found + LENGTH, offsets[short + 1]])
     order = np.argsort(position, kind="stable")
