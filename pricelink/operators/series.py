@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelink.functions.periods import (
-    format_period, horizon_month, is_month_label, is_period_label, is_quarter_label,
+    horizon_month, is_month_label, is_period_label, is_quarter_label,
     label_month, period_end_month, quarter_first_month)
 
 PRICE_TYPE = "decimal(38,18)"
