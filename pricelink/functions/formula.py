@@ -38,9 +38,9 @@ BINARY = {ast.Add: "+", ast.Sub: "-", ast.Mult: "*", ast.Div: "/", ast.FloorDiv:
           ast.Mod: "%", ast.Pow: "pow"}
 UNARY = {ast.UAdd: "plus", ast.USub: "negate", ast.Not: "not"}
 COMPARISONS = {ast.Lt: "<", ast.LtE: "<=", ast.Gt: ">", ast.GtE: ">=", ast.Eq: "==", ast.NotEq: "!="}
-# Whole-number powers longer than this many bits count as an overflow. A price
-# has at most 1,024; the margin leaves room for dividing large powers.
-POWER_BITS = 100_000
+# Whole-number powers longer than this many bits count as an overflow, since they would
+# take minutes and gigabytes. A price has at most 1,024; large powers may be divided.
+POWER_BITS = 4_000_000
 PROGRAM_TYPE = "array<struct<op:string, takes:int, arg:double>>"
 
 
@@ -52,7 +52,7 @@ class _Invalid(Exception):
 
 def _power(base, exponent):
     if isinstance(base, int) and isinstance(exponent, int) \
-            and abs(base) > 1 and base.bit_length() * exponent > POWER_BITS:
+            and abs(base) > 1 and (abs(base).bit_length() - 1) * exponent > POWER_BITS:
         raise OverflowError("power too large for a price")
     return base ** exponent
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 OPEN_START = dt.date(1900, 1, 1)
 OPEN_END = dt.date(2999, 1, 1)
 NAN_TEXT = "NaN"
+# Months are counted from the year 0; 2**17 of them reach beyond the year 9999.
+_LEVEL_COUNT = 17
 
 
 def nan_to_null(c) -> Column:
@@ -59,30 +61,62 @@ def clean_base_prices(raw: DataFrame) -> DataFrame:
         .distinct())
 
 
+def _first_month(date: str) -> Column:
+    """The number of the first month that begins on or after ``date``."""
+    return F.year(date) * 12 + F.month(date) - 1 + (F.dayofmonth(date) > 1).cast("int")
+
+
+def _month_start(number: str) -> Column:
+    return F.make_date(F.floor(F.col(number) / 12).cast("int"), F.col(number) % 12 + 1, F.lit(1))
+
+
+def _levels() -> Column:
+    return F.sequence(F.lit(0), F.lit(_LEVEL_COUNT - 1))
+
+
+def _blocks(first: Column, last: Column) -> Column:
+    """The months from ``first`` to before ``last`` as few blocks ``(level, block)``.
+
+    A block of level k is a run of 2**k months that starts at a multiple of its length.
+    """
+    def at_level(level: Column) -> Column:
+        start = -F.call_function("shiftright", -first, level)
+        end = F.call_function("shiftright", last, level)
+        return F.array(
+            F.when((start < end) & (start % 2 == 1), F.struct(level.alias("level"), start.alias("block"))),
+            F.when((start < end) & (end % 2 == 1), F.struct(level.alias("level"), (end - 1).alias("block"))))
+    return F.filter(F.flatten(F.transform(_levels(), at_level)), lambda b: b.isNotNull())
+
+
 def segments(candidates: DataFrame, key: list[str]) -> DataFrame:
-    """Overlapping intervals resolved into non-overlapping segments per key.
+    """Overlapping intervals resolved into non-overlapping segments of whole months per key.
 
     Every interval bound of a key starts a segment that runs to the next
     bound; each segment keeps its winning price: the latest effective date,
     then the larger price (nulls last), then the unit by code point (nulls
-    last). This works on the small base-price table, so the months that are
-    looked up later need no aggregate of their own.
+    last).
+
+    Intervals and segments meet in blocks of months: an interval is made up of at most
+    two blocks of each length, a segment lies in one of each. So the work grows with
+    the number of intervals, not with its square, and a key with very many of them
+    is combined before the shuffle and spread over its blocks.
     """
-    bounds = (candidates.select(*key, F.explode(F.array("effective", "expires")).alias("start"))
-              .distinct())
-    order = Window.partitionBy(*key).orderBy("start")
-    spans = (bounds.withColumn("end", F.lead("start").over(order))
-             .filter(F.col("end").isNotNull()))
-    covering = (spans.join(candidates, key)
-                .filter((F.col("effective") <= F.col("start")) & (F.col("end") <= F.col("expires"))))
     choice = F.struct(
         (-F.datediff(F.col("effective"), F.lit(OPEN_START))).alias("neg_effective"),
         F.col("base_price").isNull().alias("no_price"), (-F.col("base_price")).alias("neg_price"),
         F.col("base_price_uom").isNull().alias("no_uom"), F.col("base_price_uom").alias("uom"),
         F.col("base_price").alias("base_price"))
-    best = covering.groupBy(*key, "start", "end").agg(F.min(choice).alias("c"))
-    return best.select(*key, "start", "end", F.col("c.base_price").alias("base_price"),
-                       F.col("c.uom").alias("base_price_uom"))
+    spans = candidates.select(*key, _first_month("effective").alias("first"), _first_month("expires").alias("last"),
+                              choice.alias("choice")).where("first < last")
+    best = (spans.select(*key, "choice", F.inline(_blocks(F.col("first"), F.col("last"))))
+            .groupBy(*key, "level", "block").agg(F.min("choice").alias("choice")))
+    bounds = spans.select(*key, F.explode(F.array("first", "last")).alias("first")).distinct()
+    pieces = (bounds.withColumn("last", F.lead("first").over(Window.partitionBy(*key).orderBy("first")))
+              .where("last is not null").withColumn("level", F.explode(_levels()))
+              .withColumn("block", F.call_function("shiftright", "first", "level")))
+    found = pieces.join(best, [*key, "level", "block"]).groupBy(*key, "first", "last").agg(F.min("choice").alias("c"))
+    return found.select(*key, _month_start("first").alias("start"), _month_start("last").alias("end"),
+                        F.col("c.base_price").alias("base_price"), F.col("c.uom").alias("base_price_uom"))
 
 
 def _attach(rows: DataFrame, candidates: DataFrame, on: dict[str, str]) -> DataFrame:

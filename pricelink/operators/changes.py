@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from pricelink.functions.messages import manifest_ids, parse_bodies
 from pricelink.operators.ranking import with_rank
+from pricelink.operators.skew import join_evenly
+
+#: Messages of one id that are matched by one task.
+BUSY_ID_MESSAGES = 1_000_000
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -67,12 +71,14 @@ def approx_ids_by_day(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def acknowledgeable(queue: DataFrame, archive: DataFrame, entity: str) -> DataFrame:
-    """Queued messages of ``entity`` whose (entity, id) has been archived."""
+    """Queued messages of ``entity`` whose (entity, id) has been archived.
+
+    The messages of a very busy id are shared out to several tasks.
+    """
     archived = (archive.filter((F.col("entity") == entity) & F.col("id").isNotNull())
                 .select("id").distinct())
-    return (queue.filter((F.col("entity") == entity) & F.col("id").isNotNull())
-            .join(archived, "id", "left_semi")
-            .select("msg_seq", "entity", "id"))
+    queued = queue.filter((F.col("entity") == entity) & F.col("id").isNotNull()).select("msg_seq", "entity", "id")
+    return join_evenly(queued, archived, "id", BUSY_ID_MESSAGES).select("msg_seq", "entity", "id")
 
 
 def current_snapshots(saved: DataFrame) -> DataFrame:

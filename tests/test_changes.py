@@ -159,3 +159,13 @@ def test_failed_extract_clears_nothing(spark, root, tmp_path):
         jobs.pending_after_extract(spark, root, started_at=jobs.dt.datetime(2030, 1, 1), extract=fail, path=path)
     assert spark.read.parquet(path).count() == before > 0
     assert jobs.pending_after_extract(spark, root, started_at=jobs.dt.datetime(2030, 1, 1), path=path).count() == 0
+
+
+def test_busy_id_is_acknowledged_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(changes, "BUSY_ID_MESSAGES", 50)
+    queue = spark.range(1000).selectExpr(
+        "id as msg_seq", "'Material' as entity", "if(id % 10 < 8, 'busy', cast(id as string)) as id")
+    archive = queue.where("msg_seq < 500")
+    found = changes.acknowledgeable(queue, archive, "Material")
+    wanted = {n for n in range(1000) if n % 10 < 8 or n < 500}
+    assert {r.msg_seq for r in found.collect()} == wanted and found.count() == len(wanted)

@@ -151,6 +151,19 @@ def test_snapshot_overwrite_keeps_old_on_empty(spark):
     assert spark.read.parquet(path).count() == 1
 
 
+def test_failed_snapshot_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "rates")
+    assert sinks.overwrite_snapshot(spark.range(3), path)
+    broken = spark.range(100).selectExpr("if(id = 99, raise_error('lost source'), id) as id")
+    with pytest.raises(Exception, match="lost source"):
+        sinks.overwrite_snapshot(broken, path)
+    assert spark.read.parquet(path).count() == 3
+    assert sinks.overwrite_snapshot(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 5
+    kept = list(tmp_path.glob("rates.replaced-*"))
+    assert [spark.read.parquet(str(folder)).count() for folder in kept] == [3]
+
+
 def test_export_csv_round_trip(spark):
     path = tempfile.mkdtemp(prefix="report-") + "/report"
     df = spark.createDataFrame([("M1", dt.date(2020, 1, 1).isoformat(), 62.5)],
