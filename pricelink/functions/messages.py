@@ -66,6 +66,18 @@ def parse_bodies(messages: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_json", "_object")
 
 
+# When a change occurred, in UTC, with up to six decimals of a second.
+OCCURRED_ON = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z\z"
+
+
+def change_details(body: Column) -> Column:
+    """The ``occurred_on`` time and ``change_type`` of a message body; null where missing or of another form."""
+    keys = F.from_json(body, "struct<occurredOn:variant, changeType:variant>", STRICT)
+    text = _string(keys["occurredOn"])
+    return F.struct(F.when(text.rlike(OCCURRED_ON), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")).alias("occurred_on"),
+                    _string(keys["changeType"]).alias("change_type"))
+
+
 def manifest_ids(manifest, entity) -> Column:
     """The id array a manifest holds under ``entity``; null when unreadable.
 

@@ -7,9 +7,13 @@ bytes and shuffles them beyond its threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelink.functions.periods import horizon_month, label_month
+
 TONNE = "MT"
 # A unit that is relabelled as tonnes without any change of value.
 TONNE_ALIAS = "MMBTU"
@@ -34,6 +38,21 @@ def clean_fx_rates(fx: DataFrame) -> DataFrame:
                     "n_rows", (F.col("lo") != F.col("hi")).alias("conflict")))
 
 
+def extend_rates(clean_fx: DataFrame, as_of: dt.date, horizon: int) -> DataFrame:
+    """Monthly rates of every currency without holes, up to the horizon month at least.
+
+    A month without a rate, or whose rows disagree, takes the latest earlier one, and
+    ``rate_month`` tells where it comes from. Each known rate is repeated up to the
+    next, so only the known ones are sorted.
+    """
+    known = (clean_fx.filter(~F.col("conflict")).select("currency", label_month("period").alias("rate_month"), "rate")
+             .filter(F.col("rate_month").isNotNull()))
+    following = F.lead("rate_month").over(Window.partitionBy("currency").orderBy("rate_month"))
+    last = F.coalesce(F.add_months(following, -1), F.greatest("rate_month", F.lit(horizon_month(as_of, horizon))))
+    months = F.sequence("rate_month", last, F.expr("interval 1 month"))
+    return known.withColumn("months", months).select("currency", F.explode("months").alias("month"), "rate", "rate_month")
+
+
 def clean_uom_ratios(uom: DataFrame) -> DataFrame:
     """One ratio to tonnes per unit, flagging units whose rows disagree."""
     usable = uom.filter((F.upper(F.trim("target_uom")) == TONNE) & F.col("uom").isNotNull()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricelink.functions.messages import fill_template
 from pricelink.operators import changes
 from pricelink.session import run_folder
+from pricelink.sources.records import record_fields
 from pricelink.sources.sinks import write_quarantine
 from pricelink.sources.tables import read_table
 
@@ -119,6 +120,11 @@ def render_extract_requests(spark: SparkSession, root: str, template: str = REQU
     return plan_extract(spark, root).select("entity", "business_unit", "chunk_no", body.alias("body"))
 
 
+def flatten_record_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every value inside the extracted records, one row each with the path to it."""
+    return record_fields(read_table(spark, root, "entity_records"))
+
+
 def missed_record_changes(spark: SparkSession, root: str) -> DataFrame:
     """Remote records whose latest update the change feed never announced."""
     return changes.unannounced_records(read_table(spark, root, "entity_records"),

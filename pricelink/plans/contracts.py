@@ -24,6 +24,11 @@ def clean_fx_rates(spark: SparkSession, root: str) -> DataFrame:
     return lookups.clean_fx_rates(read_table(spark, root, "fx_rates"))
 
 
+def extend_fx_rates(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE, horizon: int = HORIZON) -> DataFrame:
+    """Every currency's monthly rates without holes, up to the forecast horizon."""
+    return lookups.extend_rates(lookups.clean_fx_rates(read_table(spark, root, "fx_rates")), as_of, horizon)
+
+
 def clean_uom_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Unit-to-tonne lookup with conflicting units flagged."""
     return lookups.clean_uom_ratios(read_table(spark, root, "uom_ratios"))
@@ -138,6 +143,18 @@ WHERE period IS NOT NULL AND target_currency IS NOT NULL AND rate IS NOT NULL
 GROUP BY 1, 2
 """
 
+EXTEND_FX_RATES_SQL = f"""
+WITH known AS (
+  SELECT currency, CAST(period || '-01' AS DATE) AS month, rate FROM ({CLEAN_FX_RATES_SQL})
+  WHERE NOT conflict AND regexp_full_match(period, '[0-9]{{4}}-(0[1-9]|1[0-2])')),
+months AS (
+  SELECT currency, CAST(unnest(generate_series(
+           min(month), greatest(max(month), DATE '{RUN_DATE:%Y-%m-01}' + INTERVAL {HORIZON} MONTH), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM known GROUP BY currency)
+SELECT m.currency, m.month, k.rate, k.month AS rate_month
+FROM months m ASOF JOIN known k ON m.currency = k.currency AND m.month >= k.month
+"""
+
 CLEAN_UOM_RATIOS_SQL = """
 SELECT upper(trim(uom)) AS unit,
        CASE WHEN min(CAST(ratio AS DOUBLE)) = max(CAST(ratio AS DOUBLE)) THEN min(CAST(ratio AS DOUBLE)) END AS ratio,

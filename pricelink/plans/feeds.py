@@ -22,7 +22,7 @@ def extract_year_month_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def index_page_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Published prices that differ between two fetches of a series page."""
-    return pg.page_revisions(read_table(spark, root, "index_pages"))
+    return pg.page_revisions(read_table(spark, root, "index_pages")).drop("fetched_at")
 
 
 def failed_page_fetches(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,11 @@ def changed_id_counts_stream(spark: SparkSession, root: str) -> DataFrame:
                                run_folder(spark, "changed_id_counts_stream"))
 
 
+def latest_record_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every record's latest change by when it occurred, whatever order the messages came in."""
+    return feed.latest_changes(spark, feed.feed_stream(spark, root), run_folder(spark, "latest_record_changes"))
+
+
 def resume_change_feed(spark: SparkSession, root: str, restarts: int = 2, feed_root: str | None = None,
                        max_files: int = 1, after_archive: Callable[[int], None] | None = None) -> DataFrame:
     """Archive and pending ids in one checkpointed stream that is restarted when it stops.

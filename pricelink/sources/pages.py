@@ -124,13 +124,20 @@ def page_revisions(pages: DataFrame) -> DataFrame:
             .withColumn("previous_page_id", F.lag("page_id").over(fetches))
             .filter(F.col("previous_page_id").isNotNull()))
     merged = F.map_zip_with("old", "new", lambda period, old, new: F.struct(old.alias("old"), new.alias("new")))
-    return (both.select("mnemonic", "page_id", "previous_page_id", F.explode(merged).alias("period", "v"))
+    return (both.select("mnemonic", "page_id", "previous_page_id", "fetched_at", F.explode(merged).alias("period", "v"))
             .filter(~F.col("v.old").eqNullSafe(F.col("v.new")))
-            .select("mnemonic", "page_id", "previous_page_id", "period",
+            .select("mnemonic", "page_id", "previous_page_id", "fetched_at", "period",
                     F.col("v.old.price").alias("old_price"), F.col("v.new.price").alias("new_price"),
                     F.col("v.old.flag").alias("old_flag"), F.col("v.new.flag").alias("new_flag")))
 
 
+def price_revisions(pages: DataFrame) -> DataFrame:
+    """Published prices that a later page changed or withdrew, with the day of that page."""
+    gone_or_new = F.col("new_price").isNull() | (F.col("new_price") != F.col("old_price"))
+    return page_revisions(pages).filter(F.col("old_price").isNotNull() & gone_or_new).select(
+        "mnemonic", "period", F.to_date("fetched_at").alias("revised_on"))
+
+
 def failed_fetches(pages: DataFrame) -> DataFrame:
     """Mnemonics without a usable page, with the reason and their fetch history.
 

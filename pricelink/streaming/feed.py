@@ -15,6 +15,7 @@ Layout under a job's folder::
     snapshots/R/           pending set after run R
     published/             which snapshots are complete, and the last batch in each
     counts/batch_id=N/     per (entity, id) running counts updated in batch N
+    latest/batch_id=N/     per (entity, id) latest change as of batch N
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pricelink.functions.messages import change_details
 from pricelink.operators import changes
 from pricelink.sources.tables import table_path
 
@@ -167,12 +169,46 @@ def running_counts(spark: SparkSession, stream: DataFrame, folder: str) -> DataF
     per_id = parsed.groupBy("entity", "id").agg(
         F.count(F.lit(1)).alias("n_messages"), F.max("enqueued_at").alias("last_enqueued_at"))
     counts = os.path.join(folder, "counts")
-    query = (per_id.writeStream.outputMode("update")
-             .foreachBatch(lambda df, batch_id: _write_batch_part(df, counts, batch_id))
-             .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    _drain_updates(per_id, counts, os.path.join(folder, "checkpoint"))
+    return monitor_rows(spark, counts)
+
+
+def _drain_updates(state: DataFrame, path: str, checkpoint: str) -> None:
+    """Process what is waiting; each batch stores the rows of ``state`` that it changed."""
+    query = (state.writeStream.outputMode("update")
+             .foreachBatch(lambda df, batch_id: _write_batch_part(df, path, batch_id))
+             .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return monitor_rows(spark, counts)
+
+
+def latest_changes(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Each record's latest change by when it occurred, whenever its message came.
+
+    The stream keeps one state row per record. No watermark drops it, as a message may
+    be late by any time. A change only ever gives way to a later one, so
+    replayed batches and redelivered messages change nothing. A run started again
+    with the same ``folder`` goes on where the last one stopped.
+    """
+    found = changes.valid_messages(changes.parse_messages(stream)).select(
+        "entity", "id", F.inline(F.array(change_details(F.col("body"))))).filter(F.col("occurred_on").isNotNull())
+    path = os.path.join(folder, "latest")
+    _drain_updates(_latest_change(found), path, os.path.join(folder, "checkpoint"))
+    schema = "entity string, id string, change_type string, occurred_on timestamp_ntz"
+    stored = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return _latest_change(stored).select("entity", "id", "change_type", "occurred_on")
+
+
+def _latest_change(found: DataFrame) -> DataFrame:
+    """The change with the greatest time; of several, a deletion, then the smallest type."""
+    kind, time = F.col("change_type"), F.col("occurred_on")
+    # The time counts downwards, in parts that don't depend on the session's time zone.
+    order = F.struct(
+        (-F.unix_date(F.to_date(time))).alias("day"), (-(F.hour(time) * 60 + F.minute(time))).alias("minute"),
+        (-F.date_part(F.lit("SECOND"), time)).alias("second"), (~kind.eqNullSafe(F.lit("Deleted"))).alias("stays"),
+        kind.isNull().alias("untyped"), "change_type", "occurred_on")
+    return found.groupBy("entity", "id").agg(F.min(order).alias("c")).select(
+        "entity", "id", F.col("c.change_type").alias("change_type"), F.col("c.occurred_on").alias("occurred_on"))
 
 
 def monitor_rows(spark: SparkSession, counts: str) -> DataFrame:

@@ -11,6 +11,7 @@ from .compare import check_against_sql
 
 CASES = [
     (jobs.clean_fx_rates, jobs.CLEAN_FX_RATES_SQL),
+    (jobs.extend_fx_rates, jobs.EXTEND_FX_RATES_SQL),
     (jobs.clean_uom_ratios, jobs.CLEAN_UOM_RATIOS_SQL),
     (jobs.pivot_fx_rates, jobs.PIVOT_FX_RATES_SQL),
     (jobs.split_uom_labels, jobs.SPLIT_UOM_LABELS_SQL),

@@ -7,7 +7,10 @@ simulates a crash before its commit.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -152,3 +155,40 @@ def test_feed_stored_as_part_files_is_read_whole(spark, root, tmp_path):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("part_files").count() == 300
+
+
+def test_latest_change_by_time_of_occurrence(spark, root, split_feed):
+    folder, schema = split_feed
+    work = tempfile.mkdtemp(prefix="latest-")
+    wanted: dict = {}
+    for r in changes.parse_messages(read_table(spark, root, "change_messages")).where("valid").collect():
+        body = json.loads(r.body)
+        when, kind = body.get("occurredOn"), body.get("changeType")
+        if not isinstance(when, str) or not re.fullmatch(r"[0-9-]{10}T[0-9:]{8}([.][0-9]{1,6})?Z", when):
+            continue
+        try:
+            when = dt.datetime.fromisoformat(when[:-1])
+        except ValueError:
+            continue
+        kind = kind if isinstance(kind, str) else None
+        order = (dt.datetime.max - when, kind != "Deleted", kind is None, kind or "")
+        wanted[r.entity, r.id] = min(wanted.get((r.entity, r.id), (order, kind, when)), (order, kind, when), key=lambda v: v[0])
+    for _ in range(2):  # a run started again finds nothing new and keeps the result
+        found = feed.latest_changes(spark, _stream(spark, folder, schema), work).collect()
+        assert {(r.entity, r.id): (r.change_type, r.occurred_on) for r in found} == {k: v[1:] for k, v in wanted.items()}
+        assert len(found) == len(wanted)
+
+
+def test_late_and_odd_changes(spark, tmp_path):
+    # Made-up messages: a late update can't undo the deletion; a time that doesn't exist isn't counted.
+    rows = [("a", "Deleted", "2026-03-01T10:00:00.5Z"), ("a", "Updated", "2026-03-01T10:00:00.49Z"), ("b", "Updated", "2026-02-30T10:00:00Z"),
+            ("c", None, "2026-03-01T10:00:00Z"), ("c", "Updated", "2026-03-01T10:00:00Z"), ("c", "Created", "2026-03-01T10:00:00.000Z"),
+            ("d", "Updated", "2026-03-01T10:00:00+00:00")]
+    body = [(n, dt.datetime(2026, 3, 2), json.dumps({"entity": "E", "id": i, "changeType": k, "occurredOn": t})) for n, (i, k, t) in enumerate(rows)]
+    schema = "msg_seq bigint, enqueued_at timestamp_ntz, body string"
+    for n, row in enumerate(body):
+        spark.createDataFrame([row], schema).write.parquet(str(tmp_path / "feed" / f"part{n}"))
+    stream = _stream(spark, str(tmp_path / "feed"), spark.createDataFrame([], schema).schema)
+    found = feed.latest_changes(spark, stream, str(tmp_path / "work"))
+    assert {r.id: (r.change_type, r.occurred_on) for r in found.collect()} == {
+        "a": ("Deleted", dt.datetime(2026, 3, 1, 10, 0, 0, 500_000)), "c": ("Created", dt.datetime(2026, 3, 1, 10))}
