@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pricelink.functions.periods import horizon_month, label_month
 
 TONNE = "MT"
+# The label of a price or operand without one.
+DEFAULT_UOM = "USD/MT"
 # A unit that is relabelled as tonnes without any change of value.
 TONNE_ALIAS = "MMBTU"
 

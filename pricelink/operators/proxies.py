@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelink.functions.periods import format_period, is_month_label
 from pricelink.operators.averaging import SUM_TYPE, complete_windows, own_prices, running_sums
+from pricelink.operators.lookups import DEFAULT_UOM
 from pricelink.operators.skew import join_evenly
 
 
@@ -58,7 +59,7 @@ OUTPUT = ["avg_months", "delay_months", "month", "proxy_uom", "avg_price", "n_mo
 
 
 def slot_averages(slots: DataFrame, extended: DataFrame, best_proxy: DataFrame,
-                  carry: list[str] | None = None) -> DataFrame:
+                  carry: list[str] | None = None, own_unit: str | None = None) -> DataFrame:
     """Complete lagged averages of every contract slot per month, beside the columns of ``slots``.
 
     A window row's price is the source price, else the best proxy price,
@@ -68,7 +69,9 @@ def slot_averages(slots: DataFrame, extended: DataFrame, best_proxy: DataFrame,
     The running sums of an index serve all slots that use it. Only slots with
     proxy prices need sums of their own. A popular index is used by many
     contracts, so both joins are split by the rows that they make. ``carry`` names
-    columns of ``extended`` to keep for each month.
+    columns of ``extended`` to keep for each month. With ``own_unit``, a column of ``slots``, a
+    substitute's unit is compared with the slot's own, so one window may hold months of both;
+    ``proxy_uom`` is then the unit that all its months share.
     """
     carry = carry or []
     key = ["material_nbr", "supplier", "mnemonic"]
@@ -81,10 +84,13 @@ def slot_averages(slots: DataFrame, extended: DataFrame, best_proxy: DataFrame,
     proxy = best_proxy.select(*key, "month", F.col("price").cast(SUM_TYPE).alias("proxy_price"), "proxy_uom",
                               "proxy_mnemonic")
     used = F.col("source_price").isNull() & F.col("proxy_price").isNotNull()
+    unit = F.when(used, F.col("proxy_uom"))
+    if own_unit:
+        unit = F.upper(F.coalesce(unit, own_unit))
     own = join_evenly(slots.join(proxied_inputs, key, "left_semi"), prices, "mnemonic").join(
         proxy, [*key, "month"], "left").withColumns({
             "price": F.when(used, F.col("proxy_price")).otherwise(F.col("price")),
-            "proxy_uom": F.when(used, F.col("proxy_uom")), "proxy_mnemonic": F.when(used, F.col("proxy_mnemonic"))})
+            "proxy_uom": unit, "proxy_mnemonic": F.when(used, F.col("proxy_mnemonic"))})
     columns = [*slots.columns, *[c for c in OUTPUT if c not in slots.columns], *carry]
     return complete_windows(plain, carry).select(*columns).unionByName(
         complete_windows(running_sums(own, slots.columns, carry), carry).select(*columns))
@@ -95,3 +101,16 @@ def contract_input_averages(slots: DataFrame, extended: DataFrame, best_proxy: D
     keys = ["material_nbr", "supplier", "slot", "mnemonic"]
     distinct = slots.select(*keys, "avg_months", "delay_months").distinct()
     return slot_averages(distinct, extended, best_proxy).select(*keys, *OUTPUT)
+
+
+def same_unit_averages(slots: DataFrame, extended: DataFrame, best_proxy: DataFrame) -> DataFrame:
+    """Lagged averages whose window rows share one unit label, whether own or substitute months.
+
+    Labels are compared ignoring case, and a missing one is ``USD/MT``; no unit is converted.
+    """
+    keys = ["material_nbr", "supplier", "slot", "mnemonic"]
+    label = F.upper(F.coalesce("uom", F.lit(DEFAULT_UOM))).alias("uom")
+    distinct = slots.select(*keys, label, "avg_months", "delay_months").distinct()
+    return slot_averages(distinct, extended, best_proxy, own_unit="uom").select(
+        *keys, F.coalesce("proxy_uom", "uom").alias("uom"), "avg_months", "delay_months", "month", "avg_price",
+        "first_month", "last_month", "forecast_flag", "provenance").distinct()

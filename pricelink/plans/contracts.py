@@ -108,6 +108,14 @@ def contract_input_averages(spark: SparkSession, root: str, as_of: dt.date = RUN
     return proxies.contract_input_averages(_slots(spark, root), extended, best)
 
 
+def same_unit_input_averages(spark: SparkSession, root: str, as_of: dt.date = RUN_DATE,
+                             horizon: int = HORIZON) -> DataFrame:
+    """Contract input averages over windows that mix own and proxy months in the same unit."""
+    extended, best = index_inputs(read_table(spark, root, "index_prices"), read_table(spark, root, "proxies"),
+                                  as_of, horizon)
+    return proxies.same_unit_averages(_slots(spark, root), extended, best)
+
+
 def index_inputs(prices: DataFrame, substitutes: DataFrame, as_of: dt.date = RUN_DATE,
                  horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
     """The extended index series and the best proxy prices."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelink.operators import base_prices as bp
-from pricelink.operators import contracts, formulas as fo, lookups, pricing, proxies, series
+from pricelink.operators import contracts, formulas as fo, lookups, pricing, proxies, series, strict
 from pricelink.plans.index_series import HORIZON, RUN_DATE
 from pricelink.session import checkpointed, run_folder
 from pricelink.sources import sinks
@@ -68,15 +68,16 @@ class Forecast:
         slots = pricing.contract_slots(self.contract_rows, self.units)
         return proxies.slot_averages(slots, self.extended, self.best_proxy, ["base_price", "base_unit"])
 
-    def formula_inputs(self) -> DataFrame:
+    def formula_inputs(self, strictly: bool = False) -> DataFrame:
         return pricing.with_operands(pricing.assemble_inputs(
-            self.contract_rows, self.averages(), self.clean_base, self.units))
+            self.contract_rows, self.averages(), self.clean_base, self.units), strictly)
 
-    def harmonized(self) -> DataFrame:
-        return pricing.harmonize(self.formula_inputs(), lookups.pivot_fx_rates(self.clean_fx), self.units)
+    def harmonized(self, strictly: bool = False) -> DataFrame:
+        return pricing.harmonize(self.formula_inputs(strictly), lookups.pivot_fx_rates(self.clean_fx), self.units, strictly)
 
-    def held(self) -> DataFrame:
-        return pricing.hold_quarterly(self.harmonized())
+    def held(self, strictly: bool = False) -> DataFrame:
+        """Rows ready for pricing; ``strictly`` keeps what is missing as null."""
+        return pricing.hold_quarterly(self.harmonized(strictly))
 
     def priced(self) -> DataFrame:
         evaluated = fo.evaluate(self.held(), fo.formula_programs(self.contract_rows), pricing.operand_columns())
@@ -97,6 +98,10 @@ class Forecast:
         return pricing.describe(standard, self.contract_rows).select(*REPORT_COLUMNS, "issues").distinct()
 
 
+# By how much the shocked index rises.
+RISE = 0.1
+
+
 def _forecast(spark: SparkSession, root: str) -> Forecast:
     return Forecast(Inputs.read(spark, root))
 
@@ -150,6 +155,27 @@ def forecast_material_prices(spark: SparkSession, root: str) -> DataFrame:
     return _forecast(spark, root).report()
 
 
+def trace_price_operands(spark: SparkSession, root: str) -> DataFrame:
+    """The operand values behind each contract's monthly price."""
+    run = _forecast(spark, root)
+    return strict.operands(run.held(strictly=True), fo.formula_programs(run.contract_rows))
+
+
+def strict_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly contract prices without stand-ins: no price, and the reasons, where a number is missing."""
+    run = _forecast(spark, root)
+    priced = strict.price(run.held(strictly=True), fo.formula_programs(run.contract_rows), run.units)
+    return priced.select(*strict.RESULT, "price", "price_uom", "price_usd_mt", "forecast_flag", "issues")
+
+
+def index_shock_impact(spark: SparkSession, root: str, rise: float = RISE) -> DataFrame:
+    """How far each contract's monthly price moves when one of its indexes rises."""
+    run = _forecast(spark, root)
+    programs = fo.formula_programs(run.contract_rows)
+    priced = strict.price(run.held(strictly=True), programs, run.units)
+    return strict.shock(priced, run.contract_rows, programs, rise)
+
+
 def export_price_report(report: DataFrame, path: str, single_file: bool = False) -> bool:
     """Publish the report as CSV with a header; an empty report keeps the previous one."""
     return sinks.export_csv(report.select(*REPORT_COLUMNS), path, single_file)
