@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricelink.llm.texts import sliced, text_bytes
+from pricelink.llm.texts import SLICE_BYTES, sliced, text_bytes
 
 MARK, ESCAPED = r"<(\\*)(/?turn)", re.compile(r"<\\(\\*)(/?turn)")
 TURN = re.compile(r"<turn ([^\n]*)>\n(.*?)</turn>\n", re.DOTALL)
@@ -55,18 +56,37 @@ def assemble(roles: pa.Array, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
     return result, offsets
 
 
+def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns in slices that end with a conversation; only one above ``SLICE_BYTES`` is cut."""
+    rest = None
+    for batch in sliced(batches):
+        rows = pa.Table.from_batches([rest, batch] if rest else [batch]).combine_chunks().to_batches()[0]
+        ids = rows.column(0).dictionary_encode(null_encoding="encode").indices.to_numpy()
+        last = int(np.argmax(ids == ids[-1]))
+        if last:
+            yield rows.slice(0, last)
+            rest = rows.slice(last)
+        elif (pc.sum(pc.binary_length(rows.column("text"))).as_py() or 0) > SLICE_BYTES:
+            yield rows
+            rest = None
+        else:
+            rest = rows
+    if rest:
+        yield rest
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id, turn, role, text`` as formatted conversations.
 
     Columns: ``conv_id``, ``part``, ``formatted``, and the byte ranges of the
-    loss mask as ``loss_starts`` and ``loss_ends``. A long conversation has
-    several parts, numbered in ascending order, so that it need not fit into
-    one task. Turns with the same number are ordered by role and text; null
+    loss mask as ``loss_starts`` and ``loss_ends``. A conversation with more than
+    ``SLICE_BYTES`` of text may have several parts, numbered in ascending order, so that
+    it need not fit into one task; any other has one. An empty table gives no rows. Turns with the same number are ordered by role and text; null
     roles and texts count as empty; turns without ``conv_id`` form one conversation.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        for batch in sliced(batches):
+        for batch in _conversations(batches):
             ids = batch.column(0).dictionary_encode(null_encoding="encode").indices.to_numpy()
             first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
             buffer, offsets = assemble(batch.column(1), batch.column(2))
@@ -84,7 +104,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             part += len(first)
 
     kind = turns.schema["conv_id"].dataType.simpleString()
-    rows = (turns.select("conv_id", "turn", "role", "text").repartitionByRange("conv_id", "turn", "role")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    long = (turns.groupBy("conv_id").agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > SLICE_BYTES)
+            .select(F.col("conv_id").alias("long_id"), F.lit(True).alias("is_long")))
+    # Only the turns of a long conversation are dealt out to several tasks.
+    rows = (turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+            .repartitionByRange("conv_id", F.when(F.col("is_long"), F.col("turn")), F.when(F.col("is_long"), F.col("role")))
             .sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text"))
     return rows.mapInArrow(apply, f"conv_id {kind}, part long, formatted string, "
                                   "loss_starts array<long>, loss_ends array<long>")
