@@ -25,6 +25,8 @@ WEIGHTS = (5, 2, 1)
 #: No source is repeated more often than this.
 MOST_PASSES = 3
 SHARDS = 16
+#: Columns that ``mix_sources`` adds.
+MADE = ("size", "source_size", "target", "pieces")
 SEED = 17
 
 _PRIME = 2_147_483_647  # has no common factor with any smaller number of blocks
@@ -130,8 +132,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     no pieces. Reruns give the same pieces. Existing columns with these names
     are replaced.
     """
-    made = ("size", "source_size", "target", "pieces")
-    others = [c for c in docs.columns if c not in made]
+    others = [c for c in docs.columns if c not in MADE]
     order = F.xxhash64(F.lit(seed), F.col(id_column))
     # Under names of their own, no column of the table can clash with those made here.
     names = {f"own_{c}": c for c in others}
@@ -157,7 +158,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = rows.withColumn("end_", F.sum("size").over(within)).join(ranges, ["none_", "key_", "range_"])
     rows = rows.withColumn("start_", F.col("range_start") + F.col("end_") - F.col("size"))
     return rows.select(*names, "size", "source_size", "target", _pieces(block_words, shards).alias("pieces")).select(
-        *[F.col(own).alias(c) for own, c in names.items()], *made)
+        *[F.col(own).alias(c) for own, c in names.items()], *MADE)
 
 
 def _pieces(block_words: int, shards: int) -> Column:
@@ -201,13 +202,27 @@ def shuffled_draws(mixed: DataFrame, id_column: str = "doc_id", seed: int = SEED
 
 
 def whole_documents(mixed: DataFrame, id_column: str = "doc_id", seed: int = SEED) -> DataFrame:
-    """The mix in whole documents, with the columns of the mixed table.
+    """The mix in whole documents, with the columns of the mixed table, shuffled within their shards.
 
     A document comes as often as its share of taken words says; a fraction is
     settled by a draw that depends on the id alone, so sources keep their shares.
+    Each copy goes to the shard that its first piece of that pass was dealt to. Every
+    task holds a random part of each shard, so their number isn't bound to the shards'.
     """
+    names = {f"own_{c}": c for c in mixed.columns if c not in MADE}
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), F.col(id_column)), 11) / float(1 << 53)
     copies = F.floor(words_taken() / F.greatest("size", F.lit(1)) + chance).cast("int")
-    return (mixed.withColumn("copies_", copies).where("copies_ > 0")
-            .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_"))))
-            .drop("size", "source_size", "target", "pieces", "copies_", "copy_"))
+    rows = (mixed.select(*[F.col(c).alias(own) for own, c in names.items()], "pieces", copies.alias("copies"))
+            .where("copies > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))))
+    dealt = F.coalesce(F.get(F.filter("pieces", lambda p: p["pass"] == F.col("turn")), F.lit(0)), F.get("pieces", F.lit(0)))
+    rows = rows.withColumn("shard", dealt["shard"]).withColumn(
+        "order", F.xxhash64(F.lit(seed + 2), F.col(f"own_{id_column}"), "turn")).drop("pieces", "copies", "turn")
+    return (rows.repartition("shard", "order").sortWithinPartitions("shard", "order")
+            .select(*[F.col(own).alias(c) for own, c in names.items()]))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` dropped or repeated as the mix says, with all their columns, whatever their names."""
+    names = {c: f"kept_{n}_{c}" for n, c in enumerate(docs.columns) if c in MADE}
+    mixed = whole_documents(mix_sources(docs.withColumnsRenamed(names)))
+    return mixed.withColumnsRenamed({new: old for old, new in names.items()})
