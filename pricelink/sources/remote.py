@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 PAGE_SCHEMA = ("entity string, business_unit string, chunk_no int, page_offset int, "
                "n_records int, record_ids array<string>, items array<string>, body string")
 SERIES_SCHEMA = "mnemonic string, status int, html string, error string"
-# Pages a task hands to Spark at a time; bounds the memory of long requests.
+# Pages, and about how many characters of them, a task hands to Spark at a time; bounds the memory of long requests.
 FLUSH_PAGES = 64
+FLUSH_CHARS = 4_000_000
 
 
 class RemoteError(RuntimeError):
@@ -96,6 +97,7 @@ def _call(transport, attempts: int, backoff: float, *args):
 def _pages_of(transport, page_size: int, attempts: int, backoff: float):
     def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buffered: list[dict] = []
+        chars = 0
         for batch in batches:
             for req in batch.itertuples(index=False):
                 ids = None if req.ids is None else list(req.ids)
@@ -123,9 +125,10 @@ def _pages_of(transport, page_size: int, attempts: int, backoff: float):
                         "chunk_no": int(req.chunk_no), "page_offset": offset,
                         "n_records": len(items), "record_ids": ids_seen,
                         "items": items, "body": body})
-                    if len(buffered) >= FLUSH_PAGES:
+                    chars += len(body)
+                    if len(buffered) >= FLUSH_PAGES or chars >= FLUSH_CHARS:
                         yield pd.DataFrame(buffered)
-                        buffered = []
+                        buffered, chars = [], 0
                     offset += step
         if buffered:
             yield pd.DataFrame(buffered)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -35,3 +36,15 @@ def test_popular_keys_are_joined_whole(spark):
     few = spark.createDataFrame([("hot", 1), ("hot", 2), ("k950", 3), ("none", 4)], "key string, value int")
     joined = join_evenly(many, few, "key", rows=50)
     assert sorted(joined.collect()) == sorted(many.join(few, "key").collect()) and joined.count() == 1801
+
+
+def test_large_pages_are_handed_on_in_parts():
+    # Made-up records, ten long pages of one request.
+    def transport(entity, ids, limit, offset):
+        text = "x" * 1_000_000
+        return 200, '{"data": {"items": {"list": [' + (f'{{"id":"{offset}","x":"{text}"}}' if offset < 10 else "") + "]}}}"
+
+    requests = pd.DataFrame({"entity": ["Item"], "business_unit": ["BU"], "chunk_no": [0], "ids": [None], "lane": [0], "lanes": [1]})
+    parts = list(remote._pages_of(transport, 1, 1, 0.0)(iter([requests])))
+    assert [len(p) for p in parts] == [4, 4, 2]
+    assert [o for p in parts for o in p["page_offset"]] == list(range(10))
