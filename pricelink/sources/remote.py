@@ -176,21 +176,18 @@ def store_pages(pages: DataFrame, path: str, run_id: str) -> None:
 
 
 def _series_of(transport, url_template: str, attempts: int, backoff: float):
+    def one(mnemonic: str) -> dict:
+        try:
+            status, page = _call(transport, attempts, backoff, url_template.format(mnemonic=mnemonic))
+            error = None if status == 200 else f"status {status}"
+        except (ConnectionError, TimeoutError) as exc:
+            status, page, error = None, None, str(exc)
+        return {"mnemonic": mnemonic, "status": status, "html": page, "error": error}
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = {"mnemonic": [], "status": [], "html": [], "error": []}
-            for mnemonic in batch["mnemonic"]:
-                try:
-                    status, page = _call(transport, attempts, backoff,
-                                         url_template.format(mnemonic=mnemonic))
-                    error = None if status == 200 else f"status {status}"
-                except (ConnectionError, TimeoutError) as exc:
-                    status, page, error = None, None, str(exc)
-                out["mnemonic"].append(mnemonic)
-                out["status"].append(status)
-                out["html"].append(page)
-                out["error"].append(error)
-            yield pd.DataFrame(out)
+            for start in range(0, len(batch), FLUSH_PAGES):
+                yield pd.DataFrame([one(mnemonic) for mnemonic in batch["mnemonic"][start:start + FLUSH_PAGES]])
     return fetch
 
 
@@ -200,8 +197,9 @@ def fetch_series_pages(series: DataFrame, transport: Callable, url_template: str
     """Fetch one page per requested series, in parallel tasks.
 
     ``series`` has a ``mnemonic`` column. Returns status, page and error per
-    series; a failed fetch is a row, not a failure of the job.
+    series; a failed fetch is a row, not a failure of the job. The series are spread
+    over ``tasks`` tasks, by default as many as a shuffle has.
     """
-    spread = series.repartition(tasks) if tasks else series
-    return spread.mapInPandas(_series_of(transport, url_template, attempts, backoff),
+    tasks = tasks or int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return series.repartition(tasks).mapInPandas(_series_of(transport, url_template, attempts, backoff),
                               SERIES_SCHEMA)
