@@ -31,6 +31,11 @@ def valid_messages(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("valid"))
 
 
+def named_ids(parsed: DataFrame) -> DataFrame:
+    """Distinct (entity, id) of the valid messages; these are the ones with both."""
+    return parsed.filter(F.col("entity").isNotNull() & F.col("id").isNotNull()).select("entity", "id").distinct()
+
+
 def changed_ids(parsed: DataFrame) -> DataFrame:
     """Distinct (entity, id) with message count, first sequence and arrival range."""
     return (valid_messages(parsed).groupBy("entity", "id")

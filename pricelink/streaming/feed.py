@@ -94,7 +94,9 @@ class FeedJob:
         if self.fail_after_archive is not None:
             self.fail_after_archive(batch_id)
         if self.accumulate:
-            seen = (changes.valid_messages(parsed).select("entity", "id").distinct()
+            # The archive holds what was read from the bodies, so they aren't parsed twice.
+            named = self.archived().where(F.col("batch_id") == batch_id) if self.archive else parsed
+            seen = (changes.named_ids(named)
                     .join(changes.pairs(self.saved), "entity")
                     .select("entity", "business_unit", "id"))
             _write_batch_part(seen, self.path("pending"), batch_id)

@@ -96,6 +96,22 @@ def test_replayed_batch_is_harmless(spark, root, split_feed):
     assert first == again
 
 
+def test_pending_ids_are_read_from_the_archived_batch(spark, root, split_feed):
+    folder, schema = split_feed
+    saved = read_table(spark, root, "saved_manifests")
+    entity = saved.first()["entity"]
+
+    def replace(batch_id):
+        # A made-up message takes the place of the batch's own.
+        row = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "{}", entity, "made-up-id")],
+                                    "msg_seq bigint, enqueued_at timestamp_ntz, body string, entity string, id string")
+        feed._write_batch_part(row, job.path("archive"), batch_id)
+
+    job = feed.FeedJob(spark, tempfile.mkdtemp(prefix="archived-"), saved=saved, fail_after_archive=replace)
+    job._process(spark.read.schema(schema).parquet(os.path.join(folder, "part0")), 0)
+    assert {r["id"] for r in spark.read.parquet(job.path("pending")).collect()} == {"made-up-id"}
+
+
 def test_a_run_adds_its_own_batches_to_the_last_snapshot(spark, root, split_feed):
     folder, schema = split_feed
     saved = read_table(spark, root, "saved_manifests")
