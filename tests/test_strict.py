@@ -87,6 +87,19 @@ def test_window_of_own_and_substitute_months(spark):
     assert [r.month.month for r in plain] == [3]
 
 
+def test_same_unit_averages_are_compared_in_tasks_that_follow_the_slots(spark, monkeypatch):
+    monkeypatch.setattr(proxies, "SLOTS_PER_TASK", 1)
+    extended = spark.createDataFrame([], "mnemonic string, month date, source_price decimal(38,18), "
+                                         "calc_price decimal(38,18), forecast_flag string")
+    best = spark.createDataFrame([], "material_nbr string, supplier string, mnemonic string, month date, proxy_uom string, "
+                                     "price decimal(38,18), proxy_mnemonic string")
+    slots = spark.createDataFrame([(f"M{n}", "S", 1, "I", None, 3, 0) for n in range(30)],
+                                  "material_nbr string, supplier string, slot int, mnemonic string, uom string, avg_months int, delay_months int")
+    plan = proxies.same_unit_averages(slots, extended, best)._jdf.queryExecution().analyzed().toString().splitlines()
+    assert plan[0].startswith("Deduplicate") or plan[0].startswith("Distinct")
+    assert plan[1].lstrip("+- ").startswith("RepartitionByExpression [material_nbr") and plan[1].endswith(", 31")
+
+
 def test_every_plain_average_has_its_counterpart(spark, root):
     key = ["material_nbr", "supplier", "slot", "mnemonic", "avg_months", "delay_months", "month", "avg_price", "provenance"]
     plain, same = jobs.contract_input_averages(spark, root), jobs.same_unit_input_averages(spark, root).persist()
