@@ -164,6 +164,14 @@ def test_failed_snapshot_leaves_the_old_table(spark, tmp_path):
     assert [spark.read.parquet(str(folder)).count() for folder in kept] == [3]
 
 
+def test_compressed_csv_reads_back(spark, tmp_path):
+    report = spark.createDataFrame([("M1", " two\nlines ", 1.5)] * 3, "material string, text string, price double")
+    path = str(tmp_path / "report")
+    assert sinks.export_csv(report, path, compression="gzip")
+    assert all(p.name.endswith(".csv.gz") for p in (tmp_path / "report").glob("part-*"))
+    assert sinks.read_csv(spark, path, report.schema).collect() == report.collect()
+
+
 def test_export_csv_round_trip(spark):
     path = tempfile.mkdtemp(prefix="report-") + "/report"
     df = spark.createDataFrame([("M1", dt.date(2020, 1, 1).isoformat(), 62.5)],
