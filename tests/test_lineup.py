@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from pricelink.operators import pricing
 from pricelink.plans import forecast as fc
 
@@ -15,3 +17,21 @@ def test_tasks_follow_the_number_of_contracts(spark, root, monkeypatch):
     plan = run.formula_inputs()._jdf.queryExecution().optimizedPlan().toString()
     dealt = re.findall(r"RepartitionByExpression \[material_nbr#\d+, supplier#\d+\], (\d+)", plan)
     assert tasks > 8 and dealt == [str(tasks)]
+
+
+@pytest.mark.parametrize("job", [fc.forecast_material_prices, fc.trace_price_operands, fc.index_shock_impact])
+def test_lined_up_months_are_dealt_out_once(spark, root, job):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if every table were too large to be sent to all tasks
+    try:
+        lines = job(spark, root)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(threshold, before)
+    dealt = next(i for i, line in enumerate(lines) if re.search(r"hashpartitioning\(material_nbr#\d+, supplier#\d+, \d+\), REPARTITION", line))
+    depth, above = re.search(r"\w", lines[dealt]).start(), []
+    for line in reversed(lines[:dealt]):
+        if (start := re.search(r"\w", line).start()) < depth:
+            depth = start
+            above.append(line)
+    assert len(above) > 3 and not [line for line in above if "Exchange" in line]
